@@ -1,23 +1,40 @@
 """Reference SQL (DuckDB dialect) stating what several queries return.
 
-Each ``<query>.sql`` file sits beside the module that implements the
-query.  They are written independently and naively (inequality joins,
-one query per slice) over the raw tables registered as views under their
-own names, so tests can compare the Spark jobs with them.
+The SQL lives beside each plan module (``*_sql.py``) as top-level
+constants.  It is written independently and naively (inequality joins,
+one query per slice) over the raw tables registered as DuckDB views under
+their own names, so tests can compare the Spark jobs with it.
 """
 
 from __future__ import annotations
 
-from importlib import resources
-
-_PACKAGES = ("silverline.plans", "silverline.sources")
+from silverline.plans import staff_sql, tickets_sql
 
 
 def reference_sql() -> dict[str, str]:
-    """Query name -> SQL text for every ``.sql`` file beside the query modules."""
-    out = {}
-    for pkg in _PACKAGES:
-        for item in sorted(resources.files(pkg).iterdir(), key=lambda p: p.name):
-            if item.name.endswith(".sql"):
-                out[item.name[:-4]] = item.read_text(encoding="utf-8")
-    return out
+    """Query name -> DuckDB SQL text."""
+    return {
+        "bronze_directory_users": staff_sql.BRONZE_DIRECTORY_USERS_SQL,
+        "staff_golden_record": staff_sql.STAFF_GOLDEN_RECORD_SQL,
+        "dim_staff": staff_sql.DIM_STAFF_SQL,
+        "service_accounts": staff_sql.SERVICE_ACCOUNTS_SQL,
+        "staff_listing": staff_sql.STAFF_LISTING_SQL,
+        "staff_source_xref": staff_sql.STAFF_SOURCE_XREF_SQL,
+        "staff_contract_check": staff_sql.STAFF_CONTRACT_CHECK_SQL,
+        "bronze_tickets": tickets_sql.BRONZE_TICKETS_SQL,
+        "silver_tickets": tickets_sql.SILVER_TICKETS_SQL,
+        "quarantine_ticket_casts": tickets_sql.QUARANTINE_TICKET_CASTS_SQL,
+        "ticket_summary": tickets_sql.TICKET_SUMMARY_SQL,
+        "daily_ticket_metrics": tickets_sql.DAILY_TICKET_METRICS_SQL,
+        "daily_ticket_metrics_historical": tickets_sql.DAILY_TICKET_METRICS_HISTORICAL_SQL,
+        "sla_performance": tickets_sql.SLA_PERFORMANCE_SQL,
+        "unmapped_codes": tickets_sql.UNMAPPED_CODES_SQL,
+        "ticket_status_accepted_values": tickets_sql.TICKET_STATUS_ACCEPTED_VALUES_SQL,
+        "ticket_status_priority_distribution": tickets_sql.TICKET_STATUS_PRIORITY_DISTRIBUTION_SQL,
+        "ticket_value_counts": tickets_sql.TICKET_VALUE_COUNTS_SQL,
+        "ticket_time_ranges": tickets_sql.TICKET_TIME_RANGES_SQL,
+        "duplicate_ticket_keys": tickets_sql.DUPLICATE_TICKET_KEYS_SQL,
+        "ticket_json_keys": tickets_sql.TICKET_JSON_KEYS_SQL,
+        "daily_calendar_gaps": tickets_sql.DAILY_CALENDAR_GAPS_SQL,
+        "yesterday_metrics": tickets_sql.YESTERDAY_METRICS_SQL,
+    }
