@@ -26,6 +26,31 @@ def date_spine(df: DataFrame, date_col: Column, end_date, name: str = "day") ->
     )
 
 
+def fill_calendar(per_day: DataFrame, day: str, end_date, measures: Sequence[str], name: str = "day",
+                  starts: Column | None = None) -> DataFrame:
+    """Gap-free calendar from sparse per-day rows, in one pass over them.
+
+    Each row expands to itself plus the empty days before the next row
+    (``lead``), the last one up to ``end_date``; measures are kept on the
+    row's own day and are 0 on the filled days.  The calendar starts at
+    the earliest day where ``starts`` is true (every row by default) and
+    ends at ``end_date``; no qualifying row gives no rows.  Both windows
+    see one row per day, so they stay small however large the input was.
+    """
+    end = F.lit(end_date).cast("date")
+    starts = F.lit(True) if starts is None else starts
+    ordered = Window.orderBy(day)
+    everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = (per_day.withColumn("_first", F.min(F.when(starts, F.col(day))).over(everything))
+              .withColumn("_next", F.lead(day).over(ordered)))
+    stop = F.least(F.coalesce(F.date_sub("_next", 1), end), end)
+    expanded = marked.where(F.col(day) <= end).select(
+        F.explode(F.sequence(F.col(day), stop)).alias(name), "*")
+    own = F.col(name) == F.col(day)
+    return expanded.where(F.col(name) >= F.col("_first")).select(
+        name, *[F.when(own, F.col(m)).otherwise(F.lit(0)).alias(m) if m != name else F.col(m) for m in measures])
+
+
 def densify(spine: DataFrame, day: str, parts: Sequence[tuple[DataFrame, str]],
             fill_zero: Sequence[str]) -> DataFrame:
     """Left-join per-day aggregates onto the spine; missing counts become 0.

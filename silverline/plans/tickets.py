@@ -6,7 +6,7 @@ gold summary, daily KPIs with backlog, and SLA compliance.
   greater record ID), types it, and quarantines tickets whose current
   version holds a value that cannot be cast.
 * Gold marts are pre-aggregated before any expansion: daily metrics are
-  two aggregates (by creation date and by update date) joined to a
+  one aggregate of dated events (created, updated, released) joined to a
   calendar spine; backlogs are running sums of daily deltas (no tickets x
   days join); SLA slices are grouping sets over tickets pre-aggregated by
   (day, group, category).
@@ -42,7 +42,7 @@ from silverline.functions.times import date_literal, ntz_timestamp
 from silverline.operators.dedupe import latest_per_key
 from silverline.operators.incremental import after_watermark, high_water_mark, merge_upsert
 from silverline.operators.quality import accepted_values, not_null, unique
-from silverline.operators.timeseries import date_spine, densify, running_total
+from silverline.operators.timeseries import fill_calendar, running_total
 from silverline.plans.common import materialize, require_empty
 from silverline.session import use_utc
 from silverline.sources.raw import read_raw
@@ -248,44 +248,48 @@ def daily_metrics(silver: DataFrame, as_of: datetime, backlog: str = "current")
 
     ``backlog='current'``: tickets now Open or Pending created on or before
     the day.  ``backlog='historical'``: every ticket counts from its
-    creation date until ``greatest(created, updated)`` date unless it is
-    still open.  Both are running sums of per-day deltas.
+    creation date until its ``greatest(created, updated)`` date unless it
+    is still open.  Both are running sums of per-day deltas.
+
+    One pass: each ticket emits up to three dated events (created,
+    updated, released) and a single aggregate by day computes every
+    measure; the calendar spine and the running sum then work on one row
+    per day.
     """
     if backlog not in ("current", "historical"):
         raise ValueError("backlog must be 'current' or 'historical'")
     label = F.col("status_label")
-    t = silver.select(
-        F.to_date("created_at").alias("c"), F.to_date("updated_at").alias("u"), label.alias("status_label"),
-        "is_escalated", "priority_label", elapsed_micros(F.col("updated_at"), F.col("created_at")).alias("_us"),
-    )
-    finished = label.isin(*FINISHED_LABELS)
-    by_created = t.groupBy("c").agg(
-        F.count("*").alias("tickets_created"),
-        F.count_if(F.col("is_escalated")).alias("escalated_tickets_created"),
-        F.count_if(F.col("priority_label").isin("High", "Urgent")).alias("high_urgent_tickets_created"),
-        F.count_if(finished & (F.col("u") == F.col("c"))).alias("_same_day"),
-        F.count_if(_is_open(label)).alias("_opened"),
-    )
-    resolved = label == "Resolved"
-    by_updated = t.where(F.col("u").isNotNull()).groupBy("u").agg(
-        F.count_if(resolved).alias("tickets_resolved"),
-        F.sum(F.when(resolved, F.col("_us"))).alias("_res_us"),
-        F.count_if(label == "Closed").alias("tickets_closed"),
+    c, u = F.to_date("created_at"), F.to_date("updated_at")
+    finished, resolved, closed = label.isin(*FINISHED_LABELS), label == "Resolved", label == "Closed"
+    released = ~_is_open(label) & u.isNotNull()
+    events = silver.select(
+        F.inline(F.array(
+            F.struct(c.alias("day"), F.lit("c").alias("kind")),
+            F.struct(u.alias("day"), F.lit("u").alias("kind")),
+            F.struct(F.when(released, F.greatest(c, u)).alias("day"), F.lit("g").alias("kind")),
+        )),
+        label.alias("status_label"), F.col("is_escalated"), F.col("priority_label"),
+        (finished & (u == c)).alias("_same_day"),
+        elapsed_micros(F.col("updated_at"), F.col("created_at")).alias("_us"),
+    ).where(F.col("day").isNotNull())
+    kind = F.col("kind")
+    is_c, is_u = kind == "c", kind == "u"
+    per_day = events.groupBy("day").agg(
+        F.count_if(is_c).alias("tickets_created"),
+        F.count_if(is_c & F.col("is_escalated")).alias("escalated_tickets_created"),
+        F.count_if(is_c & F.col("priority_label").isin("High", "Urgent")).alias("high_urgent_tickets_created"),
+        F.count_if(is_c & F.col("_same_day")).alias("_same_day"),
+        F.count_if(is_c & _is_open(F.col("status_label"))).alias("_opened"),
+        F.count_if(is_u & (F.col("status_label") == "Resolved")).alias("tickets_resolved"),
+        F.sum(F.when(is_u & (F.col("status_label") == "Resolved"), F.col("_us"))).alias("_res_us"),
+        F.count_if(is_u & (F.col("status_label") == "Closed")).alias("tickets_closed"),
+        F.count_if(kind == "g").alias("_released"),
     )
-    parts = [(by_created, "c"), (by_updated, "u")]
-    zero = ["tickets_created", "escalated_tickets_created", "high_urgent_tickets_created", "_same_day",
-            "_opened", "tickets_resolved", "tickets_closed"]
-    if backlog == "historical":
-        released = (t.where(~_is_open(label) & F.col("u").isNotNull())
-                    .groupBy(F.greatest("c", "u").alias("g")).agg(F.count("*").alias("_released")))
-        parts.append((released, "g"))
-        zero.append("_released")
-    spine = date_spine(t, F.col("c"), date_literal(as_of), name="metric_date")
-    daily = densify(spine, "metric_date", parts, zero)
-    if backlog == "current":
-        delta = F.col("_opened")
-    else:
-        delta = F.col("tickets_created") - F.col("_released")
+    measures = ["tickets_created", "escalated_tickets_created", "high_urgent_tickets_created", "_same_day",
+                "_opened", "tickets_resolved", "_res_us", "tickets_closed", "_released"]
+    daily = fill_calendar(per_day, "day", date_literal(as_of), measures, name="metric_date",
+                          starts=F.col("tickets_created") > 0)
+    delta = F.col("_opened") if backlog == "current" else F.col("tickets_created") - F.col("_released")
     daily = running_total(daily.withColumn("_delta", delta), "metric_date", "_delta", "open_ticket_backlog")
     avg_hours = F.when(F.col("tickets_resolved") > 0, round_tenths(
         micros_to_hours(F.col("_res_us")) / F.col("tickets_resolved").cast("decimal(20,0)")))
