@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverline.functions.numbers import hours_between, round_tenths
@@ -116,6 +116,15 @@ def contract_report(df: DataFrame, contract: Sequence[tuple[str, str, int | None
     return stats.select(F.inline(F.array(*rows)))
 
 
+def with_run_ok(report: DataFrame) -> DataFrame:
+    """Add ``run_ok`` (no check has an error verdict) to every row of a check report.
+
+    The report has one row per check, so the unpartitioned window is tiny.
+    """
+    everything = Window.partitionBy()
+    return report.withColumn("run_ok", ~F.max(F.col("verdict") == "error").over(everything))
+
+
 def graded(name: str, severity: Column | str, failures: Column) -> Column:
     """A check-result struct: check_name, severity, failures, verdict."""
     sev = F.lit(severity) if isinstance(severity, str) else severity

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.config import AS_OF
+from silverline.operators.joins import combine_rows
+from silverline.operators.quality import with_run_ok
 from silverline.plans.common import CheckFailed
 from silverline.session import run_folder, use_utc
 from silverline.sources.raw import read_raw
@@ -35,9 +37,7 @@ def _report(results: list[tuple[str, str, Column]], sources: DataFrame) -> DataF
         for n, sev, c in results])
     out = sources.select(F.inline(rows)).withColumn(
         "verdict", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))
-    ok = out.agg(F.count_if(F.col("verdict") == "error").alias("_e"))
-    return out.crossJoin(ok).select("check_name", "severity", "failures", "verdict",
-                                    (F.col("_e") == 0).alias("run_ok"))
+    return with_run_ok(out).select("check_name", "severity", "failures", "verdict", "run_ok")
 
 
 def staff_build(spark: SparkSession, data_dir: str, root: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -63,7 +63,7 @@ def staff_build(spark: SparkSession, data_dir: str, root: str, as_of: datetime =
     checks += [("relationships_staff_manager", "error", F.col("orphans")),
                ("not_null_xref_surrogate_key", "error", F.col("x_nn")),
                ("unique_xref_surrogate_key", "error", F.col("x_uq"))]
-    return _report(checks, s.crossJoin(orphans).crossJoin(x))
+    return _report(checks, combine_rows(s, orphans, x))
 
 
 def service_desk_build(spark: SparkSession, data_dir: str, root: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -84,19 +84,20 @@ def service_desk_build(spark: SparkSession, data_dir: str, root: str, as_of: dat
     silver_checks = run_checks(silver, as_of).select("check_name", "severity", "failures")
     gold = gold_expression_checks(summary, daily, sla).select(
         "check_name", F.lit("error").alias("severity"), "failures")
-    counts = bronze.agg(F.count_distinct("ticket_id").alias("keys")).crossJoin(
-        quarantined_tickets(bronze).agg(F.count("*").alias("q"))).crossJoin(
-        silver.agg(F.count("*").alias("s"))).crossJoin(summary.agg(F.count("*").alias("m"))).crossJoin(
-        daily.agg(F.coalesce(F.sum("tickets_created"), F.lit(0)).alias("d")))
+    counts = combine_rows(
+        bronze.agg(F.count_distinct("ticket_id").alias("keys")),
+        quarantined_tickets(bronze).agg(F.count("*").alias("q")),
+        silver.agg(F.count("*").alias("s")),
+        summary.agg(F.count("*").alias("m")),
+        daily.agg(F.coalesce(F.sum("tickets_created"), F.lit(0)).alias("d")),
+    )
     recon = counts.select(
         F.lit("layer_reconciliation").alias("check_name"), F.lit("error").alias("severity"),
         (F.abs(F.col("s") + F.col("q") - F.col("keys")) + F.abs(F.col("m") - F.col("s"))
          + F.abs(F.col("d") - F.col("s"))).cast("bigint").alias("failures"))
     out = silver_checks.unionByName(gold).unionByName(recon).withColumn(
         "verdict", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))
-    ok = out.agg(F.count_if(F.col("verdict") == "error").alias("_e"))
-    return out.crossJoin(ok).select("check_name", "severity", "failures", "verdict",
-                                    (F.col("_e") == 0).alias("run_ok"))
+    return with_run_ok(out).select("check_name", "severity", "failures", "verdict", "run_ok")
 
 
 def stop_on_error(report: DataFrame) -> DataFrame:

@@ -20,7 +20,9 @@ from silverline.operators.quality import (
     freshness,
     graded,
     unique_combination,
+    with_run_ok,
 )
+from silverline.operators.joins import combine_rows
 from silverline.plans.common import materialize
 
 # Declared staff contract: (column, type, max length, required).
@@ -68,7 +70,7 @@ def gold_expression_checks(summary: DataFrame, daily: DataFrame, sla: DataFrame)
         for name, col in (("daily_counts_non_negative", "a"), ("daily_pct_in_range", "b"),
                           ("sla_pct_in_range", "c"), ("summary_open_matches_status", "d"))
     ])
-    out = d.crossJoin(s).crossJoin(m).select(F.inline(rows))
+    out = combine_rows(d, s, m).select(F.inline(rows))
     return out.withColumn("passed", F.col("failures") == 0)
 
 
@@ -80,7 +82,7 @@ def staff_not_null(staff: DataFrame, xref: DataFrame) -> DataFrame:
             for c in STAFF_REQUIRED]
     rows += [F.struct(F.lit(f"xref.{c}").alias("check_name"), F.col(f"x_{c}").cast("bigint").alias("failures"))
              for c in XREF_REQUIRED]
-    return s.crossJoin(x).select(F.inline(F.array(*rows)))
+    return combine_rows(s, x).select(F.inline(F.array(*rows)))
 
 
 def unmapped_codes(silver: DataFrame) -> DataFrame:
@@ -114,10 +116,8 @@ def run_checks(silver: DataFrame, as_of: datetime) -> DataFrame:
         graded("not_null_created_at", "error", F.col("null_created")),
         graded("freshness", fresh_sev, F.when(F.col("fresh") == "pass", F.lit(0)).otherwise(F.lit(1))),
     )
-    out = rules.crossJoin(dup).crossJoin(fresh).select(F.inline(checks))
-    ok = out.agg(F.count_if(F.col("verdict") == "error").alias("_errors"))
-    return out.crossJoin(ok).select("check_name", "severity", "failures", "verdict",
-                                    (F.col("_errors") == 0).alias("run_ok"))
+    out = combine_rows(rules, dup, fresh).select(F.inline(checks))
+    return with_run_ok(out).select("check_name", "severity", "failures", "verdict", "run_ok")
 
 
 def layer_reconciliation(bronze: DataFrame, quarantined: DataFrame, silver: DataFrame, summary: DataFrame,
@@ -134,9 +134,7 @@ def layer_reconciliation(bronze: DataFrame, quarantined: DataFrame, silver: Data
         staff.agg(F.count("*").alias("staff_rows")),
         xref.agg(F.count("*").alias("xref_rows")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.crossJoin(p)
+    out = combine_rows(*parts)
     balanced = ((F.col("silver_tickets") + F.col("quarantined_tickets") == F.col("bronze_ticket_keys"))
                 & (F.col("summary_rows") == F.col("silver_tickets"))
                 & (F.col("daily_created_sum") == F.col("silver_tickets"))

@@ -98,7 +98,8 @@ def silver_deals(deals: DataFrame, owner_xref: DataFrame, as_of: datetime) -> Da
         F.col("_airbyte_extracted_at").alias("_source_updated_at"),
     )
     owners = owner_xref.select(F.col("source_user_id").cast("bigint").alias("_owner"), "staff_id")
-    with_owner = lookup(typed, F.col("hubspot_owner_id"), owners, "_owner", {"staff_id": "owner_staff_id"})
+    with_owner = lookup(typed, F.col("hubspot_owner_id"), owners, "_owner", {"staff_id": "owner_staff_id"},
+                        spread_by=F.col("deal_id"))
     return with_owner.select(
         "deal_id", "deal_name", "amount", "stage", "close_date", "hubspot_owner_id", "owner_staff_id",
         F.col("owner_staff_id").isNotNull().alias("owner_mapped"), "_source_updated_at",
@@ -120,7 +121,8 @@ def gold_deals(deals: DataFrame, dim: DataFrame) -> DataFrame:
     """Deals with the owner's name, email, department and active flag."""
     attrs = {"display_name": "deal_owner_name", "email": "deal_owner_email",
              "department": "deal_owner_department", "is_active": "deal_owner_is_active"}
-    return lookup(deals, F.col("owner_staff_id"), dim, "staff_id", attrs).select(*GOLD_DEAL_COLUMNS)
+    return lookup(deals, F.col("owner_staff_id"), dim, "staff_id", attrs,
+                  spread_by=F.col("deal_id")).select(*GOLD_DEAL_COLUMNS)
 
 
 def unmapped_deal_owners(deals: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from silverline.config import AS_OF
 from silverline.functions import percent, round_tenths
 from silverline.functions.numbers import hours_between
 from silverline.functions.times import date_literal
+from silverline.operators.joins import combine_rows
 from silverline.plans.common import materialize
 
 
@@ -85,7 +86,7 @@ def kpi_cards(summary: DataFrame, silver: DataFrame, sla: DataFrame, as_of: date
         F.when(F.col("_l").isNotNull(), percent(F.col("_l.resolution_sla_met"), F.col("_l.total_tickets")))
         .alias("resolution_sla_pct_latest_month"))
     created = silver.agg(F.count_if(F.to_date("created_at") == last_day).alias("created_last_day"))
-    return open_now.crossJoin(mean_res).crossJoin(latest_pct).crossJoin(created).select(
+    return combine_rows(open_now, mean_res, latest_pct, created).select(
         "open_tickets", "mean_resolution_hours", "resolution_sla_pct_latest_month", "created_last_day")
 
 

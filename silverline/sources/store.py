@@ -61,9 +61,14 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
 
 
 def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    """Newest committed version (optionally strictly below ``below``)."""
-    versions = [v for v in committed_versions(spark, root) if below is None or v < below]
-    return versions[-1] if versions else None
+    """Newest committed version (optionally strictly below ``below``), as one aggregate."""
+    try:
+        log = spark.read.parquet(f"{root.rstrip('/')}/_commits")
+    except AnalysisException:
+        return None
+    if below is not None:
+        log = log.where(F.col("version") < below)
+    return log.agg(F.max("version").alias("v")).first()["v"]
 
 
 def read_latest(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
