@@ -8,7 +8,7 @@ their own names, so tests can compare the Spark jobs with it.
 
 from __future__ import annotations
 
-from silverline.plans import staff_sql, tickets_sql
+from silverline.plans import crm_sql, staff_sql, tickets_sql
 
 
 def reference_sql() -> dict[str, str]:
@@ -37,4 +37,16 @@ def reference_sql() -> dict[str, str]:
         "ticket_json_keys": tickets_sql.TICKET_JSON_KEYS_SQL,
         "daily_calendar_gaps": tickets_sql.DAILY_CALENDAR_GAPS_SQL,
         "yesterday_metrics": tickets_sql.YESTERDAY_METRICS_SQL,
+        "silver_contacts": crm_sql.SILVER_CONTACTS_SQL,
+        "crm_owner_xref": crm_sql.CRM_OWNER_XREF_SQL,
+        "desk_people_xref": crm_sql.DESK_PEOPLE_XREF_SQL,
+        "silver_deals": crm_sql.SILVER_DEALS_SQL,
+        "gold_deals": crm_sql.GOLD_DEALS_SQL,
+        "unmapped_deal_owners": crm_sql.UNMAPPED_DEAL_OWNERS_SQL,
+        "silver_hr_staff": crm_sql.SILVER_HR_STAFF_SQL,
+        "enrich_staff_from_hr": crm_sql.ENRICH_STAFF_FROM_HR_SQL,
+        "ticket_people_resolution": crm_sql.TICKET_PEOPLE_RESOLUTION_SQL,
+        "unmapped_ticket_people": crm_sql.UNMAPPED_TICKET_PEOPLE_SQL,
+        "latest_directory_groups": crm_sql.LATEST_DIRECTORY_GROUPS_SQL,
+        "group_provisioning_errors": crm_sql.GROUP_PROVISIONING_ERRORS_SQL,
     }
