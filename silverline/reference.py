@@ -8,7 +8,7 @@ their own names, so tests can compare the Spark jobs with it.
 
 from __future__ import annotations
 
-from silverline.plans import crm_sql, staff_sql, tickets_sql
+from silverline.plans import crm_sql, reports_sql, staff_sql, tickets_sql
 
 
 def reference_sql() -> dict[str, str]:
@@ -49,4 +49,24 @@ def reference_sql() -> dict[str, str]:
         "unmapped_ticket_people": crm_sql.UNMAPPED_TICKET_PEOPLE_SQL,
         "latest_directory_groups": crm_sql.LATEST_DIRECTORY_GROUPS_SQL,
         "group_provisioning_errors": crm_sql.GROUP_PROVISIONING_ERRORS_SQL,
+        "open_by_priority": reports_sql.OPEN_BY_PRIORITY_SQL,
+        "volume_trend_weekly": reports_sql.VOLUME_TREND_WEEKLY_SQL,
+        "volume_trend_monthly": reports_sql.VOLUME_TREND_MONTHLY_SQL,
+        "sla_trend": reports_sql.SLA_TREND_SQL,
+        "breached_tickets": reports_sql.BREACHED_TICKETS_SQL,
+        "kpi_cards": reports_sql.KPI_CARDS_SQL,
+        "open_breakdown": reports_sql.OPEN_BREAKDOWN_SQL,
+        "top_categories": reports_sql.TOP_CATEGORIES_SQL,
+        "top_groups": reports_sql.TOP_GROUPS_SQL,
+        "agent_workload": reports_sql.AGENT_WORKLOAD_SQL,
+        "worst_sla_groups": reports_sql.WORST_SLA_GROUPS_SQL,
+        "ticket_lookup": reports_sql.TICKET_LOOKUP_SQL,
+        "gold_expression_checks": reports_sql.GOLD_EXPRESSION_CHECKS_SQL,
+        "ticket_freshness": reports_sql.TICKET_FRESHNESS_SQL,
+        "sla_grain_unique": reports_sql.SLA_GRAIN_UNIQUE_SQL,
+        "staff_not_null": reports_sql.STAFF_NOT_NULL_SQL,
+        "staff_xref_all_systems": reports_sql.STAFF_XREF_ALL_SYSTEMS_SQL,
+        "xref_system_names": reports_sql.XREF_SYSTEM_NAMES_SQL,
+        "layer_reconciliation": reports_sql.LAYER_RECONCILIATION_SQL,
+        "run_checks": reports_sql.RUN_CHECKS_SQL,
     }
