@@ -4,12 +4,18 @@ from silverline.plans.sqlparts import clean_sql, uuid_sql
 
 AS_OF_TZ = "TIMESTAMPTZ '2025-01-01 00:00:00+00'"
 
-STAFF_GOLDEN_RECORD_SQL = f"""
+def staff_sql(source: str, as_of: str, manager_key: bool = False) -> str:
+    """The staff record over raw directory rows from ``source``, stamped with ``as_of``.
+
+    ``manager_key`` also returns the cleaned manager directory ID as ``_mgr``.
+    """
+    extra = ", a.mgr AS _mgr" if manager_key else ""
+    return f"""
 WITH ranked AS (
     SELECT *, trim(id) AS k,
            row_number() OVER (PARTITION BY trim(id)
                               ORDER BY _airbyte_extracted_at DESC, _airbyte_raw_id DESC) AS rn
-    FROM dir_users_raw
+    FROM {source}
 ),
 internal AS (
     SELECT *, lower(trim(CASE WHEN trim(mail) <> '' THEN mail ELSE userPrincipalName END)) AS email
@@ -36,10 +42,13 @@ clean AS (
 )
 SELECT a.staff_id, a.ms_graph_id, a.erp_employee_id, a.email, a.first_name, a.last_name, a.display_name,
        a.job_title, a.department, m.staff_id AS manager_staff_id, a.phone, a.is_active, a._source_updated_at,
-       {AS_OF_TZ} AS _loaded_at, {AS_OF_TZ} AS _updated_at
+       {as_of} AS _loaded_at, {as_of} AS _updated_at{extra}
 FROM clean a LEFT JOIN clean m ON a.mgr = m.ms_graph_id
 """
 
+
+STAFF_GOLDEN_RECORD_SQL = staff_sql("dir_users_raw", AS_OF_TZ)
+
 DIM_STAFF_SQL = f"""
 WITH staff AS ({STAFF_GOLDEN_RECORD_SQL})
 SELECT s.staff_id, s.ms_graph_id, s.erp_employee_id, s.email, s.first_name, s.last_name, s.display_name,
@@ -100,3 +109,40 @@ SELECT s.column_name, CAST(s.max_length AS INTEGER) AS max_length,
 FROM spec s LEFT JOIN vals v ON v.c = s.column_name
 GROUP BY s.column_name, s.max_length, s.required
 """
+
+CUTOVER_TZ = "TIMESTAMPTZ '2024-07-01 00:00:00+00'"
+
+STAFF_GOLDEN_RECORD_INCREMENTAL_SQL = f"""
+WITH stored AS ({staff_sql(f"(SELECT * FROM dir_users_raw WHERE _airbyte_extracted_at < {CUTOVER_TZ})", CUTOVER_TZ)}),
+batch_raw AS (
+    SELECT * FROM dir_users_raw
+    WHERE _airbyte_extracted_at > (SELECT coalesce(max(_source_updated_at), TIMESTAMPTZ '1970-01-01 00:00:00+00')
+                                   FROM stored)
+),
+fresh AS ({staff_sql("batch_raw", AS_OF_TZ, manager_key=True)}),
+batch AS (
+    SELECT coalesce(st.staff_id, f.staff_id) AS staff_id, f.ms_graph_id, f.erp_employee_id, f.email, f.first_name,
+           f.last_name, f.display_name, f.job_title, f.department, f.phone, f.is_active, f._source_updated_at,
+           coalesce(st._loaded_at, f._loaded_at) AS _loaded_at, f._updated_at, f._mgr AS mgr
+    FROM fresh f LEFT JOIN stored st ON st.ms_graph_id = f.ms_graph_id
+)
+SELECT b.staff_id, b.ms_graph_id, b.erp_employee_id, b.email, b.first_name, b.last_name, b.display_name, b.job_title,
+       b.department, coalesce(bm.staff_id, sm.staff_id) AS manager_staff_id, b.phone, b.is_active,
+       b._source_updated_at, b._loaded_at, b._updated_at
+FROM batch b
+LEFT JOIN batch bm ON b.mgr = bm.ms_graph_id
+LEFT JOIN stored sm ON b.mgr = sm.ms_graph_id
+UNION ALL
+SELECT * FROM stored WHERE ms_graph_id NOT IN (SELECT ms_graph_id FROM fresh)
+"""
+
+STAFF_EMAIL_DUPLICATES_SQL = f"""
+SELECT email, count(*) AS records, list_sort(list(ms_graph_id)) AS ms_graph_ids
+FROM ({STAFF_GOLDEN_RECORD_INCREMENTAL_SQL}) s WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1
+"""
+
+STAFF_MANAGER_ORPHANS_SQL = f"""
+WITH s AS ({STAFF_GOLDEN_RECORD_INCREMENTAL_SQL})
+SELECT ms_graph_id, manager_staff_id FROM s
+WHERE manager_staff_id IS NOT NULL AND manager_staff_id NOT IN (SELECT staff_id FROM s)
+"""

@@ -47,21 +47,33 @@ def _label(c: str, mapping: dict) -> str:
     return f"CASE {c} {whens} ELSE 'Unknown' END"
 
 
-BRONZE_TICKETS_SQL = "SELECT " + ", ".join(
-    f"json_extract_string(_airbyte_data, '$.{k}') AS {_col(k)}" for k in _FIELDS
-) + ", _airbyte_ab_id, _airbyte_emitted_at, _airbyte_data AS _raw_json FROM desk_tickets_raw"
+def bronze_sql(source: str) -> str:
+    """Bronze ticket columns over raw rows from ``source``."""
+    return "SELECT " + ", ".join(
+        f"json_extract_string(_airbyte_data, '$.{k}') AS {_col(k)}" for k in _FIELDS
+    ) + f", _airbyte_ab_id, _airbyte_emitted_at, _airbyte_data AS _raw_json FROM {source}"
+
+
+BRONZE_TICKETS_SQL = bronze_sql("desk_tickets_raw")
 
 _ANY_BAD = " OR ".join(_bad(k) for k in _INTS + _BOOLS + _TIMES)
 
-CURRENT_VERSIONS_SQL = f"""
+def current_versions_sql(bronze: str) -> str:
+    return f"""
 SELECT *, ({_ANY_BAD}) AS is_bad FROM (
     SELECT *, row_number() OVER (PARTITION BY ticket_id
                                  ORDER BY _airbyte_emitted_at DESC, _airbyte_ab_id DESC) AS rn
-    FROM ({BRONZE_TICKETS_SQL}) b WHERE ticket_id IS NOT NULL
+    FROM ({bronze}) b WHERE ticket_id IS NOT NULL
 ) WHERE rn = 1
 """
 
-SILVER_TICKETS_SQL = f"""
+
+CURRENT_VERSIONS_SQL = current_versions_sql(BRONZE_TICKETS_SQL)
+
+
+def silver_sql(bronze: str, loaded_at: str) -> str:
+    """Silver tickets from the bronze rows of ``bronze``, stamped with ``loaded_at``."""
+    return f"""
 SELECT {_int('ticket_id')} AS ticket_id, {clean_sql('subject')} AS subject, description,
        {_int('status', 'INTEGER')} AS status_code,
        {_label(_int('status', 'INTEGER'), {2: 'Open', 3: 'Pending', 4: 'Resolved', 5: 'Closed'})} AS status_label,
@@ -76,8 +88,26 @@ SELECT {_int('ticket_id')} AS ticket_id, {clean_sql('subject')} AS subject, desc
        {_bool('is_escalated')} AS is_escalated, {_bool('spam')} AS is_spam,
        {strip_zone_ts('created_at')} AS created_at, {strip_zone_ts('updated_at')} AS updated_at,
        {strip_zone_ts('due_by')} AS due_by, {strip_zone_ts('fr_due_by')} AS first_response_due_by,
-       _airbyte_emitted_at, {AS_OF_NTZ} AS _silver_loaded_at
-FROM ({CURRENT_VERSIONS_SQL}) c WHERE NOT is_bad
+       _airbyte_emitted_at, {loaded_at} AS _silver_loaded_at
+FROM ({current_versions_sql(bronze)}) c WHERE NOT is_bad
+"""
+
+
+SILVER_TICKETS_SQL = silver_sql(BRONZE_TICKETS_SQL, AS_OF_NTZ)
+
+CUTOVER_NTZ = "TIMESTAMP '2024-07-01 00:00:00'"
+
+SILVER_TICKETS_INCREMENTAL_SQL = f"""
+WITH stored AS ({silver_sql(bronze_sql(f"(SELECT * FROM desk_tickets_raw WHERE _airbyte_emitted_at < {CUTOVER_NTZ})"),
+                            CUTOVER_NTZ)}),
+late AS (
+    SELECT * FROM ({BRONZE_TICKETS_SQL}) b
+    WHERE {strip_zone_ts('updated_at')} > (SELECT max(updated_at) FROM stored)
+),
+batch AS ({silver_sql("late", AS_OF_NTZ)})
+SELECT * FROM batch
+UNION ALL
+SELECT * FROM stored WHERE ticket_id NOT IN (SELECT ticket_id FROM batch)
 """
 
 QUARANTINE_TICKET_CASTS_SQL = "SELECT DISTINCT * FROM (" + " UNION ALL ".join(
@@ -231,3 +261,17 @@ SELECT metric_date, tickets_created, tickets_resolved, tickets_closed, avg_hours
        open_ticket_backlog, pct_resolved_same_day
 FROM ({DAILY_TICKET_METRICS_SQL}) d WHERE metric_date = DATE '2024-12-31'
 """
+
+
+_SILVER_COLUMNS = ["ticket_id", "subject", "description", "status_code", "status_label", "priority_code",
+                   "priority_label", "source_code", "source_label", "ticket_type", "category", "sub_category",
+                   "item_category", "requester_id", "responder_id", "group_id", "department_id", "is_escalated",
+                   "is_spam", "created_at", "updated_at", "due_by", "first_response_due_by",
+                   "_airbyte_emitted_at", "_silver_loaded_at"]
+
+PROFILE_TICKET_NULLS_SQL = f"""
+WITH s AS ({SILVER_TICKETS_SQL}),
+c AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, count(*) AS total_rows, count({c}) AS non_null FROM s"
+                          for c in _SILVER_COLUMNS)})
+SELECT column_name, total_rows, non_null, {pct_sql('total_rows - non_null', 'total_rows')} AS null_pct FROM c
+"""

@@ -9,11 +9,25 @@ their own names, so tests can compare the Spark jobs with it.
 from __future__ import annotations
 
 from silverline.plans import crm_sql, reports_sql, staff_sql, tickets_sql
+from silverline.sources import pages_sql
 
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL text."""
     return {
+        "staff_golden_record_incremental": staff_sql.STAFF_GOLDEN_RECORD_INCREMENTAL_SQL,
+        "staff_email_duplicates": staff_sql.STAFF_EMAIL_DUPLICATES_SQL,
+        "staff_manager_orphans": staff_sql.STAFF_MANAGER_ORPHANS_SQL,
+        "silver_tickets_incremental": tickets_sql.SILVER_TICKETS_INCREMENTAL_SQL,
+        "land_directory_users": pages_sql.LAND_DIRECTORY_USERS_SQL,
+        "land_directory_groups": pages_sql.LAND_DIRECTORY_GROUPS_SQL,
+        "audit_sync_pages": pages_sql.AUDIT_SYNC_PAGES_SQL,
+        "source_key_check": pages_sql.SOURCE_KEY_CHECK_SQL,
+        "table_inventory": pages_sql.TABLE_INVENTORY_SQL,
+        "sync_deals_append": pages_sql.SYNC_DEALS_APPEND_SQL,
+        "bronze_tickets_evolved": pages_sql.BRONZE_TICKETS_EVOLVED_SQL,
+        "land_ticket_envelope": pages_sql.LAND_TICKET_ENVELOPE_SQL,
+        "profile_ticket_nulls": tickets_sql.PROFILE_TICKET_NULLS_SQL,
         "bronze_directory_users": staff_sql.BRONZE_DIRECTORY_USERS_SQL,
         "staff_golden_record": staff_sql.STAFF_GOLDEN_RECORD_SQL,
         "dim_staff": staff_sql.DIM_STAFF_SQL,
