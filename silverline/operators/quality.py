@@ -51,18 +51,25 @@ def expression_is_true(df: DataFrame, expr: Column) -> DataFrame:
     return df.where(~F.coalesce(expr, F.lit(True)))
 
 
+def freshness_age(newest: Column, as_of: datetime) -> Column:
+    """Hours from ``newest`` to ``as_of``, one decimal (negative when newer)."""
+    return round_tenths(hours_between(ntz_timestamp(as_of), newest.cast("timestamp_ntz")))
+
+
+def freshness_status(newest: Column, age_hours: Column, warn_hours: float = 36, error_hours: float = 72) -> Column:
+    """'error' when there is no newest value or it is older than ``error_hours``, 'warn' past ``warn_hours``."""
+    return (F.when(newest.isNull() | (age_hours > error_hours), F.lit("error"))
+            .when(age_hours > warn_hours, F.lit("warn")).otherwise(F.lit("pass")))
+
+
 def freshness(df: DataFrame, column: str, as_of: datetime, warn_hours: float = 36,
               error_hours: float = 72) -> DataFrame:
     """Grade the age of the newest ``column`` value: pass, warn or error.
 
     An empty table is an error.  Returns one row: newest, age_hours, status.
     """
-    newest = df.agg(F.max(column).alias("newest"))
-    age = round_tenths(hours_between(ntz_timestamp(as_of), F.col("newest").cast("timestamp_ntz")))
-    graded = newest.withColumn("age_hours", age)
-    status = (F.when(F.col("newest").isNull() | (F.col("age_hours") > error_hours), F.lit("error"))
-              .when(F.col("age_hours") > warn_hours, F.lit("warn")).otherwise(F.lit("pass")))
-    return graded.withColumn("status", status)
+    graded = df.agg(F.max(column).alias("newest")).withColumn("age_hours", freshness_age(F.col("newest"), as_of))
+    return graded.withColumn("status", freshness_status(F.col("newest"), F.col("age_hours"), warn_hours, error_hours))
 
 
 def calendar_gaps(df: DataFrame, column: str) -> DataFrame:

@@ -69,15 +69,18 @@ def staff_build(spark: SparkSession, data_dir: str, root: str, as_of: datetime =
 def service_desk_build(spark: SparkSession, data_dir: str, root: str, as_of: datetime = AS_OF) -> DataFrame:
     """Build the service-desk layers under ``root`` and return the data-test report."""
     from silverline.plans.checks import gold_expression_checks, run_checks
+    from silverline.functions.times import ntz_timestamp
     from silverline.plans.tickets import (
-        bronze_tickets, daily_metrics, quarantine_ticket_casts, quarantined_tickets, silver_tickets,
-        sla_performance, ticket_summary,
+        bronze_tickets, current_versions, daily_metrics, quarantine_ticket_casts, sla_performance,
+        ticket_summary, typed_tickets,
     )
 
     use_utc(spark)
     bronze = save_view(bronze_tickets(read_raw(spark, data_dir, "desk_tickets_raw")), "bronze_freshservice_tickets")
     _write(spark, quarantine_ticket_casts(bronze), root, "silver_ticket_rejects")
-    silver = _write(spark, silver_tickets(bronze, as_of), root, "silver_freshservice_tickets")
+    current = _write(spark, current_versions(bronze), root, "ticket_current_versions")
+    silver = _write(spark, typed_tickets(current.where(F.size("_bad") == 0), ntz_timestamp(as_of)), root,
+                    "silver_freshservice_tickets")
     summary = _write(spark, ticket_summary(silver, as_of), root, "gold_ticket_summary")
     daily = _write(spark, daily_metrics(silver, as_of), root, "gold_daily_ticket_metrics")
     sla = _write(spark, sla_performance(silver, as_of), root, "gold_sla_performance")
@@ -85,8 +88,7 @@ def service_desk_build(spark: SparkSession, data_dir: str, root: str, as_of: dat
     gold = gold_expression_checks(summary, daily, sla).select(
         "check_name", F.lit("error").alias("severity"), "failures")
     counts = combine_rows(
-        bronze.agg(F.count_distinct("ticket_id").alias("keys")),
-        quarantined_tickets(bronze).agg(F.count("*").alias("q")),
+        current.agg(F.count("*").alias("keys"), F.count_if(F.size("_bad") > 0).alias("q")),
         silver.agg(F.count("*").alias("s")),
         summary.agg(F.count("*").alias("m")),
         daily.agg(F.coalesce(F.sum("tickets_created"), F.lit(0)).alias("d")),

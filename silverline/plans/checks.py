@@ -18,6 +18,8 @@ from silverline.operators.quality import (
     calendar_gaps,
     contract_report,
     freshness,
+    freshness_age,
+    freshness_status,
     graded,
     unique_combination,
     with_run_ok,
@@ -96,18 +98,27 @@ def unmapped_codes(silver: DataFrame) -> DataFrame:
 def run_checks(silver: DataFrame, as_of: datetime) -> DataFrame:
     """Five silver ticket tests graded pass / warn / error, with ``run_ok`` on every row.
 
-    Row rules and the freshness maximum share one aggregate; the key
-    uniqueness test is one more (partial-aggregated) ``groupBy``.
+    One scan and a two-level aggregate: rows are first counted per ticket
+    ID (with each row rule and the newest emission folded in), then the
+    per-ID counts are totalled, which also yields the rows of repeated IDs.
     """
     known = F.col("status_label").isin(*KNOWN_STATUS_LABELS)
-    rules = silver.agg(
-        F.count_if(F.col("ticket_id").isNull()).alias("null_id"),
+    per_id = silver.groupBy("ticket_id").agg(
+        F.count("*").alias("n"),
         F.count_if(F.col("status_label").isNotNull() & ~known).alias("bad_label"),
         F.count_if(F.col("created_at").isNull()).alias("null_created"),
+        F.max("_airbyte_emitted_at").alias("newest"),
     )
-    dup = (silver.where(F.col("ticket_id").isNotNull()).groupBy("ticket_id").agg(F.count("*").alias("n"))
-           .where(F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("dup_rows")))
-    fresh = freshness(silver, "_airbyte_emitted_at", as_of).select(F.col("status").alias("fresh"))
+    key_null = F.col("ticket_id").isNull()
+    totals = per_id.agg(
+        F.coalesce(F.sum(F.when(key_null, F.col("n"))), F.lit(0)).alias("null_id"),
+        F.coalesce(F.sum(F.when(~key_null & (F.col("n") > 1), F.col("n"))), F.lit(0)).alias("dup_rows"),
+        F.coalesce(F.sum("bad_label"), F.lit(0)).alias("bad_label"),
+        F.coalesce(F.sum("null_created"), F.lit(0)).alias("null_created"),
+        F.max("newest").alias("newest"),
+    )
+    fresh = freshness_status(F.col("newest"), freshness_age(F.col("newest"), as_of))
+    graded_rows = totals.withColumn("fresh", fresh)
     fresh_sev = F.when(F.col("fresh") == "error", F.lit("error")).otherwise(F.lit("warn"))
     checks = F.array(
         graded("not_null_ticket_id", "error", F.col("null_id")),
@@ -116,16 +127,21 @@ def run_checks(silver: DataFrame, as_of: datetime) -> DataFrame:
         graded("not_null_created_at", "error", F.col("null_created")),
         graded("freshness", fresh_sev, F.when(F.col("fresh") == "pass", F.lit(0)).otherwise(F.lit(1))),
     )
-    out = combine_rows(rules, dup, fresh).select(F.inline(checks))
+    out = graded_rows.select(F.inline(checks))
     return with_run_ok(out).select("check_name", "severity", "failures", "verdict", "run_ok")
 
 
-def layer_reconciliation(bronze: DataFrame, quarantined: DataFrame, silver: DataFrame, summary: DataFrame,
+def layer_reconciliation(current: DataFrame, silver: DataFrame, summary: DataFrame,
                          daily: DataFrame, raw_users: DataFrame, staff: DataFrame, xref: DataFrame) -> DataFrame:
-    """One row of cross-layer counts and whether they balance."""
+    """One row of cross-layer counts and whether they balance.
+
+    ``current`` is one row per distinct non-null bronze ticket ID (its
+    current version, with ``_bad``), so it gives both the bronze key count
+    and the quarantined count in one aggregate.
+    """
     parts = [
-        bronze.agg(F.count_distinct("ticket_id").alias("bronze_ticket_keys")),
-        quarantined.agg(F.count("*").alias("quarantined_tickets")),
+        current.agg(F.count("*").alias("bronze_ticket_keys"),
+                    F.count_if(F.size("_bad") > 0).alias("quarantined_tickets")),
         silver.agg(F.count("*").alias("silver_tickets")),
         summary.agg(F.count("*").alias("summary_rows")),
         daily.agg(F.coalesce(F.sum("tickets_created"), F.lit(0)).cast("bigint").alias("daily_created_sum")),
@@ -217,14 +233,16 @@ def sla_grain_unique_job(spark: SparkSession, data_dir: str, as_of: datetime = A
 
 
 def layer_reconciliation_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    from silverline.functions.times import ntz_timestamp
     from silverline.plans.staff import staff_full_load, staff_xref
-    from silverline.plans.tickets import daily_metrics, quarantined_tickets, ticket_summary
+    from silverline.plans.tickets import current_versions, daily_metrics, load_bronze, ticket_summary, typed_tickets
     from silverline.sources.raw import read_raw
-    bronze, silver = _ticket_layers(spark, data_dir, as_of)
+    current = materialize(spark, current_versions(load_bronze(spark, data_dir)), "ticket_current_versions")
+    silver = materialize(spark, typed_tickets(current.where(F.size("_bad") == 0), ntz_timestamp(as_of)),
+                         "silver_tickets")
     staff = materialize(spark, staff_full_load(spark, data_dir, as_of), "silver_staff")
-    return layer_reconciliation(bronze, quarantined_tickets(bronze), silver, ticket_summary(silver, as_of),
-                                daily_metrics(silver, as_of), read_raw(spark, data_dir, "dir_users_raw"),
-                                staff, staff_xref(staff, as_of))
+    return layer_reconciliation(current, silver, ticket_summary(silver, as_of), daily_metrics(silver, as_of),
+                                read_raw(spark, data_dir, "dir_users_raw"), staff, staff_xref(staff, as_of))
 
 
 def daily_calendar_gaps_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

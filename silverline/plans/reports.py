@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silverline.config import AS_OF
@@ -93,13 +93,12 @@ def kpi_cards(summary: DataFrame, silver: DataFrame, sla: DataFrame, as_of: date
 def open_breakdown(summary: DataFrame) -> DataFrame:
     """Open tickets by priority x category and by priority x group."""
     open_t = summary.where(F.col("is_open"))
-    by_cat = open_t.groupBy("priority_label", "category").agg(F.count("*").alias("open_tickets")).select(
-        F.lit("category").alias("dimension"), "priority_label", "category",
-        F.lit(None).cast("bigint").alias("group_id"), "open_tickets")
-    by_grp = open_t.groupBy("priority_label", "group_id").agg(F.count("*").alias("open_tickets")).select(
-        F.lit("group").alias("dimension"), "priority_label", F.lit(None).cast("string").alias("category"),
-        "group_id", "open_tickets")
-    return by_cat.unionByName(by_grp)
+    sliced = open_t.groupingSets([["priority_label", "category"], ["priority_label", "group_id"]],
+                                 "priority_label", "category", "group_id").agg(
+        F.count("*").alias("open_tickets"), F.grouping("category").alias("_gc"))
+    return sliced.select(
+        F.when(F.col("_gc") == 0, F.lit("category")).otherwise(F.lit("group")).alias("dimension"),
+        "priority_label", "category", "group_id", "open_tickets")
 
 
 def top_by_volume(summary: DataFrame, dim: str, n: int = 10) -> DataFrame:
@@ -131,14 +130,26 @@ def worst_sla(sla: DataFrame, dim: str = "group_id", period_type: str = "month",
             .orderBy(F.col("resolution_sla_pct").asc(), F.col(dim).asc()).limit(n))
 
 
-def ticket_lookup(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """Every raw version of the silver ticket with the most raw rows (ties by smaller ID)."""
-    counts = bronze.where(F.col("ticket_id").isNotNull()).groupBy("ticket_id").agg(F.count("*").alias("_n"))
-    ids = silver.select(F.col("ticket_id").cast("string").alias("ticket_id"))
-    top = (counts.join(ids, "ticket_id", "left_semi")
-           .orderBy(F.col("_n").desc(), F.col("ticket_id").cast("bigint").asc()).limit(1)
-           .select(F.col("ticket_id").alias("_t")))
-    hit = bronze.join(F.broadcast(top), F.col("ticket_id") == F.col("_t"), "left_semi")  # one row
+def _newest_version() -> Column:
+    return F.struct(F.col("_airbyte_emitted_at"), F.col("_airbyte_ab_id"))
+
+
+def ticket_lookup(bronze: DataFrame) -> DataFrame:
+    """Every raw version of the silver ticket with the most raw rows (ties by smaller ID).
+
+    One aggregate per ticket counts its rows and checks that its current
+    version (latest emission, then record ID) loads into silver; the single
+    chosen ID is then matched against the raw rows.
+    """
+    from silverline.plans.tickets import bad_fields
+
+    per = bronze.where(F.col("ticket_id").isNotNull()).groupBy("ticket_id").agg(
+        F.count("*").alias("_n"),
+        F.max_by(F.size(bad_fields(bronze)) == 0, _newest_version()).alias("_loads"))
+    top = (per.where(F.col("_loads")).orderBy(F.col("_n").desc(), F.col("ticket_id").try_cast("decimal(38,0)").asc(),
+                                              F.col("ticket_id").asc())
+           .limit(1).select(F.col("ticket_id").alias("_t")))
+    hit = bronze.join(F.broadcast(top), F.col("ticket_id") == F.col("_t"), "left_semi")  # top holds one row
     return hit.select("_airbyte_ab_id", "_airbyte_emitted_at", "status", "updated_at")
 
 
@@ -150,37 +161,39 @@ def yesterday_metrics(daily: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def first_response_times(bronze: DataFrame) -> DataFrame:
-    """Per ticket: creation time and the first version that left the Open state.
+    """Per silver ticket: creation time and the first version that left the Open state.
 
     The desk export carries no response timestamp, so the first agent
     response is approximated by the earliest ``updated_at`` of a version
-    whose status is no longer Open (status code 2); a ticket that never
-    left Open has no response yet.
+    whose status is no longer Open (code 2) and not before its creation; a
+    ticket that never left Open has no response yet.  One aggregate per
+    ticket also picks the current version (latest emission, then record
+    ID), which decides membership in silver and the creation time.
     """
-    v = bronze.select(
-        F.col("ticket_id"),
-        F.col("created_at").try_cast("timestamp_ntz").alias("created_at"),
-        F.col("updated_at").try_cast("timestamp_ntz").alias("updated_at"),
-        F.col("status").try_cast("int").alias("status"),
-    ).where(F.col("ticket_id").isNotNull())
-    return v.groupBy("ticket_id").agg(
-        F.min("created_at").alias("created_at"),
-        F.min(F.when((F.col("status") != 2) & (F.col("updated_at") >= F.col("created_at")),
-                     F.col("updated_at"))).alias("first_response_at"),
+    from silverline.functions import long_from_text, ntz_from_iso
+    from silverline.plans.tickets import bad_fields
+
+    created, updated = ntz_from_iso(F.col("created_at")), ntz_from_iso(F.col("updated_at"))
+    left_open = (long_from_text(F.col("status")) != 2) & (updated >= created)
+    per = bronze.where(F.col("ticket_id").isNotNull()).groupBy("ticket_id").agg(
+        F.max_by(F.struct((F.size(bad_fields(bronze)) == 0).alias("loads"), created.alias("created_at")),
+                 _newest_version()).alias("_cur"),
+        F.min(F.when(left_open, updated)).alias("first_response_at"),
     )
+    return per.where(F.col("_cur.loads")).select(
+        "ticket_id", F.col("_cur.created_at").alias("created_at"), "first_response_at")
 
 
-def mean_time_to_first_response(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+def mean_time_to_first_response(bronze: DataFrame) -> DataFrame:
     """Mean hours from creation to the first response, per creation day plus an overall row.
 
-    Only silver tickets count; the overall row has a NULL day.  Built as
-    one grouping-sets aggregate (per day, and the grand total).
+    Only tickets that load into silver count; the overall row has a NULL
+    day.  Built as one grouping-sets aggregate (per day, and the total).
     """
-    firsts = first_response_times(bronze).join(
-        silver.select(F.col("ticket_id").cast("string").alias("ticket_id")), "ticket_id", "left_semi")
-    t = firsts.select(F.to_date("created_at").alias("created_date"),
-                      hours_between(F.col("first_response_at"), F.col("created_at")).alias("_h"),
-                      F.col("first_response_at").isNotNull().alias("_responded"))
+    t = first_response_times(bronze).select(
+        F.to_date("created_at").alias("created_date"),
+        hours_between(F.col("first_response_at"), F.col("created_at")).alias("_h"),
+        F.col("first_response_at").isNotNull().alias("_responded"))
     agg = t.groupingSets([["created_date"], []], "created_date").agg(
         F.count("*").alias("tickets"), F.count_if("_responded").alias("responded"),
         F.sum("_h").alias("_sum_h"), F.grouping("created_date").alias("_g"))
@@ -262,9 +275,8 @@ def worst_sla_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from silverline.plans.tickets import load_bronze, silver_tickets
-    bronze = load_bronze(spark, data_dir)
-    return ticket_lookup(bronze, silver_tickets(bronze, AS_OF))
+    from silverline.plans.tickets import load_bronze
+    return ticket_lookup(load_bronze(spark, data_dir))
 
 
 def yesterday_metrics_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -272,8 +284,7 @@ def yesterday_metrics_job(spark: SparkSession, data_dir: str, as_of: datetime =
 
 
 def mean_time_to_first_response_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from silverline.plans.tickets import load_bronze, silver_tickets
-    bronze = load_bronze(spark, data_dir)
-    return mean_time_to_first_response(bronze, silver_tickets(bronze, AS_OF))
+    from silverline.plans.tickets import load_bronze
+    return mean_time_to_first_response(load_bronze(spark, data_dir))
 
 

@@ -28,8 +28,9 @@ def table_inventory(tables: Mapping[str, DataFrame], prefix: str = "") -> DataFr
     counts = _union([tables[n].agg(F.count("*").alias("rows")).select(F.lit(n).alias("table_name"), "rows")
                      for n in names])
     with_prefix = counts.withColumn("prefix", F.substring_index("table_name", "_", 1))
-    per_prefix = with_prefix.groupBy("prefix").agg(F.count("*").alias("tables_with_prefix"))
-    return with_prefix.join(per_prefix, "prefix").select("table_name", "prefix", "rows", "tables_with_prefix")
+    # one row per listed table, so the window is tiny
+    per_prefix = F.count("*").over(Window.partitionBy("prefix"))
+    return with_prefix.select("table_name", "prefix", "rows", per_prefix.alias("tables_with_prefix"))
 
 
 def column_catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
