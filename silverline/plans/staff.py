@@ -30,6 +30,7 @@ from silverline.functions.text import first_json_array_item
 from silverline.functions.times import utc_timestamp
 from silverline.operators.dedupe import latest_per_key
 from silverline.operators.incremental import after_watermark, high_water_mark, insert_missing, merge_upsert
+from silverline.operators.joins import lookup
 from silverline.operators.quality import not_null, unique
 from silverline.plans.common import materialize, require_empty
 from silverline.session import use_utc
@@ -177,11 +178,14 @@ def staff_golden_record(bronze: DataFrame, as_of: datetime, existing: DataFrame
             "staff_id", F.coalesce("_stored_id", minted)).drop("_stored_id")
     else:
         batch = batch.withColumn("staff_id", minted)
-    managers = batch.select(F.col("ms_graph_id").alias("_m_key"), F.col("staff_id").alias("_m_batch"))
-    resolved = batch.join(managers, F.col("_manager_graph_id") == F.col("_m_key"), "left").drop("_m_key")
+    # Most people share few managers and many have none: NULL manager keys
+    # are spread over the shuffle, a very common manager is left to
+    # adaptive skew-join splitting.
+    resolved = lookup(batch, F.col("_manager_graph_id"), batch, "ms_graph_id", {"staff_id": "_m_batch"},
+                      spread_by=F.col("ms_graph_id"))
     if existing is not None:
-        stored = existing.select(F.col("ms_graph_id").alias("_s_key"), F.col("staff_id").alias("_m_stored"))
-        resolved = resolved.join(stored, F.col("_manager_graph_id") == F.col("_s_key"), "left").drop("_s_key")
+        resolved = lookup(resolved, F.col("_manager_graph_id"), existing, "ms_graph_id", {"staff_id": "_m_stored"},
+                          spread_by=F.col("ms_graph_id"))
         manager = F.coalesce("_m_batch", "_m_stored")
     else:
         manager = F.col("_m_batch")
@@ -212,12 +216,9 @@ def staff_xref(staff: DataFrame, as_of: datetime, existing: DataFrame | None = N
 
 def dim_staff(staff: DataFrame) -> DataFrame:
     """Staff plus full name and the manager's display name and email."""
-    mgr = staff.select(
-        F.col("staff_id").alias("_mgr_id"),
-        F.col("display_name").alias("manager_display_name"),
-        F.col("email").alias("manager_email"),
-    )
-    joined = staff.join(mgr, F.col("manager_staff_id") == F.col("_mgr_id"), "left")
+    joined = lookup(staff, F.col("manager_staff_id"), staff, "staff_id",
+                    {"display_name": "manager_display_name", "email": "manager_email"},
+                    spread_by=F.col("ms_graph_id"))
     return joined.select(
         "staff_id", "ms_graph_id", "erp_employee_id", "email", "first_name", "last_name", "display_name",
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("full_name"),
