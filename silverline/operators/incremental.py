@@ -83,3 +83,37 @@ def merge_upsert(existing: DataFrame | None, batch: DataFrame, keys: Sequence[st
         else:
             out.append(F.when(in_batch, F.col(f"b.{c}")).otherwise(F.col(f"e.{c}")).alias(c))
     return joined.select(*out)
+
+
+def with_audit(df: DataFrame, as_of, names: Sequence[str] = ("_loaded_at", "_updated_at"),
+               ntz: bool = False) -> DataFrame:
+    """Stamp audit columns with the run's ``as_of`` (a literal, never a clock read)."""
+    from silverline.functions.times import ntz_timestamp, utc_timestamp
+
+    stamp = ntz_timestamp(as_of) if ntz else utc_timestamp(as_of)
+    return df.withColumns({n: stamp for n in names})
+
+
+def incremental_entity(bronze: DataFrame, existing: DataFrame | None, keys: Sequence[str], cursor: str,
+                       order: Sequence[Column], contract, mark_column: str, strategy: str = "merge",
+                       preserve: Sequence[str] = ()) -> DataFrame:
+    """The generic filter -> dedupe -> type -> merge recipe for one entity.
+
+    * filter: with a stored table, keep raw rows whose ``cursor`` is after
+      the stored maximum of ``mark_column`` (an empty store reads all);
+    * dedupe: newest row per key under ``order``;
+    * type: ``contract`` maps the deduplicated raw rows to the silver
+      columns (a function of a DataFrame);
+    * merge: ``merge`` updates and inserts (keeping ``preserve``),
+      ``replace`` deletes matched keys then inserts.
+    """
+    if existing is not None:
+        bronze = after_watermark(bronze, cursor, high_water_mark(existing, mark_column))
+    from silverline.operators.dedupe import latest_per_key
+
+    batch = contract(latest_per_key(bronze, list(keys), list(order)))
+    if strategy == "merge":
+        return merge_upsert(existing, batch, keys, preserve)
+    if strategy == "replace":
+        return replace_by_key(existing, batch, keys)
+    raise ValueError("strategy must be 'merge' or 'replace'")

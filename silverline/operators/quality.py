@@ -123,6 +123,20 @@ def contract_report(df: DataFrame, contract: Sequence[tuple[str, str, int | None
     return stats.select(F.inline(F.array(*rows)))
 
 
+def check_report(df: DataFrame, rules: dict) -> DataFrame:
+    """Run row-level rules over one table in a single aggregate and grade them.
+
+    ``rules`` maps a check name to ``(severity, failing-row condition)``;
+    a NULL condition passes.  Returns check_name, severity, failures,
+    verdict and run_ok (no error verdict), one row per rule.
+    """
+    names = list(rules)
+    counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_c{i}")
+                      for i, (_sev, cond) in enumerate(rules[n] for n in names)])
+    rows = F.array(*[graded(n, rules[n][0], F.col(f"_c{i}")) for i, n in enumerate(names)])
+    return with_run_ok(counts.select(F.inline(rows)))
+
+
 def with_run_ok(report: DataFrame) -> DataFrame:
     """Add ``run_ok`` (no check has an error verdict) to every row of a check report.
 

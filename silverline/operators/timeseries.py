@@ -39,16 +39,19 @@ def fill_calendar(per_day: DataFrame, day: str, end_date, measures: Sequence[str
     """
     end = F.lit(end_date).cast("date")
     starts = F.lit(True) if starts is None else starts
-    ordered = Window.orderBy(day)
+    src = per_day.withColumn("_start", starts).select(
+        F.col(day).alias("_day"), "_start", *[F.col(m).alias(f"_m{i}") for i, m in enumerate(measures)])
+    ordered = Window.orderBy("_day")
     everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marked = (per_day.withColumn("_first", F.min(F.when(starts, F.col(day))).over(everything))
-              .withColumn("_next", F.lead(day).over(ordered)))
+    marked = (src.withColumn("_first", F.min(F.when(F.col("_start"), F.col("_day"))).over(everything))
+              .withColumn("_next", F.lead("_day").over(ordered)))
     stop = F.least(F.coalesce(F.date_sub("_next", 1), end), end)
-    expanded = marked.where(F.col(day) <= end).select(
-        F.explode(F.sequence(F.col(day), stop)).alias(name), "*")
-    own = F.col(name) == F.col(day)
-    return expanded.where(F.col(name) >= F.col("_first")).select(
-        name, *[F.when(own, F.col(m)).otherwise(F.lit(0)).alias(m) if m != name else F.col(m) for m in measures])
+    expanded = marked.where(F.col("_day") <= end).select(
+        F.explode(F.sequence(F.col("_day"), stop)).alias("_cal"), "*")
+    own = F.col("_cal") == F.col("_day")
+    return expanded.where(F.col("_cal") >= F.col("_first")).select(
+        F.col("_cal").alias(name),
+        *[F.when(own, F.col(f"_m{i}")).otherwise(F.lit(0)).alias(m) for i, m in enumerate(measures)])
 
 
 def densify(spine: DataFrame, day: str, parts: Sequence[tuple[DataFrame, str]],

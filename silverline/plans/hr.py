@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from silverline.functions import clean_text
 from silverline.operators.dedupe import latest_per_key
-from silverline.operators.incremental import after_watermark, high_water_mark, merge_upsert
+from silverline.operators.incremental import incremental_entity
 from silverline.session import use_utc
 from silverline.sources.raw import read_raw
 
@@ -21,20 +21,21 @@ ENRICHED_COLUMNS = ["ms_graph_id", "email", "erp_employee_id", "job_title", "dep
 
 def silver_hr_staff(hr: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Latest typed row per employee (filter -> dedupe -> type -> merge)."""
-    if existing is not None:
-        hr = after_watermark(hr, "_extracted_at", high_water_mark(existing, "_source_updated_at"))
-    latest = latest_per_key(hr, ["erp_employee_id"], [F.col("_extracted_at").desc_nulls_last(),
-                                                      F.col("job_title").desc_nulls_last()])
-    batch = latest.select(
-        "erp_employee_id",
-        F.lower(clean_text("email")).alias("email"),
-        F.try_to_date(F.col("hire_date"), "yyyy-MM-dd").alias("hire_date"),
-        clean_text("job_title").alias("job_title"),
-        clean_text("department").alias("department"),
-        clean_text("phone").alias("phone"),
-        F.col("_extracted_at").alias("_source_updated_at"),
-    )
-    return merge_upsert(existing, batch, ["erp_employee_id"])
+    def contract(latest: DataFrame) -> DataFrame:
+        return latest.select(
+            "erp_employee_id",
+            F.lower(clean_text("email")).alias("email"),
+            F.try_to_date(F.col("hire_date"), "yyyy-MM-dd").alias("hire_date"),
+            clean_text("job_title").alias("job_title"),
+            clean_text("department").alias("department"),
+            clean_text("phone").alias("phone"),
+            F.col("_extracted_at").alias("_source_updated_at"),
+        )
+
+    return incremental_entity(
+        hr, existing, ["erp_employee_id"], "_extracted_at",
+        [F.col("_extracted_at").desc_nulls_last(), F.col("job_title").desc_nulls_last()],
+        contract, "_source_updated_at")
 
 
 def enrich_staff(staff: DataFrame, hr: DataFrame) -> DataFrame:

@@ -20,6 +20,17 @@ from silverline.operators.joins import combine_rows
 from silverline.plans.common import materialize
 
 
+def ordered_daily(daily: DataFrame) -> DataFrame:
+    """Daily metrics in date order (presentation only)."""
+    return daily.orderBy("metric_date")
+
+
+def ordered_sla(sla: DataFrame) -> DataFrame:
+    """SLA rows by period descending, type, then group and category with NULLs first (presentation only)."""
+    return sla.orderBy(F.col("period_start").desc(), F.col("period_type").asc(),
+                       F.col("group_id").asc_nulls_first(), F.col("category").asc_nulls_first())
+
+
 def open_by_priority(summary: DataFrame) -> DataFrame:
     """Open tickets per priority label, largest first."""
     return (summary.where(F.col("is_open")).groupBy("priority_label")

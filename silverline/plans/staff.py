@@ -111,6 +111,17 @@ def _phone(df: DataFrame):
     return F.coalesce(clean_text("mobile_phone"), F.trim(first))
 
 
+def internal_only(users: DataFrame) -> DataFrame:
+    """Drop rows without an ID or principal name, external (``#EXT#``) principals and guests.
+
+    Both tests are case-sensitive; a NULL user type is kept.  Apply only
+    after the newest row per person has been chosen.
+    """
+    upn = F.col("user_principal_name")
+    return users.where(F.col("ms_graph_id").isNotNull() & upn.isNotNull() & ~upn.contains("#EXT#")
+                       & ~F.col("user_type").eqNullSafe("Guest"))
+
+
 def internal_users(bronze: DataFrame) -> DataFrame:
     """Steps 1-3: newest row per key, internal members only, newest per email.
 
@@ -119,9 +130,7 @@ def internal_users(bronze: DataFrame) -> DataFrame:
     changes no result and avoids a hot partition.
     """
     keyed = bronze.withColumn("ms_graph_id", F.trim("user_id")).where(F.col("ms_graph_id").isNotNull())
-    newest = latest_per_key(keyed, ["ms_graph_id"], _newest_first())
-    upn = F.col("user_principal_name")
-    internal = newest.where(upn.isNotNull() & ~upn.contains("#EXT#") & ~F.col("user_type").eqNullSafe("Guest"))
+    internal = internal_only(latest_per_key(keyed, ["ms_graph_id"], _newest_first()))
     with_email = internal.withColumn("email", normalize_email("mail", "user_principal_name"))
     return latest_per_key(with_email, ["email"], _newest_first())
 
