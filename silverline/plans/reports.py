@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from silverline.config import AS_OF
 from silverline.functions import percent, round_tenths
-from silverline.functions.numbers import hours_between
+from silverline.functions.numbers import elapsed_micros, micros_to_hours
 from silverline.functions.times import date_literal
 from silverline.operators.joins import combine_rows
 from silverline.plans.common import materialize
@@ -87,9 +87,9 @@ def kpi_cards(summary: DataFrame, silver: DataFrame, sla: DataFrame, as_of: date
     last_day = date_literal(as_of - timedelta(days=1))
     open_now = summary.agg(F.count_if("is_open").alias("open_tickets"))
     resolved = silver.where(F.col("status_label") == "Resolved")
-    hours = hours_between(F.col("updated_at"), F.col("created_at"))
-    mean_res = resolved.agg(F.count("*").alias("_n"), F.sum(hours).alias("_h")).select(
-        F.when(F.col("_n") > 0, round_tenths(F.col("_h") / F.col("_n").cast("decimal(20,0)")))
+    micros = elapsed_micros(F.col("updated_at"), F.col("created_at"))
+    mean_res = resolved.agg(F.count("*").alias("_n"), F.sum(micros).alias("_us")).select(
+        F.when(F.col("_n") > 0, round_tenths(micros_to_hours(F.col("_us")) / F.col("_n").cast("decimal(20,0)")))
         .alias("mean_resolution_hours"))
     months = sla.where((F.col("period_type") == "month") & F.col("group_id").isNull() & F.col("category").isNull())
     latest = months.agg(F.max_by(F.struct("resolution_sla_met", "total_tickets"), "period_start").alias("_l"))
@@ -203,17 +203,17 @@ def mean_time_to_first_response(bronze: DataFrame) -> DataFrame:
     """
     t = first_response_times(bronze).select(
         F.to_date("created_at").alias("created_date"),
-        hours_between(F.col("first_response_at"), F.col("created_at")).alias("_h"),
+        elapsed_micros(F.col("first_response_at"), F.col("created_at")).alias("_us"),
         F.col("first_response_at").isNotNull().alias("_responded"))
     agg = t.groupingSets([["created_date"], []], "created_date").agg(
         F.count("*").alias("tickets"), F.count_if("_responded").alias("responded"),
-        F.sum("_h").alias("_sum_h"), F.grouping("created_date").alias("_g"))
+        F.sum("_us").alias("_sum_us"), F.grouping("created_date").alias("_g"))
+    mean = micros_to_hours(F.col("_sum_us")) / F.col("responded").cast("decimal(20,0)")
     return agg.select(
         F.when(F.col("_g") == 1, F.lit("overall")).otherwise(F.lit("day")).alias("scope"),
         "created_date", F.col("tickets").cast("bigint").alias("tickets"),
         F.col("responded").cast("bigint").alias("responded"),
-        F.when(F.col("responded") > 0, round_tenths(F.col("_sum_h") / F.col("responded").cast("decimal(20,0)")))
-        .alias("mean_hours_to_first_response"),
+        F.when(F.col("responded") > 0, round_tenths(mean)).alias("mean_hours_to_first_response"),
     )
 
 

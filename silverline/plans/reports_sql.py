@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for dashboards, spot checks and composite checks."""
 
-from silverline.plans.sqlparts import HOUR_US, pct_sql, tenths_sql
+from silverline.plans.sqlparts import HOUR_US, pct_sql, strip_zone_ts, tenths_sql
 from silverline.plans.staff_sql import STAFF_GOLDEN_RECORD_SQL, STAFF_SOURCE_XREF_SQL
 from silverline.plans.crm_sql import CRM_OWNER_XREF_SQL, DESK_PEOPLE_XREF_SQL
 from silverline.plans.tickets_sql import (
@@ -193,3 +193,24 @@ g AS (SELECT check_name, severity, CAST(failures AS BIGINT) AS failures,
              CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS verdict FROM c)
 SELECT *, NOT bool_or(verdict = 'error') OVER () AS run_ok FROM g
 """
+
+
+MEAN_TIME_TO_FIRST_RESPONSE_SQL = f"""
+WITH b AS ({BRONZE_TICKETS_SQL}),
+cur AS (SELECT ticket_id, {strip_zone_ts('created_at')} AS created FROM ({CURRENT_VERSIONS_SQL}) c WHERE NOT is_bad),
+v AS (SELECT ticket_id, {strip_zone_ts('created_at')} AS created, {strip_zone_ts('updated_at')} AS updated,
+             CASE WHEN regexp_full_match(status, '[+-]?[0-9]+') THEN TRY_CAST(status AS BIGINT) END AS status_code
+      FROM b WHERE ticket_id IS NOT NULL),
+fr AS (SELECT ticket_id, min(updated) FILTER (WHERE status_code <> 2 AND updated >= created) AS first_at
+       FROM v GROUP BY ticket_id),
+t AS (SELECT CAST(cur.created AS DATE) AS d, epoch_us(fr.first_at) - epoch_us(cur.created) AS us,
+             fr.first_at IS NOT NULL AS responded
+      FROM cur JOIN fr ON cur.ticket_id = fr.ticket_id),
+g AS (SELECT 'day' AS scope, d AS created_date, count(*) AS tickets, count(*) FILTER (WHERE responded) AS responded,
+             sum(us) AS us FROM t GROUP BY d
+      UNION ALL
+      SELECT 'overall', NULL, count(*), count(*) FILTER (WHERE responded), sum(us) FROM t)
+SELECT scope, created_date, CAST(tickets AS BIGINT) AS tickets, CAST(responded AS BIGINT) AS responded,
+       CASE WHEN responded > 0 THEN {tenths_sql('us', f'(responded * {HOUR_US})')} END AS mean_hours_to_first_response
+FROM g
+"""

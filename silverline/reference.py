@@ -83,4 +83,5 @@ def reference_sql() -> dict[str, str]:
         "xref_system_names": reports_sql.XREF_SYSTEM_NAMES_SQL,
         "layer_reconciliation": reports_sql.LAYER_RECONCILIATION_SQL,
         "run_checks": reports_sql.RUN_CHECKS_SQL,
+        "mean_time_to_first_response": reports_sql.MEAN_TIME_TO_FIRST_RESPONSE_SQL,
     }
