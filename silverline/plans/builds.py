@@ -22,12 +22,12 @@ from silverline.operators.quality import with_run_ok
 from silverline.plans.common import CheckFailed
 from silverline.session import run_folder, use_utc
 from silverline.sources.raw import read_raw
-from silverline.sources.store import save_view
+from silverline.sources.store import save_table, save_view
 
 
 def _write(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
     path = f"{root}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    save_table(df, path)
     return spark.read.parquet(path)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.config import AS_OF, SYSTEM_CRM
-from silverline.functions import ntz_from_iso, surrogate_key
+from silverline.functions import json_text_members, ntz_from_iso, surrogate_key
 from silverline.functions.times import ntz_timestamp, utc_timestamp
 from silverline.operators.dedupe import latest_per_key
 from silverline.operators.incremental import after_watermark, replace_by_key
@@ -47,8 +47,8 @@ def silver_contacts(raw: DataFrame, as_of: datetime, existing: DataFrame | None
     """
     if since is not None:
         raw = after_watermark(raw, "_airbyte_extracted_at", since)
-    parsed = raw.select(F.json_tuple("_airbyte_data", *CONTACT_FIELDS).alias(*CONTACT_FIELDS),
-                        "_airbyte_extracted_at", "_airbyte_raw_id")
+    parsed = raw.select(json_text_members("_airbyte_data", CONTACT_FIELDS), "_airbyte_extracted_at",
+                        "_airbyte_raw_id")
     latest = latest_per_key(parsed, ["Id"], [F.col("_airbyte_extracted_at").desc_nulls_last(),
                                              F.col("_airbyte_raw_id").desc_nulls_last()])
     batch = latest.where(F.col("Id").isNotNull()).select(
@@ -97,9 +97,10 @@ def silver_deals(deals: DataFrame, owner_xref: DataFrame, as_of: datetime) -> Da
         ntz_from_iso(F.col("close_date")).alias("close_date"), "hubspot_owner_id",
         F.col("_airbyte_extracted_at").alias("_source_updated_at"),
     )
-    owners = owner_xref.select(F.col("source_user_id").cast("bigint").alias("_owner"), "staff_id")
-    with_owner = lookup(typed, F.col("hubspot_owner_id"), owners, "_owner", {"staff_id": "owner_staff_id"},
-                        spread_by=F.col("deal_id"))
+    from silverline.plans.people import resolve_identity
+
+    with_owner = resolve_identity(drop_person_fields(typed), owner_xref, SYSTEM_CRM, "hubspot_owner_id",
+                                  "owner_staff_id", row_id="deal_id")
     return with_owner.select(
         "deal_id", "deal_name", "amount", "stage", "close_date", "hubspot_owner_id", "owner_staff_id",
         F.col("owner_staff_id").isNotNull().alias("owner_mapped"), "_source_updated_at",
@@ -157,6 +158,10 @@ def silver_deals_full(spark: SparkSession, data_dir: str, staff: DataFrame | Non
 
 
 def silver_deals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver deals; also writes a report of raw rows whose amount is not a plain number."""
+    from silverline.plans.common import materialize
+
+    materialize(spark, unparseable_amounts(read_raw(spark, data_dir, "crm_deals_raw")), "deal_amount_rejects")
     return silver_deals_full(spark, data_dir)
 
 

@@ -30,6 +30,8 @@ from silverline.functions import (
     clean_text,
     decode,
     iso_text_ok,
+    json_has_key,
+    json_text_members,
     long_from_text,
     long_text_ok,
     ntz_from_iso,
@@ -118,9 +120,9 @@ def bronze_tickets(raw: DataFrame) -> DataFrame:
     it, which would otherwise parse the payload a second time.
     """
     return raw.select(
-        F.json_tuple("_airbyte_data", *TICKET_FIELDS).alias("ticket_id", *TICKET_FIELDS[1:]),
-        "_airbyte_ab_id", "_airbyte_emitted_at", F.col("_airbyte_data").alias("_raw_json"),
-    )
+        json_text_members("_airbyte_data", TICKET_FIELDS), "_airbyte_ab_id", "_airbyte_emitted_at",
+        F.col("_airbyte_data").alias("_raw_json"),
+    ).withColumnRenamed("id", "ticket_id")
 
 
 # ---------------------------------------------------------------- casting
@@ -435,13 +437,12 @@ def evolved_ticket_fields(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     add ``workspace_id`` and ``impact``.  ``has_custom_fields`` is exact
     key presence (a key with a null value still counts).
     """
-    keys = F.json_object_keys(F.col("_airbyte_data"))
     base = raw.select(
         "_airbyte_ab_id",
         F.json_tuple("_airbyte_data", "id", "updated_at", "workspace_id", "custom_fields").alias(
             "ticket_id", "updated_at", "_ws", "_cf"),
-        F.coalesce(F.array_contains(keys, "custom_fields"), F.lit(False)).alias("has_custom_fields"),
-        F.coalesce(F.array_contains(keys, "workspace_id"), F.lit(False)).alias("_has_ws"),
+        F.coalesce(json_has_key(F.col("_airbyte_data"), "custom_fields"), F.lit(False)).alias("has_custom_fields"),
+        F.coalesce(json_has_key(F.col("_airbyte_data"), "workspace_id"), F.lit(False)).alias("_has_ws"),
     )
     is_new = F.col("_has_ws") | F.col("has_custom_fields")
     old = base.where(~is_new).select("_airbyte_ab_id", "ticket_id", "updated_at", "has_custom_fields")

@@ -32,15 +32,6 @@ def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> Da
     return reader.parquet(path)
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write completed, from its commit log."""
-    try:
-        log = spark.read.parquet(f"{root.rstrip('/')}/_commits")
-    except AnalysisException:
-        return []
-    return sorted({r["version"] for r in log.select("version").distinct().collect()})
-
-
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version}"
 

@@ -107,7 +107,3 @@ def stream_users_to_staff(spark: SparkSession, landing: str, target: str, checkp
     return _start(_source(spark, landing, raw_schema, max_files), handle, checkpoint, available_now,
                   processing_time)
 
-
-def read_current(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest committed version of a streamed table."""
-    return read_latest(spark, target)

@@ -149,3 +149,45 @@ def test_profiles_and_row_combination(spark):
     assert vc == [("b", "x", 2), ("b", None, 1)]
     one = combine_rows(df.agg(F.count("*").alias("n")), df.agg(F.max("b").alias("m"))).collect()
     assert [(r["n"], r["m"]) for r in one] == [(3, "x")]
+
+
+def test_spine_densify_envelopes_ranges_and_audit(spark):
+    from silverline.operators.incremental import with_audit
+    from silverline.operators.profile import profile_ranges
+    from silverline.operators.timeseries import date_spine, densify
+    from silverline.sources.landing import land_envelope, land_flat
+
+    days = spark.createDataFrame([(date(2024, 1, 2),), (date(2024, 1, 4),)], "d date")
+    spine = date_spine(days, F.col("d"), date(2024, 1, 5), name="day")
+    assert [r["day"] for r in spine.orderBy("day").collect()] == [date(2024, 1, d) for d in (2, 3, 4, 5)]
+    assert date_spine(days, F.col("d"), date(2023, 1, 1)).count() == 0
+    counts = spark.createDataFrame([(date(2024, 1, 4), 7)], "d date, n long")
+    dense = densify(spine, "day", [(counts, "d")], ["n"])
+    assert rows(dense, "day", "n") == [(date(2024, 1, 2), 0), (date(2024, 1, 3), 0), (date(2024, 1, 4), 7),
+                                       (date(2024, 1, 5), 0)]
+    recs = spark.createDataFrame([("a", 1, ["x"])], "id string, n int, tags array<string>")
+    env = land_envelope(recs, F.col("id"), F.lit(datetime(2024, 1, 1))).first()
+    assert (env["_airbyte_raw_id"], env["_airbyte_data"]) == ("a", '{"id":"a","n":1,"tags":["x"]}')
+    flat = land_flat(recs, F.col("id"), F.lit(datetime(2024, 1, 1)))
+    assert flat.columns == ["_airbyte_raw_id", "_airbyte_extracted_at", "_airbyte_meta", "id", "n", "tags"]
+    ranges = profile_ranges(spark.createDataFrame([(1,), (5,)], "x int"), ["x"]).first()
+    assert (ranges["min_x"], ranges["max_x"]) == (1, 5)
+    stamped = with_audit(recs, datetime(2025, 1, 1)).first()
+    assert stamped["_loaded_at"] == stamped["_updated_at"] == datetime(2025, 1, 1)
+
+
+def test_presentation_order_and_stop_on_error(spark):
+    import pytest
+
+    from silverline.plans.builds import stop_on_error
+    from silverline.plans.common import CheckFailed
+    from silverline.plans.reports import ordered_sla
+
+    sla = spark.createDataFrame([(date(2024, 1, 1), "week", 1, None), (date(2024, 1, 1), "week", None, None),
+                                 (date(2024, 2, 1), "month", None, "c")],
+                                "period_start date, period_type string, group_id int, category string")
+    assert [(r[1], r[2]) for r in ordered_sla(sla).collect()] == [("month", None), ("week", None), ("week", 1)]
+    ok = spark.createDataFrame([("a", "pass")], "check_name string, verdict string")
+    assert stop_on_error(ok) is ok
+    with pytest.raises(CheckFailed):
+        stop_on_error(spark.createDataFrame([("a", "error")], "check_name string, verdict string"))
