@@ -17,13 +17,18 @@ from pyspark.sql import functions as F
 
 
 def lookup(df: DataFrame, key: Column, dim: DataFrame, dim_key: str,
-           columns: Mapping[str, str], spread_by: Column | None = None) -> DataFrame:
+           columns: Mapping[str, str], spread_by: Column | None = None, salt: int = 1) -> DataFrame:
     """Add ``columns`` (dim column -> output name) from ``dim`` where ``key`` matches.
 
     ``dim`` must be unique on ``dim_key``.  Unmatched rows (and NULL keys)
     keep NULLs.  With ``spread_by`` (a row identifier), NULL keys are
     spread over many shuffle partitions instead of one; keys are then
-    compared as text.
+    compared as text.  With ``salt > 1`` (needs ``spread_by``), every fact
+    row also gets a deterministic salt in ``[0, salt)`` and each dimension
+    row is replicated once per salt, so a key that holds a large share of
+    the facts is split over ``salt`` partitions; the dimension side grows
+    ``salt`` times, which is why this is meant for dimensions much smaller
+    than the facts.
     """
     alias = f"_lk_{dim_key}_{'_'.join(columns.values())}"
     dim_col = F.col(dim_key) if spread_by is None else F.col(dim_key).cast("string")
@@ -31,12 +36,16 @@ def lookup(df: DataFrame, key: Column, dim: DataFrame, dim_key: str,
     if spread_by is None:
         cond = key == F.col(f"{alias}_key")
         joined = df.join(d, on=cond, how="left")
-    else:
-        with_key = df.withColumn(f"{alias}_probe", spread_null_key(key, spread_by)).withColumn(
-            f"{alias}_has", key.isNotNull())
-        cond = (F.col(f"{alias}_probe") == F.col(f"{alias}_key")) & F.col(f"{alias}_has")
-        joined = with_key.join(d, on=cond, how="left").drop(f"{alias}_probe", f"{alias}_has")
-    return joined.drop(f"{alias}_key")
+        return joined.drop(f"{alias}_key")
+    with_key = df.withColumn(f"{alias}_probe", spread_null_key(key, spread_by)).withColumn(
+        f"{alias}_has", key.isNotNull())
+    cond = (F.col(f"{alias}_probe") == F.col(f"{alias}_key")) & F.col(f"{alias}_has")
+    if salt > 1:
+        with_key = with_key.withColumn(f"{alias}_salt", (F.abs(F.xxhash64(spread_by)) % salt).cast("int"))
+        d = d.withColumn(f"{alias}_dsalt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+        cond = cond & (F.col(f"{alias}_salt") == F.col(f"{alias}_dsalt"))
+    joined = with_key.join(d, on=cond, how="left")
+    return joined.drop(f"{alias}_probe", f"{alias}_has", f"{alias}_salt", f"{alias}_dsalt", f"{alias}_key")
 
 
 def spread_null_key(key: Column, spread_by: Column, buckets: int = 64) -> Column:

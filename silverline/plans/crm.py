@@ -99,8 +99,9 @@ def silver_deals(deals: DataFrame, owner_xref: DataFrame, as_of: datetime) -> Da
     )
     from silverline.plans.people import resolve_identity
 
+    # one owner can hold a large share of all deals; the owner mapping is small, so salt it
     with_owner = resolve_identity(drop_person_fields(typed), owner_xref, SYSTEM_CRM, "hubspot_owner_id",
-                                  "owner_staff_id", row_id="deal_id")
+                                  "owner_staff_id", row_id="deal_id", salt=8)
     return with_owner.select(
         "deal_id", "deal_name", "amount", "stage", "close_date", "hubspot_owner_id", "owner_staff_id",
         F.col("owner_staff_id").isNotNull().alias("owner_mapped"), "_source_updated_at",

@@ -191,3 +191,13 @@ def test_presentation_order_and_stop_on_error(spark):
     assert stop_on_error(ok) is ok
     with pytest.raises(CheckFailed):
         stop_on_error(spark.createDataFrame([("a", "error")], "check_name string, verdict string"))
+
+
+def test_salted_lookup_matches_plain_lookup(spark):
+    facts = spark.createDataFrame([(i, "hot" if i % 3 else (None if i % 2 else f"k{i % 5}")) for i in range(300)],
+                                  "id int, key string")
+    dim = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"V{i}") for i in range(5)], "k string, v string")
+    plain = lookup(facts, F.col("key"), dim, "k", {"v": "val"})
+    salted = lookup(facts, F.col("key"), dim, "k", {"v": "val"}, spread_by=F.col("id"), salt=8)
+    assert salted.columns == plain.columns
+    assert rows(salted, "id", "key", "val") == rows(plain, "id", "key", "val")
