@@ -185,16 +185,18 @@ def typed_tickets(current: DataFrame, loaded_at: Column, keep: Sequence[Column |
     )
 
 
-def silver_tickets(bronze: DataFrame, as_of: datetime, existing: DataFrame | None = None) -> DataFrame:
+def silver_tickets(bronze: DataFrame, as_of: datetime, existing: DataFrame | None = None,
+                   mark: datetime | None = None) -> DataFrame:
     """Latest typed, labelled row per ticket; incremental when ``existing`` is given.
 
     Incremental runs read versions whose ``updated_at`` is strictly after
     the stored maximum, choose and type each ticket's current version the
     same way, and replace stored rows in every column.  A ticket whose
     current version cannot be cast is left out (and keeps any stored row).
+    ``mark`` may pass the stored maximum when the caller already has it.
     """
     if existing is not None:
-        mark = high_water_mark(existing, "updated_at")
+        mark = high_water_mark(existing, "updated_at") if mark is None else mark
         bronze = after_watermark(bronze, ntz_from_iso(F.col("updated_at")), mark)
     current = current_versions(bronze)
     good = current.where(F.size("_bad") == 0)
@@ -399,7 +401,7 @@ def silver_tickets_incremental_job(spark: SparkSession, data_dir: str, cutover:
     mark = high_water_mark(stored, "updated_at")
     late = after_watermark(bronze, ntz_from_iso(F.col("updated_at")), mark)
     materialize(spark, quarantine_ticket_casts(late), "ticket_rejects")
-    return materialize(spark, silver_tickets(bronze, as_of, existing=stored), "silver_tickets")
+    return materialize(spark, silver_tickets(bronze, as_of, existing=stored, mark=mark), "silver_tickets")
 
 
 def quarantine_ticket_casts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,13 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def catalog_tables(spark: SparkSession, prefix: str = "", database: str | None = None) -> dict[str, DataFrame]:
+    """Tables and views registered in the Spark catalog whose name starts with ``prefix``."""
+    listed = spark.catalog.listTables(database) if database else spark.catalog.listTables()
+    return {t.name: spark.table(t.name if t.isTemporary or not database else f"{database}.{t.name}")
+            for t in listed if t.name.startswith(prefix)}
+
+
 def table_inventory(tables: Mapping[str, DataFrame], prefix: str = "") -> DataFrame:
     """Tables whose name starts with ``prefix`` (case-sensitive), with row counts
     and the number of listed tables sharing each name prefix."""

@@ -54,3 +54,14 @@ def test_service_desk_build_reconciles(spark, sf01, tmp_path):
     daily = spark.read.parquet(str(tmp_path / "gold_daily_ticket_metrics"))
     direct = tickets.daily_ticket_metrics_job(spark, sf01)
     assert daily.exceptAll(direct).count() == 0 and direct.exceptAll(daily).count() == 0
+
+
+def test_inventory_over_catalog_views(spark):
+    from silverline.sources.catalog import catalog_tables, table_inventory
+
+    spark.range(3).createOrReplaceTempView("inv_alpha_one")
+    spark.range(5).createOrReplaceTempView("inv_alpha_two")
+    spark.range(1).createOrReplaceTempView("inv_beta")
+    tables = catalog_tables(spark, "inv_")
+    got = {r["table_name"]: (r["prefix"], r["rows"], r["tables_with_prefix"]) for r in table_inventory(tables).collect()}
+    assert got == {"inv_alpha_one": ("inv", 3, 3), "inv_alpha_two": ("inv", 5, 3), "inv_beta": ("inv", 1, 3)}
