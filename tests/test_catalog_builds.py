@@ -65,3 +65,14 @@ def test_inventory_over_catalog_views(spark):
     tables = catalog_tables(spark, "inv_")
     got = {r["table_name"]: (r["prefix"], r["rows"], r["tables_with_prefix"]) for r in table_inventory(tables).collect()}
     assert got == {"inv_alpha_one": ("inv", 3, 3), "inv_alpha_two": ("inv", 5, 3), "inv_beta": ("inv", 1, 3)}
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf01, tmp_path, capsys):
+    from silverline.cli import available_jobs, main
+
+    jobs = available_jobs()
+    assert {"daily_ticket_metrics", "staff_golden_record", "audit_sync_pages", "kpi_cards"} <= set(jobs)
+    assert main(["list"]) == 0 and "sla_performance" in capsys.readouterr().out
+    out = tmp_path / "kpi"
+    assert main(["run", "kpi_cards", sf01, "--out", str(out)]) == 0
+    assert spark.read.parquet(str(out)).count() == 1
