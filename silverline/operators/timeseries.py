@@ -27,7 +27,7 @@ def date_spine(df: DataFrame, date_col: Column, end_date, name: str = "day") ->
 
 
 def fill_calendar(per_day: DataFrame, day: str, end_date, measures: Sequence[str], name: str = "day",
-                  starts: Column | None = None) -> DataFrame:
+                  starts: Column | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Gap-free calendar from sparse per-day rows, in one pass over them.
 
     Each row expands to itself plus the empty days before the next row
@@ -36,12 +36,14 @@ def fill_calendar(per_day: DataFrame, day: str, end_date, measures: Sequence[str
     the earliest day where ``starts`` is true (every row by default) and
     ends at ``end_date``; no qualifying row gives no rows.  Both windows
     see one row per day, so they stay small however large the input was.
+    With ``by``, each value of those columns gets its own calendar (the
+    windows are partitioned by them, still one row per day each).
     """
     end = F.lit(end_date).cast("date")
     starts = F.lit(True) if starts is None else starts
     src = per_day.withColumn("_start", starts).select(
-        F.col(day).alias("_day"), "_start", *[F.col(m).alias(f"_m{i}") for i, m in enumerate(measures)])
-    ordered = Window.orderBy("_day")
+        *by, F.col(day).alias("_day"), "_start", *[F.col(m).alias(f"_m{i}") for i, m in enumerate(measures)])
+    ordered = Window.partitionBy(*by).orderBy("_day")
     everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked = (src.withColumn("_first", F.min(F.when(F.col("_start"), F.col("_day"))).over(everything))
               .withColumn("_next", F.lead("_day").over(ordered)))
@@ -50,7 +52,7 @@ def fill_calendar(per_day: DataFrame, day: str, end_date, measures: Sequence[str
         F.explode(F.sequence(F.col("_day"), stop)).alias("_cal"), "*")
     own = F.col("_cal") == F.col("_day")
     return expanded.where(F.col("_cal") >= F.col("_first")).select(
-        F.col("_cal").alias(name),
+        *by, F.col("_cal").alias(name),
         *[F.when(own, F.col(f"_m{i}")).otherwise(F.lit(0)).alias(m) for i, m in enumerate(measures)])
 
 
@@ -67,7 +69,7 @@ def densify(spine: DataFrame, day: str, parts: Sequence[tuple[DataFrame, str]],
     return out.fillna(0, subset=list(fill_zero))
 
 
-def running_total(daily: DataFrame, order_col: str, value_col: str, out: str) -> DataFrame:
-    """Cumulative sum of ``value_col`` in ``order_col`` order (one row per day)."""
-    w = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def running_total(daily: DataFrame, order_col: str, value_col: str, out: str, by: Sequence[str] = ()) -> DataFrame:
+    """Cumulative sum of ``value_col`` in ``order_col`` order (one row per day, per ``by`` value)."""
+    w = Window.partitionBy(*by).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.withColumn(out, F.sum(value_col).over(w))

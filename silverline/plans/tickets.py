@@ -311,6 +311,28 @@ def daily_metrics(silver: DataFrame, as_of: datetime, backlog: str = "current")
     )
 
 
+def open_backlog_by_group(silver: DataFrame, as_of: datetime) -> DataFrame:
+    """Per group and calendar day: tickets created and the current-status open backlog.
+
+    Each group's calendar runs from its first creation date to ``as_of``;
+    tickets without a group are left out.  Tickets are reduced to counts
+    per (group, creation day) first, so a group holding a large share of
+    all tickets is collapsed map-side; the calendar fill and running sum
+    are windows partitioned by group over one row per day.
+    """
+    c = F.to_date("created_at")
+    per_day = (silver.where(F.col("group_id").isNotNull())
+               .groupBy("group_id", c.alias("day")).agg(
+                   F.count("*").alias("tickets_created"),
+                   F.count_if(_is_open(F.col("status_label"))).alias("_opened")))
+    filled = fill_calendar(per_day, "day", date_literal(as_of), ["tickets_created", "_opened"],
+                           name="metric_date", by=["group_id"])
+    backlog = running_total(filled, "metric_date", "_opened", "open_ticket_backlog", by=["group_id"])
+    return backlog.select(
+        "metric_date", "group_id", F.col("tickets_created").cast("bigint").alias("tickets_created"),
+        F.col("open_ticket_backlog").cast("bigint").alias("open_ticket_backlog"))
+
+
 def sla_outcomes(silver: DataFrame, as_of: datetime) -> DataFrame:
     """Finished tickets with creation date and the two 'met' flags."""
     now = ntz_timestamp(as_of)
@@ -424,6 +446,10 @@ def sla_performance_job(spark: SparkSession, data_dir: str, as_of: datetime = AS
     return sla_performance(silver_full_load(spark, data_dir, as_of), as_of)
 
 
+def open_backlog_by_group_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return open_backlog_by_group(silver_full_load(spark, data_dir, as_of), as_of)
+
+
 def label_warnings(silver: DataFrame) -> DataFrame:
     """Silver tickets whose status label is outside the four known states (warning)."""
     return accepted_values(silver, "status_label", KNOWN_STATUS_LABELS).select(

@@ -28,6 +28,7 @@ def reference_sql() -> dict[str, str]:
         "bronze_tickets_evolved": pages_sql.BRONZE_TICKETS_EVOLVED_SQL,
         "land_ticket_envelope": pages_sql.LAND_TICKET_ENVELOPE_SQL,
         "profile_ticket_nulls": tickets_sql.PROFILE_TICKET_NULLS_SQL,
+        "open_backlog_by_group": tickets_sql.OPEN_BACKLOG_BY_GROUP_SQL,
         "bronze_directory_users": staff_sql.BRONZE_DIRECTORY_USERS_SQL,
         "staff_golden_record": staff_sql.STAFF_GOLDEN_RECORD_SQL,
         "dim_staff": staff_sql.DIM_STAFF_SQL,

@@ -7,7 +7,8 @@ from silverline.plans import checks, crm, people, reports, staff, tickets
 JOBS = [staff.staff_full_load, staff.dim_staff_job, tickets.silver_full_load, tickets.ticket_summary_job,
         tickets.daily_ticket_metrics_job, tickets.daily_ticket_metrics_historical_job, tickets.sla_performance_job,
         people.ticket_people_resolution_job, crm.gold_deals_job, checks.run_checks_job, checks.ticket_value_counts_job,
-        reports.kpi_cards_job, reports.open_breakdown_job, reports.agent_workload_job]
+        reports.kpi_cards_job, reports.open_breakdown_job, reports.agent_workload_job,
+        tickets.open_backlog_by_group_job]
 
 
 def plan_text(df) -> str:
@@ -22,7 +23,8 @@ def test_no_python_udf_and_no_cartesian_product(spark, sf01, job):
 
 
 @pytest.mark.parametrize("job", [tickets.sla_performance_job, tickets.daily_ticket_metrics_job,
-                                 tickets.daily_ticket_metrics_historical_job], ids=lambda j: j.__name__)
+                                 tickets.daily_ticket_metrics_historical_job, tickets.open_backlog_by_group_job],
+                         ids=lambda j: j.__name__)
 def test_marts_scan_the_raw_table_once(spark, sf01, job):
     df = job(spark, sf01)
     df.write.format("noop").mode("overwrite").save()
