@@ -16,9 +16,7 @@ def spark():
     s = build_session("silverline-tests", master="local[4]", shuffle_partitions=4)
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="silverline-ckpt-")
-        s.sparkContext.setCheckpointDir(folder)
-        s.sparkContext.getConf().set("spark.checkpoint.dir", folder)
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="silverline-ckpt-"))
     yield s
 
 
