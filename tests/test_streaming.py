@@ -47,3 +47,31 @@ def test_stream_equals_full_load_in_any_arrival_order(spark):
     assert comparable(streamed) == comparable(full)
     assert {r["ticket_id"]: r["status_code"] for r in streamed.collect()} == {1: 4, 3: 2}
     assert streamed.where(F.col("_silver_loaded_at").isNull()).count() == 0
+
+
+def test_staff_stream_ignores_late_older_rows_and_reruns_are_no_ops(spark):
+    from silverline.streaming.loads import stream_users_to_staff
+    from tests.rows import USER_SCHEMA, user, users_df
+
+    def run_users(landing, target, ckpt):
+        q = stream_users_to_staff(spark, landing, target, ckpt, USER_SCHEMA, datetime(2025, 1, 1), max_files=1)
+        q.awaitTermination()
+        assert q.exception() is None
+
+    root = tempfile.mkdtemp(prefix="stream-staff-")
+    landing, target, ckpt = f"{root}/landing", f"{root}/target", f"{root}/ckpt"
+    newer, older = [], []
+    user(newer, datetime(2024, 3, 1), "r2", "a", jobTitle="Lead")
+    user(newer, datetime(2024, 3, 1), "r3", "boss")
+    user(older, datetime(2024, 1, 1), "r1", "a", jobTitle="Junior", manager='{"id": "boss"}')
+    users_df(spark, newer).coalesce(1).write.mode("append").parquet(landing)
+    run_users(landing, target, ckpt)
+    first = {r["ms_graph_id"]: r for r in read_latest(spark, target).collect()}
+    users_df(spark, older).coalesce(1).write.mode("append").parquet(landing)
+    run_users(landing, target, ckpt)
+    version = latest_version(spark, target)
+    run_users(landing, target, ckpt)
+    assert latest_version(spark, target) == version
+    after = {r["ms_graph_id"]: r for r in read_latest(spark, target).collect()}
+    assert after["a"]["job_title"] == "Lead" and after["a"]["staff_id"] == first["a"]["staff_id"]
+    assert set(after) == {"a", "boss"}
