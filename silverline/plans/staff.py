@@ -164,8 +164,8 @@ def staff_golden_record(bronze: DataFrame, as_of: datetime, existing: DataFrame
     ``_loaded_at``.  Nothing is deleted.
 
     ``stage`` (for example ``DataFrame.checkpoint``) is applied to the
-    deduplicated batch before it is joined to itself for the manager, so
-    the dedupe runs once instead of once per side of the self-join.
+    deduplicated batch, with its staff IDs, before it is joined to itself
+    for the manager, so that work runs once instead of once per side.
     ``use_watermark=False`` skips the mark (file streams read each file
     once); ``newer_only=True`` ignores batch rows older than the stored row
     of the same person, so late replays never overwrite newer state.
@@ -178,8 +178,6 @@ def staff_golden_record(bronze: DataFrame, as_of: datetime, existing: DataFrame
         stored_times = existing.select("ms_graph_id", F.col("_source_updated_at").alias("_stored_at"))
         batch = batch.join(stored_times, "ms_graph_id", "left").where(
             F.col("_stored_at").isNull() | (F.col("_source_updated_at") > F.col("_stored_at"))).drop("_stored_at")
-    if stage is not None:
-        batch = stage(batch)
     minted = name_uuid("staff", F.col("ms_graph_id"))
     if existing is not None:
         stored_ids = existing.select("ms_graph_id", F.col("staff_id").alias("_stored_id"))
@@ -187,6 +185,8 @@ def staff_golden_record(bronze: DataFrame, as_of: datetime, existing: DataFrame
             "staff_id", F.coalesce("_stored_id", minted)).drop("_stored_id")
     else:
         batch = batch.withColumn("staff_id", minted)
+    if stage is not None:
+        batch = stage(batch)
     # Most people share few managers and many have none: NULL manager keys
     # are spread over the shuffle, a very common manager is left to
     # adaptive skew-join splitting.
