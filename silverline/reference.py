@@ -9,7 +9,7 @@ their own names, so tests can compare the Spark jobs with it.
 from __future__ import annotations
 
 from silverline.plans import crm_sql, reports_sql, staff_sql, tickets_sql
-from silverline.sources import pages_sql
+from silverline.sources import catalog_sql, pages_sql
 
 
 def reference_sql() -> dict[str, str]:
@@ -29,6 +29,7 @@ def reference_sql() -> dict[str, str]:
         "land_ticket_envelope": pages_sql.LAND_TICKET_ENVELOPE_SQL,
         "profile_ticket_nulls": tickets_sql.PROFILE_TICKET_NULLS_SQL,
         "open_backlog_by_group": tickets_sql.OPEN_BACKLOG_BY_GROUP_SQL,
+        "column_catalog": catalog_sql.COLUMN_CATALOG_SQL,
         "bronze_directory_users": staff_sql.BRONZE_DIRECTORY_USERS_SQL,
         "staff_golden_record": staff_sql.STAFF_GOLDEN_RECORD_SQL,
         "dim_staff": staff_sql.DIM_STAFF_SQL,
