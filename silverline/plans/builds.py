@@ -71,14 +71,15 @@ def service_desk_build(spark: SparkSession, data_dir: str, root: str, as_of: dat
     from silverline.plans.checks import gold_expression_checks, run_checks
     from silverline.functions.times import ntz_timestamp
     from silverline.plans.tickets import (
-        bronze_tickets, current_versions, daily_metrics, quarantine_ticket_casts, sla_performance,
-        ticket_summary, typed_tickets,
+        bronze_tickets, current_versions, daily_metrics, sla_performance, ticket_summary, typed_tickets,
     )
 
     use_utc(spark)
     bronze = save_view(bronze_tickets(read_raw(spark, data_dir, "desk_tickets_raw")), "bronze_freshservice_tickets")
-    _write(spark, quarantine_ticket_casts(bronze), root, "silver_ticket_rejects")
     current = _write(spark, current_versions(bronze), root, "ticket_current_versions")
+    _write(spark, current.where(F.size("_bad") > 0).select(
+        "ticket_id", "_airbyte_ab_id", "_airbyte_emitted_at", F.col("_bad").alias("bad_fields")),
+        root, "silver_ticket_quarantine")
     silver = _write(spark, typed_tickets(current.where(F.size("_bad") == 0), ntz_timestamp(as_of)), root,
                     "silver_freshservice_tickets")
     summary = _write(spark, ticket_summary(silver, as_of), root, "gold_ticket_summary")

@@ -402,13 +402,18 @@ def bronze_tickets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_tickets_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Full load: writes silver tickets and their rejects, then tests the key.
+    """Full load: writes silver tickets and the quarantined tickets, then tests the key.
 
-    Labels outside the mapped set are a warning only (see the checks module).
+    The current versions are written once; the silver table (castable
+    versions) and the quarantine (the rest, with their bad fields) both
+    read that table, so the raw JSON is parsed once.  Labels outside the
+    mapped set are a warning only (see the checks module).
     """
-    bronze = load_bronze(spark, data_dir)
-    materialize(spark, quarantine_ticket_casts(bronze), "ticket_rejects")
-    silver = materialize(spark, silver_tickets(bronze, as_of), "silver_tickets")
+    current = materialize(spark, current_versions(load_bronze(spark, data_dir)), "ticket_current_versions")
+    materialize(spark, current.where(F.size("_bad") > 0).select(
+        "ticket_id", "_airbyte_ab_id", "_airbyte_emitted_at", F.col("_bad").alias("bad_fields")), "ticket_quarantine")
+    silver = materialize(spark, typed_tickets(current.where(F.size("_bad") == 0), ntz_timestamp(as_of)),
+                         "silver_tickets")
     require_empty(not_null(silver, "ticket_id"), "silver_tickets.ticket_id not null")
     require_empty(unique(silver, "ticket_id"), "silver_tickets.ticket_id unique")
     return silver
