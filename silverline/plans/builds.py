@@ -69,19 +69,16 @@ def staff_build(spark: SparkSession, data_dir: str, root: str, as_of: datetime =
 def service_desk_build(spark: SparkSession, data_dir: str, root: str, as_of: datetime = AS_OF) -> DataFrame:
     """Build the service-desk layers under ``root`` and return the data-test report."""
     from silverline.plans.checks import gold_expression_checks, run_checks
-    from silverline.functions.times import ntz_timestamp
     from silverline.plans.tickets import (
-        bronze_tickets, current_versions, daily_metrics, sla_performance, ticket_summary, typed_tickets,
+        bronze_tickets, current_versions, daily_metrics, quarantine_from_current, silver_from_current,
+        sla_performance, ticket_summary,
     )
 
     use_utc(spark)
     bronze = save_view(bronze_tickets(read_raw(spark, data_dir, "desk_tickets_raw")), "bronze_freshservice_tickets")
     current = _write(spark, current_versions(bronze), root, "ticket_current_versions")
-    _write(spark, current.where(F.size("_bad") > 0).select(
-        "ticket_id", "_airbyte_ab_id", "_airbyte_emitted_at", F.col("_bad").alias("bad_fields")),
-        root, "silver_ticket_quarantine")
-    silver = _write(spark, typed_tickets(current.where(F.size("_bad") == 0), ntz_timestamp(as_of)), root,
-                    "silver_freshservice_tickets")
+    _write(spark, quarantine_from_current(current), root, "silver_ticket_quarantine")
+    silver = _write(spark, silver_from_current(current, as_of), root, "silver_freshservice_tickets")
     summary = _write(spark, ticket_summary(silver, as_of), root, "gold_ticket_summary")
     daily = _write(spark, daily_metrics(silver, as_of), root, "gold_daily_ticket_metrics")
     sla = _write(spark, sla_performance(silver, as_of), root, "gold_sla_performance")

@@ -198,12 +198,21 @@ def silver_tickets(bronze: DataFrame, as_of: datetime, existing: DataFrame | Non
     if existing is not None:
         mark = high_water_mark(existing, "updated_at") if mark is None else mark
         bronze = after_watermark(bronze, ntz_from_iso(F.col("updated_at")), mark)
-    current = current_versions(bronze)
-    good = current.where(F.size("_bad") == 0)
-    batch = typed_tickets(good, ntz_timestamp(as_of))
+    return silver_from_current(current_versions(bronze), as_of, existing)
+
+
+def silver_from_current(current: DataFrame, as_of: datetime, existing: DataFrame | None = None) -> DataFrame:
+    """Type the castable current versions and merge them over ``existing`` (every column replaced)."""
+    batch = typed_tickets(current.where(F.size("_bad") == 0), ntz_timestamp(as_of))
     return merge_upsert(existing, batch, ["ticket_id"])
 
 
+def quarantine_from_current(current: DataFrame) -> DataFrame:
+    """Current versions that cannot be cast, with their bad (field, value) pairs."""
+    return current.where(F.size("_bad") > 0).select(
+        "ticket_id", "_airbyte_ab_id", "_airbyte_emitted_at", F.col("_bad").alias("bad_fields"))
+
+
 def quarantined_tickets(bronze: DataFrame) -> DataFrame:
     """Tickets left out of silver: their current version has uncastable fields."""
     return current_versions(bronze).where(F.size("_bad") > 0).select(
@@ -410,10 +419,8 @@ def silver_tickets_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     mapped set are a warning only (see the checks module).
     """
     current = materialize(spark, current_versions(load_bronze(spark, data_dir)), "ticket_current_versions")
-    materialize(spark, current.where(F.size("_bad") > 0).select(
-        "ticket_id", "_airbyte_ab_id", "_airbyte_emitted_at", F.col("_bad").alias("bad_fields")), "ticket_quarantine")
-    silver = materialize(spark, typed_tickets(current.where(F.size("_bad") == 0), ntz_timestamp(as_of)),
-                         "silver_tickets")
+    materialize(spark, quarantine_from_current(current), "ticket_quarantine")
+    silver = materialize(spark, silver_from_current(current, as_of), "silver_tickets")
     require_empty(not_null(silver, "ticket_id"), "silver_tickets.ticket_id not null")
     require_empty(unique(silver, "ticket_id"), "silver_tickets.ticket_id unique")
     return silver
@@ -427,8 +434,9 @@ def silver_tickets_incremental_job(spark: SparkSession, data_dir: str, cutover:
     stored = materialize(spark, silver_tickets(early, cutover), "silver_tickets_state")
     mark = high_water_mark(stored, "updated_at")
     late = after_watermark(bronze, ntz_from_iso(F.col("updated_at")), mark)
-    materialize(spark, quarantine_ticket_casts(late), "ticket_rejects")
-    return materialize(spark, silver_tickets(bronze, as_of, existing=stored, mark=mark), "silver_tickets")
+    current = materialize(spark, current_versions(late), "ticket_current_versions")
+    materialize(spark, quarantine_from_current(current), "ticket_quarantine")
+    return materialize(spark, silver_from_current(current, as_of, existing=stored), "silver_tickets")
 
 
 def quarantine_ticket_casts_job(spark: SparkSession, data_dir: str) -> DataFrame:
