@@ -46,7 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     jobs = available_jobs()
     if args.command == "list":
         for name in sorted(jobs):
-            print(name)
+            summary = (inspect.getdoc(jobs[name]) or "").split("\n")[0]
+            print(f"{name:40s} {summary}")
         return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'list'")

@@ -109,8 +109,10 @@ def stop_on_error(report: DataFrame) -> DataFrame:
 
 
 def staff_daily_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily build of the staff layers (bronze view, staff, cross-reference, dimension) and tests."""
     return staff_build(spark, data_dir, run_folder(spark, "staff_daily_build"))
 
 
 def service_desk_daily_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily build of the service-desk layers followed by reconciliation and checks."""
     return service_desk_build(spark, data_dir, run_folder(spark, "service_desk_daily_build"))

@@ -16,6 +16,7 @@ def landed_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def table_inventory_job(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
+    """Landed tables with row counts and the number of tables per name prefix."""
     return table_inventory(landed_tables(spark, data_dir), prefix)
 
 

@@ -204,6 +204,7 @@ def _ticket_layers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF):
 
 
 def gold_expression_checks_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Row-rule checks on the gold marts: non-negative counts, percentages in range, open flag."""
     from silverline.plans.tickets import daily_metrics, sla_performance, ticket_summary
     _, silver = _ticket_layers(spark, data_dir, as_of)
     return gold_expression_checks(ticket_summary(silver, as_of), daily_metrics(silver, as_of),
@@ -211,28 +212,33 @@ def gold_expression_checks_job(spark: SparkSession, data_dir: str, as_of: dateti
 
 
 def ticket_freshness_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Freshness grade of silver tickets from the age of the newest emitted row."""
     from silverline.plans.tickets import silver_full_load
     return freshness(silver_full_load(spark, data_dir, as_of), "_airbyte_emitted_at", as_of)
 
 
 def staff_contract_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staff table checked against its declared types, required columns and text lengths."""
     from silverline.plans.staff import staff_full_load
     return contract_report(staff_full_load(spark, data_dir), STAFF_CONTRACT)
 
 
 def staff_not_null_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Not-null tests on the staff and cross-reference required columns."""
     from silverline.plans.staff import staff_full_load, staff_xref
     staff = materialize(spark, staff_full_load(spark, data_dir, as_of), "silver_staff")
     return staff_not_null(staff, staff_xref(staff, as_of))
 
 
 def sla_grain_unique_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Repeated (period, type, group, category) keys in the SLA mart; empty when the grain holds."""
     from silverline.plans.tickets import silver_full_load, sla_performance
     sla = sla_performance(silver_full_load(spark, data_dir, as_of), as_of)
     return unique_combination(sla, ["period_start", "period_type", "group_id", "category"])
 
 
 def layer_reconciliation_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Row counts across bronze, silver, gold and staff layers and whether they balance."""
     from silverline.functions.times import ntz_timestamp
     from silverline.plans.staff import staff_full_load, staff_xref
     from silverline.plans.tickets import current_versions, daily_metrics, load_bronze, ticket_summary, typed_tickets
@@ -246,36 +252,43 @@ def layer_reconciliation_job(spark: SparkSession, data_dir: str, as_of: datetime
 
 
 def daily_calendar_gaps_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Whether the daily metrics calendar has a row for every day between its first and last date."""
     from silverline.plans.tickets import daily_metrics, silver_full_load
     return calendar_gaps(daily_metrics(silver_full_load(spark, data_dir, as_of), as_of), "metric_date")
 
 
 def unmapped_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status, priority and source codes that decode to Unknown, with ticket counts."""
     from silverline.plans.tickets import silver_full_load
     return unmapped_codes(silver_full_load(spark, data_dir))
 
 
 def ticket_status_accepted_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver tickets whose status label is outside the four known states."""
     from silverline.plans.tickets import label_warnings, silver_full_load
     return label_warnings(silver_full_load(spark, data_dir))
 
 
 def run_checks_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The silver ticket data tests graded pass, warn or error, with run_ok for the caller."""
     from silverline.plans.tickets import silver_full_load
     return run_checks(silver_full_load(spark, data_dir, as_of), as_of)
 
 
 def profile_ticket_nulls_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and non-null counts with the null percentage for every silver ticket column."""
     from silverline.plans.tickets import silver_full_load
     return profile_nulls(silver_full_load(spark, data_dir))
 
 
 def duplicate_ticket_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty raw ticket IDs with the most landed rows and their distinct payload counts."""
     from silverline.plans.tickets import load_bronze
     return duplicate_ticket_keys(load_bronze(spark, data_dir))
 
 
 def ticket_value_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of each label, type and category value in silver tickets, NULL included."""
     from silverline.plans.tickets import silver_full_load
     return value_counts(silver_full_load(spark, data_dir),
                         ["status_label", "priority_label", "source_label", "ticket_type", "category"],
@@ -283,11 +296,13 @@ def ticket_value_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_time_ranges_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Ranges of silver ticket creation, update and emission times, and future-dated tickets."""
     from silverline.plans.tickets import silver_full_load
     return ticket_time_ranges(silver_full_load(spark, data_dir, as_of), as_of)
 
 
 def ticket_json_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level keys used across raw ticket payloads, with counts and first appearance."""
     from silverline.session import use_utc
     from silverline.sources.raw import read_raw
     use_utc(spark)
@@ -296,5 +311,6 @@ def ticket_json_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_status_priority_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver tickets by status and priority label with open flag and spam count."""
     from silverline.plans.tickets import silver_full_load
     return status_priority_distribution(silver_full_load(spark, data_dir))

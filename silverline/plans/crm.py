@@ -136,6 +136,7 @@ def unmapped_deal_owners(deals: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def silver_contacts_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Latest typed row per CRM contact from raw contact envelopes."""
     use_utc(spark)
     return silver_contacts(read_raw(spark, data_dir, "crm_contacts_raw"), as_of)
 
@@ -146,6 +147,7 @@ def _staff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crm_owner_xref_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM owners mapped to staff records by normalized email."""
     use_utc(spark)
     return crm_owner_xref(read_raw(spark, data_dir, "crm_owners"), _staff(spark, data_dir))
 
@@ -167,12 +169,14 @@ def silver_deals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_deals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals with the owner's name, email, department and active flag from the staff dimension."""
     from silverline.plans.staff import dim_staff
     staff = _staff(spark, data_dir)
     return gold_deals(silver_deals_full(spark, data_dir, staff), dim_staff(staff))
 
 
 def unmapped_deal_owners_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM owner IDs on deals that resolve to no staff record, with deal counts."""
     return unmapped_deal_owners(silver_deals_full(spark, data_dir))
 
 

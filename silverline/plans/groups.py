@@ -46,10 +46,12 @@ def group_provisioning_errors(raw: DataFrame) -> DataFrame:
 
 
 def latest_directory_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest state per directory group with type flags and the proxy address count."""
     use_utc(spark)
     return latest_directory_groups(read_raw(spark, data_dir, "dir_groups_raw"))
 
 
 def group_provisioning_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service provisioning errors of each directory group's latest row, one row per error."""
     use_utc(spark)
     return group_provisioning_errors(read_raw(spark, data_dir, "dir_groups_raw"))

@@ -66,11 +66,13 @@ def enrich_staff(staff: DataFrame, hr: DataFrame) -> DataFrame:
 
 
 def silver_hr_staff_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest typed row per HR employee."""
     use_utc(spark)
     return silver_hr_staff(read_raw(spark, data_dir, "hr_staff"))
 
 
 def enrich_staff_from_hr_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff records with HR title, department, employee ID and hire date merged field by field."""
     from silverline.plans.staff import staff_full_load
     use_utc(spark)
     return enrich_staff(staff_full_load(spark, data_dir), silver_hr_staff(read_raw(spark, data_dir, "hr_staff")))

@@ -240,61 +240,75 @@ def _sla(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFra
 
 
 def open_by_priority_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open tickets per priority label with breach counts, largest first."""
     return open_by_priority(_summary(spark, data_dir))
 
 
 def volume_trend_weekly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets created, resolved and closed per week for the latest twelve weeks."""
     return volume_trend(_daily(spark, data_dir), "week", 12)
 
 
 def volume_trend_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets created, resolved and closed per month with the mean open backlog."""
     return volume_trend_monthly(_daily(spark, data_dir))
 
 
 def sla_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overall SLA compliance for the latest twelve months and ten weeks."""
     return sla_trend(_sla(spark, data_dir))
 
 
 def breached_tickets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten open tickets past their resolution deadline, by ticket ID."""
     return breached_tickets(_summary(spark, data_dir))
 
 
 def kpi_cards_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Dashboard headline numbers: open tickets, mean resolution hours, latest-month SLA, last-day volume."""
     from silverline.plans.tickets import sla_performance, ticket_summary
     silver = materialize(spark, _silver(spark, data_dir), "silver_tickets")
     return kpi_cards(ticket_summary(silver, as_of), silver, sla_performance(silver, as_of), as_of)
 
 
 def open_breakdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open tickets by priority and category, and by priority and group."""
     return open_breakdown(_summary(spark, data_dir))
 
 
 def top_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten categories with the most tickets."""
     return top_by_volume(_summary(spark, data_dir), "category")
 
 
 def top_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten groups with the most tickets."""
     return top_by_volume(_summary(spark, data_dir), "group_id")
 
 
 def agent_workload_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assigned, backlog and breached tickets per responder agent and per group."""
     return workload(_summary(spark, data_dir))
 
 
 def worst_sla_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten groups with the lowest monthly resolution SLA compliance."""
     return worst_sla(_sla(spark, data_dir), "group_id", "month", 10)
 
 
 def ticket_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw version of the silver ticket with the most landed rows."""
     from silverline.plans.tickets import load_bronze
     return ticket_lookup(load_bronze(spark, data_dir))
 
 
 def yesterday_metrics_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The daily metrics row for the day before the reporting instant."""
     return yesterday_metrics(_daily(spark, data_dir, as_of), as_of)
 
 
 def mean_time_to_first_response_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hours from creation to the first response, per creation day and overall."""
     from silverline.plans.tickets import load_bronze
     return mean_time_to_first_response(load_bronze(spark, data_dir))
 

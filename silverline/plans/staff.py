@@ -320,10 +320,12 @@ def staff_golden_record_incremental_job(spark: SparkSession, data_dir: str) -> D
 
 
 def staff_email_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails held by more than one staff row after an incremental merge."""
     return staff_email_duplicates(staff_incremental(spark, data_dir))
 
 
 def staff_manager_orphans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff rows whose manager staff ID points to no staff row."""
     return staff_manager_orphans(staff_incremental(spark, data_dir))
 
 
@@ -333,12 +335,15 @@ def staff_source_xref_job(spark: SparkSession, data_dir: str, as_of: datetime =
 
 
 def dim_staff_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Staff dimension: each staff record with full name and the manager's name and email."""
     return dim_staff(staff_full_load(spark, data_dir, as_of))
 
 
 def service_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff records with neither first nor last name (service or shared accounts)."""
     return service_accounts(staff_full_load(spark, data_dir))
 
 
 def staff_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten staff records by email."""
     return staff_listing(staff_full_load(spark, data_dir))

@@ -407,6 +407,7 @@ def silver_full_load(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 
 
 def bronze_tickets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw ticket version with its twenty JSON members as text, lineage and raw payload."""
     return load_bronze(spark, data_dir)
 
 
@@ -440,26 +441,32 @@ def silver_tickets_incremental_job(spark: SparkSession, data_dir: str, cutover:
 
 
 def quarantine_ticket_casts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejects: every raw ticket field whose text cannot be cast to its silver type."""
     return materialize(spark, quarantine_ticket_casts(load_bronze(spark, data_dir)), "ticket_rejects")
 
 
 def ticket_summary_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Gold ticket detail with age, open flag and breach flags as of the reporting instant."""
     return ticket_summary(silver_full_load(spark, data_dir, as_of), as_of)
 
 
 def daily_ticket_metrics_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Daily service-desk KPIs for every calendar day with the current-status open backlog."""
     return daily_metrics(silver_full_load(spark, data_dir, as_of), as_of, backlog="current")
 
 
 def daily_ticket_metrics_historical_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Daily service-desk KPIs with a backlog that releases finished tickets on their last update."""
     return daily_metrics(silver_full_load(spark, data_dir, as_of), as_of, backlog="historical")
 
 
 def sla_performance_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Weekly and monthly SLA compliance overall, by group and by category."""
     return sla_performance(silver_full_load(spark, data_dir, as_of), as_of)
 
 
 def open_backlog_by_group_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Per group and day: tickets created and the current-status open backlog."""
     return open_backlog_by_group(silver_full_load(spark, data_dir, as_of), as_of)
 
 
