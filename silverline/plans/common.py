@@ -18,6 +18,18 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def publish(spark: SparkSession, df: DataFrame, name: str, checks=()) -> DataFrame:
+    """Write a layer table, then run its error-severity tests on the written table.
+
+    ``checks`` are functions from the table to its failing rows; any
+    failing row raises :class:`CheckFailed`.
+    """
+    table = materialize(spark, df, name)
+    for check in checks:
+        require_empty(check(table), f"{name}: {getattr(check, '__name__', 'check')}")
+    return table
+
+
 class CheckFailed(RuntimeError):
     """A data test with error severity failed; dependent jobs must not run."""
 

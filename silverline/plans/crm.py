@@ -136,9 +136,11 @@ def unmapped_deal_owners(deals: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def silver_contacts_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Latest typed row per CRM contact from raw contact envelopes."""
+    """Latest typed row per CRM contact from raw contact envelopes, written as the silver table."""
+    from silverline.plans.common import publish
+
     use_utc(spark)
-    return silver_contacts(read_raw(spark, data_dir, "crm_contacts_raw"), as_of)
+    return publish(spark, silver_contacts(read_raw(spark, data_dir, "crm_contacts_raw"), as_of), "silver_contacts")
 
 
 def _staff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +150,12 @@ def _staff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crm_owner_xref_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """CRM owners mapped to staff records by normalized email."""
+    from silverline.operators.incremental import insert_missing
+    from silverline.plans.common import publish
+
     use_utc(spark)
-    return crm_owner_xref(read_raw(spark, data_dir, "crm_owners"), _staff(spark, data_dir))
+    xref = crm_owner_xref(read_raw(spark, data_dir, "crm_owners"), _staff(spark, data_dir))
+    return publish(spark, insert_missing(None, xref, ["surrogate_key"]), "silver_crm_owner_xref")
 
 
 def silver_deals_full(spark: SparkSession, data_dir: str, staff: DataFrame | None = None,
@@ -165,14 +171,15 @@ def silver_deals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from silverline.plans.common import materialize
 
     materialize(spark, unparseable_amounts(read_raw(spark, data_dir, "crm_deals_raw")), "deal_amount_rejects")
-    return silver_deals_full(spark, data_dir)
+    return materialize(spark, silver_deals_full(spark, data_dir), "silver_deals")
 
 
 def gold_deals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deals with the owner's name, email, department and active flag from the staff dimension."""
     from silverline.plans.staff import dim_staff
+    from silverline.plans.common import materialize
     staff = _staff(spark, data_dir)
-    return gold_deals(silver_deals_full(spark, data_dir, staff), dim_staff(staff))
+    return materialize(spark, gold_deals(silver_deals_full(spark, data_dir, staff), dim_staff(staff)), "gold_deals")
 
 
 def unmapped_deal_owners_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,8 +67,10 @@ def enrich_staff(staff: DataFrame, hr: DataFrame) -> DataFrame:
 
 def silver_hr_staff_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest typed row per HR employee."""
+    from silverline.plans.common import materialize
+
     use_utc(spark)
-    return silver_hr_staff(read_raw(spark, data_dir, "hr_staff"))
+    return materialize(spark, silver_hr_staff(read_raw(spark, data_dir, "hr_staff")), "silver_hr_staff")
 
 
 def enrich_staff_from_hr_job(spark: SparkSession, data_dir: str) -> DataFrame:

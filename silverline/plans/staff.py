@@ -32,7 +32,7 @@ from silverline.operators.dedupe import latest_per_key
 from silverline.operators.incremental import after_watermark, high_water_mark, insert_missing, merge_upsert
 from silverline.operators.joins import lookup
 from silverline.operators.quality import not_null, unique
-from silverline.plans.common import materialize, require_empty
+from silverline.plans.common import materialize, publish, require_empty
 from silverline.session import use_utc
 from silverline.sources.raw import read_raw
 
@@ -315,8 +315,10 @@ def staff_incremental(spark: SparkSession, data_dir: str, cutover: datetime = IN
 
 
 def staff_golden_record_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incremental staff load over a stored state; reports duplicate emails."""
-    return staff_incremental(spark, data_dir)
+    """Incremental staff load over a stored state; writes the duplicate-email report."""
+    merged = staff_incremental(spark, data_dir)
+    materialize(spark, staff_email_duplicates(merged), "staff_email_duplicates")
+    return merged
 
 
 def staff_email_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,13 +332,20 @@ def staff_manager_orphans_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staff_source_xref_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Directory cross-reference over the full-load staff record."""
-    return staff_xref(staff_full_load(spark, data_dir, as_of), as_of)
+    """Directory cross-reference over the full-load staff record, written insert-only and key-tested."""
+    def key_not_null(t):
+        return not_null(t, "surrogate_key")
+
+    def key_unique(t):
+        return unique(t, "surrogate_key")
+
+    return publish(spark, staff_xref(staff_full_load(spark, data_dir, as_of), as_of), "silver_staff_source_xref",
+                   [key_not_null, key_unique])
 
 
 def dim_staff_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Staff dimension: each staff record with full name and the manager's name and email."""
-    return dim_staff(staff_full_load(spark, data_dir, as_of))
+    return publish(spark, dim_staff(staff_full_load(spark, data_dir, as_of)), "gold_dim_staff")
 
 
 def service_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ from silverline.operators.dedupe import latest_per_key
 from silverline.operators.incremental import after_watermark, high_water_mark, merge_upsert
 from silverline.operators.quality import accepted_values, not_null, unique
 from silverline.operators.timeseries import fill_calendar, running_total
-from silverline.plans.common import materialize, require_empty
+from silverline.plans.common import materialize, publish, require_empty
 from silverline.session import use_utc
 from silverline.sources.raw import read_raw
 
@@ -447,12 +447,17 @@ def quarantine_ticket_casts_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def ticket_summary_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Gold ticket detail with age, open flag and breach flags as of the reporting instant."""
-    return ticket_summary(silver_full_load(spark, data_dir, as_of), as_of)
+    return publish(spark, ticket_summary(silver_full_load(spark, data_dir, as_of), as_of), "gold_ticket_summary")
 
 
 def daily_ticket_metrics_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Daily service-desk KPIs for every calendar day with the current-status open backlog."""
-    return daily_metrics(silver_full_load(spark, data_dir, as_of), as_of, backlog="current")
+    def calendar_has_no_gaps(t):
+        from silverline.operators.quality import calendar_gaps
+        return calendar_gaps(t, "metric_date").where(~F.col("passed"))
+
+    return publish(spark, daily_metrics(silver_full_load(spark, data_dir, as_of), as_of, backlog="current"),
+                   "gold_daily_ticket_metrics", [calendar_has_no_gaps])
 
 
 def daily_ticket_metrics_historical_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -462,7 +467,12 @@ def daily_ticket_metrics_historical_job(spark: SparkSession, data_dir: str, as_o
 
 def sla_performance_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Weekly and monthly SLA compliance overall, by group and by category."""
-    return sla_performance(silver_full_load(spark, data_dir, as_of), as_of)
+    def grain_is_unique(t):
+        from silverline.operators.quality import unique_combination
+        return unique_combination(t, ["period_start", "period_type", "group_id", "category"])
+
+    return publish(spark, sla_performance(silver_full_load(spark, data_dir, as_of), as_of), "gold_sla_performance",
+                   [grain_is_unique])
 
 
 def open_backlog_by_group_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -1,32 +1,53 @@
-"""Physical plans: no Python UDFs, no cartesian products, single scans where promised."""
+"""Physical plans of the pipelines: no Python UDFs, no cartesian products, single scans."""
+
+from datetime import datetime
 
 import pytest
 
 from silverline.plans import checks, crm, people, reports, staff, tickets
 
-JOBS = [staff.staff_full_load, staff.dim_staff_job, tickets.silver_full_load, tickets.ticket_summary_job,
-        tickets.daily_ticket_metrics_job, tickets.daily_ticket_metrics_historical_job, tickets.sla_performance_job,
-        people.ticket_people_resolution_job, crm.gold_deals_job, checks.run_checks_job, checks.ticket_value_counts_job,
-        reports.kpi_cards_job, reports.open_breakdown_job, reports.agent_workload_job,
-        tickets.open_backlog_by_group_job]
+AS_OF = datetime(2025, 1, 1)
+
+
+def _silver(spark, d):
+    return tickets.silver_full_load(spark, d)
+
+
+PIPELINES = {
+    "staff": lambda spark, d: staff.staff_golden_record(staff._bronze(spark, d), AS_OF),
+    "dim_staff": lambda spark, d: staff.dim_staff(staff.staff_golden_record(staff._bronze(spark, d), AS_OF)),
+    "silver_tickets": _silver,
+    "ticket_summary": lambda spark, d: tickets.ticket_summary(_silver(spark, d), AS_OF),
+    "daily_current": lambda spark, d: tickets.daily_metrics(_silver(spark, d), AS_OF),
+    "daily_historical": lambda spark, d: tickets.daily_metrics(_silver(spark, d), AS_OF, "historical"),
+    "sla": lambda spark, d: tickets.sla_performance(_silver(spark, d), AS_OF),
+    "backlog_by_group": lambda spark, d: tickets.open_backlog_by_group(_silver(spark, d), AS_OF),
+    "ticket_people": people.ticket_people_resolution_job,
+    "silver_deals": lambda spark, d: crm.silver_deals_full(spark, d),
+    "run_checks": checks.run_checks_job,
+    "value_counts": checks.ticket_value_counts_job,
+    "kpi_cards": reports.kpi_cards_job,
+    "open_breakdown": reports.open_breakdown_job,
+    "workload": reports.agent_workload_job,
+}
+
+SINGLE_SCAN = ["daily_current", "daily_historical", "sla", "backlog_by_group", "ticket_summary", "run_checks"]
 
 
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
-def test_no_python_udf_and_no_cartesian_product(spark, sf01, job):
-    plan = plan_text(job(spark, sf01))
+@pytest.mark.parametrize("name", sorted(PIPELINES))
+def test_no_python_udf_and_no_cartesian_product(spark, sf01, name):
+    plan = plan_text(PIPELINES[name](spark, sf01))
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in plan
 
 
-@pytest.mark.parametrize("job", [tickets.sla_performance_job, tickets.daily_ticket_metrics_job,
-                                 tickets.daily_ticket_metrics_historical_job, tickets.open_backlog_by_group_job],
-                         ids=lambda j: j.__name__)
-def test_marts_scan_the_raw_table_once(spark, sf01, job):
-    df = job(spark, sf01)
+@pytest.mark.parametrize("name", SINGLE_SCAN)
+def test_marts_scan_the_raw_table_once(spark, sf01, name):
+    df = PIPELINES[name](spark, sf01)
     df.write.format("noop").mode("overwrite").save()
     assert plan_text(df).count("FileScan parquet") == 1
 
