@@ -70,18 +70,26 @@ def silver_view(state: DataFrame) -> DataFrame:
     return state.where(~F.col("_quarantined")).select(*SILVER_TICKET_COLUMNS)
 
 
+def apply_ticket_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: int,
+                       loaded_at: datetime) -> None:
+    """Merge one micro-batch of raw ticket rows into version ``batch_id + 1`` of ``target``.
+
+    The new version is computed from the last committed version below it,
+    so applying the same batch again rewrites the same version.
+    """
+    version = batch_id + 1
+    stored = read_latest(spark, target, below=version)
+    rows = ticket_state(batch, loaded_at)
+    write_version(merge_newest(stored, rows, "_key", ["_airbyte_emitted_at", "_airbyte_ab_id"]), target, version)
+
+
 def stream_tickets_to_silver(spark: SparkSession, landing: str, target: str, checkpoint: str, raw_schema,
                              available_now: bool = True, max_files: int | None = None,
                              processing_time: str | None = None) -> StreamingQuery:
     """Start the ticket load from ``landing`` into the versioned state table at ``target``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        stored = read_latest(spark, target, below=version)
-        loaded_at = datetime.now(timezone.utc).replace(tzinfo=None)
-        rows = ticket_state(batch, loaded_at)
-        write_version(merge_newest(stored, rows, "_key", ["_airbyte_emitted_at", "_airbyte_ab_id"]),
-                      target, version)
+        apply_ticket_batch(spark, target, batch, batch_id, datetime.now(timezone.utc).replace(tzinfo=None))
 
     return _start(_source(spark, landing, raw_schema, max_files), handle, checkpoint, available_now,
                   processing_time)

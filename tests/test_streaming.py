@@ -75,3 +75,20 @@ def test_staff_stream_ignores_late_older_rows_and_reruns_are_no_ops(spark):
     after = {r["ms_graph_id"]: r for r in read_latest(spark, target).collect()}
     assert after["a"]["job_title"] == "Lead" and after["a"]["staff_id"] == first["a"]["staff_id"]
     assert set(after) == {"a", "boss"}
+
+
+def test_reprocessing_a_micro_batch_gives_the_same_target(spark):
+    from silverline.streaming.loads import apply_ticket_batch
+
+    rows1, rows2 = [], []
+    ticket(rows1, "a1", datetime(2024, 6, 4), **base(1, status=3))
+    ticket(rows2, "a2", datetime(2024, 6, 5), **base(1, status=4))
+    ticket(rows2, "b1", datetime(2024, 6, 5), **base(2))
+    target = tempfile.mkdtemp(prefix="stream-retry-") + "/target"
+    loaded = datetime(2025, 1, 1)
+    apply_ticket_batch(spark, target, tickets_df(spark, rows1), 0, loaded)
+    apply_ticket_batch(spark, target, tickets_df(spark, rows2), 1, loaded)
+    once = sorted(tuple(r) for r in read_latest(spark, target).collect())
+    apply_ticket_batch(spark, target, tickets_df(spark, rows2), 1, loaded)   # a retried micro-batch
+    assert latest_version(spark, target) == 2
+    assert sorted(tuple(r) for r in read_latest(spark, target).collect()) == once
