@@ -140,6 +140,8 @@ def test_sla_periods_null_slices_and_rounding(spark):
             updated_at="2024-06-10T10:00:00Z" if met else "2024-06-15T10:00:00Z",
             due_by="2024-06-10T10:00:00Z", group_id=None if i == 0 else 5, category=None if i == 0 else "Net"))
     ticket(rows, "open", datetime(2024, 6, 20), **base(500, status=2, created_at="2024-06-09T10:00:00Z"))
+    ticket(rows, "odd", datetime(2024, 6, 20), **base(501, status=99, created_at="2024-06-09T10:00:00Z"))
+    ticket(rows, "none", datetime(2024, 6, 20), **base(502, status=None, created_at="2024-06-09T10:00:00Z"))
     sla = sla_performance(silver(spark, rows), AS_OF).collect()
     keys = {(str(r["period_start"]), r["period_type"], r["group_id"], r["category"]) for r in sla}
     assert len(sla) == 6
