@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from silverline.config import AS_OF
 from silverline.functions.codes import KNOWN_STATUS_LABELS, OPEN_LABELS
-from silverline.operators.profile import duplicate_keys, json_keys, profile_nulls, value_counts
+from silverline.operators.profile import distribution, duplicate_keys, json_keys, profile_nulls, value_counts
 from silverline.operators.quality import (
     calendar_gaps,
     contract_report,
@@ -162,10 +162,10 @@ def layer_reconciliation(current: DataFrame, silver: DataFrame, summary: DataFra
 
 def status_priority_distribution(silver: DataFrame) -> DataFrame:
     """Tickets by status and priority label, with the open flag and spam count."""
-    return silver.groupBy("status_label", "priority_label").agg(
-        F.count("*").alias("tickets"), F.count_if(F.col("is_spam")).alias("spam_tickets")).select(
+    counts = distribution(silver, ["status_label", "priority_label"], spam_tickets=F.count_if(F.col("is_spam")))
+    return counts.select(
         "status_label", "priority_label", F.col("status_label").isin(*OPEN_LABELS).alias("is_open"),
-        "tickets", "spam_tickets")
+        F.col("count").alias("tickets"), "spam_tickets")
 
 
 def ticket_time_ranges(silver: DataFrame, as_of: datetime) -> DataFrame:

@@ -181,12 +181,14 @@ def test_presentation_order_and_stop_on_error(spark):
 
     from silverline.plans.builds import stop_on_error
     from silverline.plans.common import CheckFailed
-    from silverline.plans.reports import ordered_sla
+    from silverline.plans.reports import ordered_daily, ordered_sla
 
     sla = spark.createDataFrame([(date(2024, 1, 1), "week", 1, None), (date(2024, 1, 1), "week", None, None),
                                  (date(2024, 2, 1), "month", None, "c")],
                                 "period_start date, period_type string, group_id int, category string")
     assert [(r[1], r[2]) for r in ordered_sla(sla).collect()] == [("month", None), ("week", None), ("week", 1)]
+    daily = spark.createDataFrame([(date(2024, 1, 2),), (date(2024, 1, 1),)], "metric_date date")
+    assert [r[0] for r in ordered_daily(daily).collect()] == [date(2024, 1, 1), date(2024, 1, 2)]
     ok = spark.createDataFrame([("a", "pass")], "check_name string, verdict string")
     assert stop_on_error(ok) is ok
     with pytest.raises(CheckFailed):
