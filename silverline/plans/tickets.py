@@ -320,23 +320,39 @@ def daily_metrics(silver: DataFrame, as_of: datetime, backlog: str = "current")
     )
 
 
-def open_backlog_by_group(silver: DataFrame, as_of: datetime) -> DataFrame:
-    """Per group and calendar day: tickets created and the current-status open backlog.
+def open_backlog_by_group(silver: DataFrame, as_of: datetime, backlog: str = "current") -> DataFrame:
+    """Per group and calendar day: tickets created and the open backlog.
 
+    ``backlog`` has the same two meanings as in :func:`daily_metrics`:
+    tickets now open created on or before the day, or every ticket from
+    its creation until ``greatest(created, updated)`` unless still open.
     Each group's calendar runs from its first creation date to ``as_of``;
-    tickets without a group are left out.  Tickets are reduced to counts
-    per (group, creation day) first, so a group holding a large share of
-    all tickets is collapsed map-side; the calendar fill and running sum
-    are windows partitioned by group over one row per day.
+    tickets without a group are left out.  Tickets become dated events
+    reduced to counts per (group, day) first, so a group holding a large
+    share of all tickets is collapsed map-side; the calendar fill and
+    running sum are windows partitioned by group over one row per day.
     """
-    c = F.to_date("created_at")
-    per_day = (silver.where(F.col("group_id").isNotNull())
-               .groupBy("group_id", c.alias("day")).agg(
-                   F.count("*").alias("tickets_created"),
-                   F.count_if(_is_open(F.col("status_label"))).alias("_opened")))
-    filled = fill_calendar(per_day, "day", date_literal(as_of), ["tickets_created", "_opened"],
-                           name="metric_date", by=["group_id"])
-    backlog = running_total(filled, "metric_date", "_opened", "open_ticket_backlog", by=["group_id"])
+    if backlog not in ("current", "historical"):
+        raise ValueError("backlog must be 'current' or 'historical'")
+    label = F.col("status_label")
+    c, u = F.to_date("created_at"), F.to_date("updated_at")
+    released = ~_is_open(label) & u.isNotNull()
+    events = silver.where(F.col("group_id").isNotNull()).select(
+        "group_id", _is_open(label).alias("_open"),
+        F.inline(F.array(
+            F.struct(c.alias("day"), F.lit("c").alias("kind")),
+            F.struct(F.when(released, F.greatest(c, u)).alias("day"), F.lit("g").alias("kind")),
+        ))).where(F.col("day").isNotNull())
+    is_c = F.col("kind") == "c"
+    per_day = events.groupBy("group_id", "day").agg(
+        F.count_if(is_c).alias("tickets_created"),
+        F.count_if(is_c & F.col("_open")).alias("_opened"),
+        F.count_if(F.col("kind") == "g").alias("_released"))
+    filled = fill_calendar(per_day, "day", date_literal(as_of), ["tickets_created", "_opened", "_released"],
+                           name="metric_date", starts=F.col("tickets_created") > 0, by=["group_id"])
+    delta = F.col("_opened") if backlog == "current" else F.col("tickets_created") - F.col("_released")
+    backlog = running_total(filled.withColumn("_delta", delta), "metric_date", "_delta", "open_ticket_backlog",
+                            by=["group_id"])
     return backlog.select(
         "metric_date", "group_id", F.col("tickets_created").cast("bigint").alias("tickets_created"),
         F.col("open_ticket_backlog").cast("bigint").alias("open_ticket_backlog"))
@@ -480,6 +496,11 @@ def open_backlog_by_group_job(spark: SparkSession, data_dir: str, as_of: datetim
     return open_backlog_by_group(silver_full_load(spark, data_dir, as_of), as_of)
 
 
+def open_backlog_by_group_historical_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Per group and day: tickets created and the backlog that releases finished tickets on their last update."""
+    return open_backlog_by_group(silver_full_load(spark, data_dir, as_of), as_of, backlog="historical")
+
+
 def label_warnings(silver: DataFrame) -> DataFrame:
     """Silver tickets whose status label is outside the four known states (warning)."""
     return accepted_values(silver, "status_label", KNOWN_STATUS_LABELS).select(

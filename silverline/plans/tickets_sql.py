@@ -277,15 +277,26 @@ SELECT column_name, total_rows, non_null, {pct_sql('total_rows - non_null', 'tot
 """
 
 
-OPEN_BACKLOG_BY_GROUP_SQL = f"""
-WITH t AS (SELECT group_id, CAST(created_at AS DATE) AS c, status_label FROM ({SILVER_TICKETS_SQL}) s
-           WHERE group_id IS NOT NULL),
+def _backlog_by_group_sql(backlog: str) -> str:
+    if backlog == "current":
+        expr = ("(SELECT count(*) FROM t WHERE t.group_id = d.group_id AND t.c <= d.d "
+                "AND t.status_label IN ('Open', 'Pending'))")
+    else:
+        expr = ("(SELECT count(*) FROM t WHERE t.group_id = d.group_id AND t.c <= d.d) - "
+                "(SELECT count(*) FROM t WHERE t.group_id = d.group_id AND t.status_label NOT IN ('Open', 'Pending') "
+                "AND t.u IS NOT NULL AND greatest(t.c, t.u) <= d.d)")
+    return f"""
+WITH t AS (SELECT group_id, CAST(created_at AS DATE) AS c, CAST(updated_at AS DATE) AS u, status_label
+           FROM ({SILVER_TICKETS_SQL}) s WHERE group_id IS NOT NULL),
 g AS (SELECT group_id, min(c) AS lo FROM t GROUP BY group_id),
 days AS (SELECT group_id, CAST(lo + CAST(i AS INTEGER) AS DATE) AS d
          FROM g, range(0, CAST((DATE '2025-01-01' - lo) + 1 AS BIGINT)) r(i) WHERE lo <= DATE '2025-01-01')
 SELECT d.d AS metric_date, d.group_id,
        (SELECT count(*) FROM t WHERE t.group_id = d.group_id AND t.c = d.d) AS tickets_created,
-       (SELECT count(*) FROM t WHERE t.group_id = d.group_id AND t.c <= d.d
-                                 AND t.status_label IN ('Open', 'Pending')) AS open_ticket_backlog
+       {expr} AS open_ticket_backlog
 FROM days d
 """
+
+
+OPEN_BACKLOG_BY_GROUP_SQL = _backlog_by_group_sql("current")
+OPEN_BACKLOG_BY_GROUP_HISTORICAL_SQL = _backlog_by_group_sql("historical")

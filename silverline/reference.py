@@ -29,6 +29,7 @@ def reference_sql() -> dict[str, str]:
         "land_ticket_envelope": pages_sql.LAND_TICKET_ENVELOPE_SQL,
         "profile_ticket_nulls": tickets_sql.PROFILE_TICKET_NULLS_SQL,
         "open_backlog_by_group": tickets_sql.OPEN_BACKLOG_BY_GROUP_SQL,
+        "open_backlog_by_group_historical": tickets_sql.OPEN_BACKLOG_BY_GROUP_HISTORICAL_SQL,
         "column_catalog": catalog_sql.COLUMN_CATALOG_SQL,
         "bronze_directory_users": staff_sql.BRONZE_DIRECTORY_USERS_SQL,
         "staff_golden_record": staff_sql.STAFF_GOLDEN_RECORD_SQL,
