@@ -64,26 +64,28 @@ def merge_upsert(existing: DataFrame | None, batch: DataFrame, keys: Sequence[st
     A matched row takes every batch value, NULLs included (choice by row
     presence, not ``coalesce``), except the ``preserve`` columns, which
     keep their stored value.  Batch keys must be unique and non-null.
+
+    The stored table is only probed, never shuffled whole: stored rows
+    whose key is not in the batch pass through an anti-join against the
+    batch keys, and the stored values to preserve come from a semi-join
+    of the stored table with those keys.  When the batch (a day's
+    changes) is small, adaptive execution broadcasts its keys from their
+    measured size, so a large stored table is streamed rather than
+    exchanged.
     """
     if existing is None:
         return batch
     cols = batch.columns
-    b = batch.withColumn("_in_batch", F.lit(True)).alias("b")
-    e = existing.withColumn("_in_store", F.lit(True)).alias("e")
-    cond = [F.col(f"b.{k}") == F.col(f"e.{k}") for k in keys]
-    joined = b.join(e, on=cond, how="full_outer")
-    in_batch = F.col("b._in_batch").isNotNull()
-    in_store = F.col("e._in_store").isNotNull()
-    out = []
-    for c in cols:
-        if c in keys:
-            out.append(F.coalesce(F.col(f"b.{c}"), F.col(f"e.{c}")).alias(c))
-        elif c in preserve:
-            out.append(F.when(in_store, F.col(f"e.{c}")).otherwise(F.col(f"b.{c}")).alias(c))
-        else:
-            out.append(F.when(in_batch, F.col(f"b.{c}")).otherwise(F.col(f"e.{c}")).alias(c))
-    return joined.select(*out)
-
+    batch_keys = batch.select(*keys)
+    untouched = existing.join(batch_keys, list(keys), "left_anti").select(*cols)
+    if not preserve:
+        return untouched.unionByName(batch)
+    kept = existing.join(batch_keys, list(keys), "left_semi").select(
+        *keys, F.lit(True).alias("_in_store"), *[F.col(c).alias(f"_kept_{c}") for c in preserve])
+    updated = batch.join(kept, list(keys), "left").select(*[
+        F.when(F.col("_in_store").isNotNull(), F.col(f"_kept_{c}")).otherwise(F.col(c)).alias(c)
+        if c in preserve else F.col(c) for c in cols])
+    return untouched.unionByName(updated)
 
 def with_audit(df: DataFrame, as_of, names: Sequence[str] = ("_loaded_at", "_updated_at"),
                ntz: bool = False) -> DataFrame:

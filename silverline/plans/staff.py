@@ -204,6 +204,8 @@ def staff_golden_record(bronze: DataFrame, as_of: datetime, existing: DataFrame
         "display_name", "job_title", "department", manager.alias("manager_staff_id"), "phone",
         "is_active", "_source_updated_at", ts.alias("_loaded_at"), ts.alias("_updated_at"),
     )
+    if existing is not None and stage is not None:
+        out = stage(out)
     return merge_upsert(existing, out, ["ms_graph_id"], preserve=["staff_id", "_loaded_at"])
 
 
