@@ -38,8 +38,15 @@ def after_watermark(source: DataFrame, cursor: Column | str, mark, lookback: tim
 
 
 def new_keys(batch: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Batch rows whose key is not stored yet (``NOT IN`` for non-null keys)."""
-    return batch.join(existing.select(*keys), on=list(keys), how="left_anti")
+    """Batch rows whose key is not stored yet (``NOT IN`` for non-null keys).
+
+    The stored table is probed with the batch keys (a semi-join the
+    batch side of which is small), and only the stored keys that match
+    are then removed from the batch, so the stored table is not shuffled.
+    """
+    batch_keys = batch.select(*keys)
+    seen = existing.select(*keys).join(batch_keys, list(keys), "left_semi")
+    return batch.join(seen, list(keys), "left_anti")
 
 
 def insert_missing(existing: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
