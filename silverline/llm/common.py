@@ -19,6 +19,19 @@ def hash_part(key: Column, parts: int) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % parts
 
 
+#: Rows of a key table that every executor can hold in memory beside its tasks.
+BROADCAST_ROWS = 500_000
+
+
+def small_side(keys: DataFrame) -> DataFrame:
+    """A written table of short rows, marked for broadcast if its counted size allows.
+
+    The other side may hold whole texts; it is then not shuffled.  Beyond
+    the limit Spark plans the join as usual.
+    """
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def nested(docs: DataFrame, keep: list[str] | None = None, **extra: Column) -> DataFrame:
     """The untouched rows (all columns, or those to ``keep``) in one struct column ``doc``, beside working columns.
 

@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.llm.cells import connect, in_groups, links_in_cells
+from silverline.llm.common import small_side
 from silverline.llm.components import connected_components
 from silverline.llm.textarrays import ODD, Words, mixed, text_chunks
 from silverline.plans.common import materialize
@@ -183,7 +184,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     clusters = clusters.unionByName(clusters.select(F.col("component").alias("id"), "component").distinct())
     members = materialize(spark, clusters.join(nodes, "id").select(
         F.col("component").alias("cell"), "id", F.col("copies").alias("weight"), F.col("body").alias("of_body")), "candidate_clusters")
-    texts = rows.join(members, (F.col("key") == F.col("id")) & (F.col("body") == F.col("of_body"))).select("cell", "id", "weight", "text")
+    texts = rows.join(small_side(members), (F.col("key") == F.col("id")) & (F.col("body") == F.col("of_body"))).select("cell", "id", "weight", "text")
     found = materialize(spark, links_in_cells(shingle_sets(texts), jaccard_matches), "near_duplicate_links")
     links = found.groupBy(F.col("id").alias("of_id")).agg(F.sum("links").alias("links"))
     classes = connected_components(found.select(F.col("id").alias("a"), F.col("label").alias("b")))
@@ -196,8 +197,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each class, with its own columns; texts without words stay."""
-    surplus = near_duplicates(docs, key, text).where("key != class_id").select("key").distinct()
-    return docs.join(surplus, row_key(docs[key], docs[text]) == surplus["key"], "left_anti")
+    surplus = near_duplicates(docs, key, text).where("key != class_id").select(F.col("key").alias("of_key")).distinct()
+    surplus = materialize(docs.sparkSession, surplus, "surplus_documents")
+    return docs.join(small_side(surplus), row_key(docs[key], docs[text]) == F.col("of_key"), "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
