@@ -103,7 +103,8 @@ def source_table(spark: SparkSession, of: T.DataType, facts: dict[object, tuple]
 
 
 def with_source(rows: DataFrame, table: DataFrame) -> DataFrame:
-    return rows.join(table, rows["source"].eqNullSafe(table["of_source"])).drop("of_source")
+    """Join a table with one row per source; the driver holds as many, so every task can too."""
+    return rows.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
 
 
 def rate(cap: float) -> Column:
