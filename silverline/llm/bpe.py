@@ -40,7 +40,7 @@ NONE = np.int32(2**31 - 1)
 #: Longer rows merge all pairs of one rank in a round where that gives the same result.
 LONG = 256
 #: Pieces and cuttings that a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 #: First bytes of characters that are certainly not white space.
 VISIBLE = np.array([32 < b < 127 or b > 0xC2 and b not in (0xE1, 0xE2, 0xE3) for b in range(256)])
 
