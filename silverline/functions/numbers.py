@@ -17,9 +17,14 @@ def elapsed_micros(end: Column, start: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
+def sum_micros(micros: Column) -> Column:
+    """Sum of microseconds as a decimal; 64 bits overflow at some fifty million long durations."""
+    return F.sum(micros.cast("decimal(20,0)"))
+
+
 def micros_to_hours(micros: Column) -> Column:
-    """Exact decimal hours for a count of microseconds."""
-    return micros.cast("decimal(20,0)") / F.lit(_MICROS_PER_HOUR).cast("decimal(11,0)")
+    """Exact decimal hours for a count, or a sum over many rows, of microseconds."""
+    return micros.cast("decimal(26,0)") / F.lit(_MICROS_PER_HOUR).cast("decimal(11,0)")
 
 
 def hours_between(end: Column, start: Column) -> Column:

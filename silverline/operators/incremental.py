@@ -14,6 +14,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from silverline.functions.times import ntz_timestamp
+
 EPOCH = datetime(1970, 1, 1)
 
 
@@ -34,6 +36,8 @@ def after_watermark(source: DataFrame, cursor: Column | str, mark, lookback: tim
     cur = F.col(cursor) if isinstance(cursor, str) else cursor
     if lookback is not None:
         mark = mark - lookback
+    if source.select(cur).schema[0].dataType.typeName() == "timestamp_ntz":
+        return source.where(cur > ntz_timestamp(mark))  # a plain literal would pass through the driver's time zone
     return source.where(cur > F.lit(mark))
 
 

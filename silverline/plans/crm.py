@@ -124,7 +124,7 @@ def gold_deals(deals: DataFrame, dim: DataFrame) -> DataFrame:
     attrs = {"display_name": "deal_owner_name", "email": "deal_owner_email",
              "department": "deal_owner_department", "is_active": "deal_owner_is_active"}
     return lookup(deals, F.col("owner_staff_id"), dim, "staff_id", attrs,
-                  spread_by=F.col("deal_id")).select(*GOLD_DEAL_COLUMNS)
+                  spread_by=F.col("deal_id"), salt=8).select(*GOLD_DEAL_COLUMNS)
 
 
 def unmapped_deal_owners(deals: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from silverline.config import AS_OF
 from silverline.functions import percent, round_tenths
-from silverline.functions.numbers import elapsed_micros, micros_to_hours
+from silverline.functions.numbers import elapsed_micros, micros_to_hours, sum_micros
 from silverline.functions.times import date_literal
 from silverline.operators.joins import combine_rows
 from silverline.plans.common import materialize
@@ -88,7 +88,7 @@ def kpi_cards(summary: DataFrame, silver: DataFrame, sla: DataFrame, as_of: date
     open_now = summary.agg(F.count_if("is_open").alias("open_tickets"))
     resolved = silver.where(F.col("status_label") == "Resolved")
     micros = elapsed_micros(F.col("updated_at"), F.col("created_at"))
-    mean_res = resolved.agg(F.count("*").alias("_n"), F.sum(micros).alias("_us")).select(
+    mean_res = resolved.agg(F.count("*").alias("_n"), sum_micros(micros).alias("_us")).select(
         F.when(F.col("_n") > 0, round_tenths(micros_to_hours(F.col("_us")) / F.col("_n").cast("decimal(20,0)")))
         .alias("mean_resolution_hours"))
     months = sla.where((F.col("period_type") == "month") & F.col("group_id").isNull() & F.col("category").isNull())
@@ -156,7 +156,7 @@ def ticket_lookup(bronze: DataFrame) -> DataFrame:
 
     per = bronze.where(F.col("ticket_id").isNotNull()).groupBy("ticket_id").agg(
         F.count("*").alias("_n"),
-        F.max_by(F.size(bad_fields(bronze)) == 0, _newest_version()).alias("_loads"))
+        F.max_by(F.size(bad_fields(bronze, codes_fit=True)) == 0, _newest_version()).alias("_loads"))
     top = (per.where(F.col("_loads")).orderBy(F.col("_n").desc(), F.col("ticket_id").try_cast("decimal(38,0)").asc(),
                                               F.col("ticket_id").asc())
            .limit(1).select(F.col("ticket_id").alias("_t")))
@@ -187,7 +187,7 @@ def first_response_times(bronze: DataFrame) -> DataFrame:
     created, updated = ntz_from_iso(F.col("created_at")), ntz_from_iso(F.col("updated_at"))
     left_open = (long_from_text(F.col("status")) != 2) & (updated >= created)
     per = bronze.where(F.col("ticket_id").isNotNull()).groupBy("ticket_id").agg(
-        F.max_by(F.struct((F.size(bad_fields(bronze)) == 0).alias("loads"), created.alias("created_at")),
+        F.max_by(F.struct((F.size(bad_fields(bronze, codes_fit=True)) == 0).alias("loads"), created.alias("created_at")),
                  _newest_version()).alias("_cur"),
         F.min(F.when(left_open, updated)).alias("first_response_at"),
     )
@@ -207,7 +207,7 @@ def mean_time_to_first_response(bronze: DataFrame) -> DataFrame:
         F.col("first_response_at").isNotNull().alias("_responded"))
     agg = t.groupingSets([["created_date"], []], "created_date").agg(
         F.count("*").alias("tickets"), F.count_if("_responded").alias("responded"),
-        F.sum("_us").alias("_sum_us"), F.grouping("created_date").alias("_g"))
+        sum_micros(F.col("_us")).alias("_sum_us"), F.grouping("created_date").alias("_g"))
     mean = micros_to_hours(F.col("_sum_us")) / F.col("responded").cast("decimal(20,0)")
     return agg.select(
         F.when(F.col("_g") == 1, F.lit("overall")).otherwise(F.lit("day")).alias("scope"),

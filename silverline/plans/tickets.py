@@ -39,7 +39,7 @@ from silverline.functions import (
     round_tenths,
 )
 from silverline.functions.codes import FINISHED_LABELS, KNOWN_STATUS_LABELS, OPEN_LABELS
-from silverline.functions.numbers import elapsed_micros, hours_between, micros_to_hours
+from silverline.functions.numbers import elapsed_micros, hours_between, micros_to_hours, sum_micros
 from silverline.functions.times import date_literal, ntz_timestamp
 from silverline.operators.dedupe import latest_per_key
 from silverline.operators.incremental import after_watermark, high_water_mark, merge_upsert
@@ -106,6 +106,7 @@ SLA_COLUMNS = [
     "_gold_built_at",
 ]
 
+CODE_FIELDS = ("status", "priority", "source")
 _CHECKS = {"long": long_text_ok, "bool": bool_text_ok, "time": iso_text_ok}
 _CASTS = {"long": long_from_text, "bool": bool_from_text, "time": ntz_from_iso}
 
@@ -127,11 +128,19 @@ def bronze_tickets(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- casting
 
-def bad_fields(bronze: DataFrame) -> Column:
-    """Array of (field, bad_value) for present values that cannot be cast."""
+def bad_fields(bronze: DataFrame, codes_fit: bool = False) -> Column:
+    """Array of (field, bad_value) for present values that cannot be cast.
+
+    With ``codes_fit``, status, priority and source codes must also fit
+    the 32 bits of their silver columns.
+    """
+    def ok(col: str, kind: str) -> Column:
+        castable = _CHECKS[kind](F.col(col))
+        return castable & F.col(col).try_cast("int").isNotNull() if codes_fit and col in CODE_FIELDS else castable
+
     items = [
         F.struct(F.lit(key).alias("field"), F.col(col).alias("bad_value"),
-                 (F.col(col).isNotNull() & ~F.coalesce(_CHECKS[kind](F.col(col)), F.lit(False))).alias("_bad"))
+                 (F.col(col).isNotNull() & ~F.coalesce(ok(col, kind), F.lit(False))).alias("_bad"))
         for col, key, kind in TYPED_FIELDS
     ]
     return F.filter(F.array(*items), lambda s: s["_bad"])
@@ -142,10 +151,10 @@ def current_versions(bronze: DataFrame) -> DataFrame:
 
     Adds ``_bad`` (the uncastable fields of that version).
     """
-    keyed = bronze.where(F.col("ticket_id").isNotNull())
+    keyed = bronze.where(F.col("ticket_id").isNotNull()).drop("_raw_json")  # not carried through the shuffle
     current = latest_per_key(keyed, ["ticket_id"], [F.col("_airbyte_emitted_at").desc_nulls_last(),
                                                     F.col("_airbyte_ab_id").desc_nulls_last()])
-    return current.withColumn("_bad", bad_fields(current))
+    return current.withColumn("_bad", bad_fields(current, codes_fit=True))
 
 
 def typed_tickets(current: DataFrame, loaded_at: Column, keep: Sequence[Column | str] = ()) -> DataFrame:
@@ -154,7 +163,7 @@ def typed_tickets(current: DataFrame, loaded_at: Column, keep: Sequence[Column |
         kind = next(k for c, _, k in TYPED_FIELDS if c == col)
         return _CASTS[kind](F.col(col))
 
-    status, priority, source = (cast(c).cast("int") for c in ("status", "priority", "source"))
+    status, priority, source = (cast(c).try_cast("int") for c in CODE_FIELDS)
     return current.select(
         cast("ticket_id").alias("ticket_id"),
         clean_text("subject").alias("subject"),
@@ -294,7 +303,7 @@ def daily_metrics(silver: DataFrame, as_of: datetime, backlog: str = "current")
         F.count_if(is_c & F.col("_same_day")).alias("_same_day"),
         F.count_if(is_c & _is_open(F.col("status_label"))).alias("_opened"),
         F.count_if(is_u & (F.col("status_label") == "Resolved")).alias("tickets_resolved"),
-        F.sum(F.when(is_u & (F.col("status_label") == "Resolved"), F.col("_us"))).alias("_res_us"),
+        sum_micros(F.when(is_u & (F.col("status_label") == "Resolved"), F.col("_us"))).alias("_res_us"),
         F.count_if(is_u & (F.col("status_label") == "Closed")).alias("tickets_closed"),
         F.count_if(kind == "g").alias("_released"),
     )
@@ -528,7 +537,7 @@ def evolved_ticket_fields(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     new = base.where(is_new).select(
         "_airbyte_ab_id", "ticket_id", "updated_at",
         long_from_text(F.col("_ws")).alias("workspace_id"),
-        long_from_text(F.get_json_object(F.col("_cf"), "$.impact")).cast("int").alias("impact"),
+        long_from_text(F.get_json_object(F.col("_cf"), "$.impact")).try_cast("int").alias("impact"),
         "has_custom_fields",
     )
     return old, new

@@ -5,13 +5,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.functions.times import utc_timestamp
 from silverline.operators.incremental import high_water_mark
-from silverline.sources.store import read_table
+from silverline.sources.store import read_if_exists, read_table
 
 
 def land_envelope(records: DataFrame, id_col: Column, extracted_at: Column) -> DataFrame:
@@ -57,9 +56,6 @@ def sync(spark: SparkSession, source: DataFrame, bronze_path: str, cursor: str,
         return read_table(spark, bronze_path)
     if mode != "append":
         raise ValueError("mode must be 'append' or 'overwrite'")
-    try:
-        bronze = read_table(spark, bronze_path)
-    except AnalysisException:
-        bronze = None
+    bronze = read_if_exists(spark, bronze_path)
     sync_rows(source, bronze, cursor, start).write.mode("append").parquet(bronze_path)
     return read_table(spark, bronze_path)

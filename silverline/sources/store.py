@@ -32,6 +32,16 @@ def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> Da
     return reader.parquet(path)
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is no such path; any other error is raised."""
+    try:
+        return read_table(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version}"
 
@@ -53,9 +63,8 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
 
 def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
     """Newest committed version (optionally strictly below ``below``), as one aggregate."""
-    try:
-        log = spark.read.parquet(f"{root.rstrip('/')}/_commits")
-    except AnalysisException:
+    log = read_if_exists(spark, f"{root.rstrip('/')}/_commits")
+    if log is None:
         return None
     if below is not None:
         log = log.where(F.col("version") < below)
