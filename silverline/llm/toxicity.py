@@ -74,22 +74,27 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(total, -50, 50)))
 
 
-def train(x: np.ndarray, toxic: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05,
-          penalty: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Weights and bias of least non-negative risk, by Adam steps on all rows."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    positive, unlabelled = x[toxic], x[~toxic]
-    w, m, v = (np.zeros(x.shape[1]) for _ in range(3))
+def train(texts: np.ndarray, found: np.ndarray, most: int, toxic: np.ndarray, prior: float, steps: int = 400,
+          rate: float = 0.05, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Weights of ``most`` features and bias of least non-negative risk, by Adam steps on all texts.
+
+    ``texts`` and ``found`` pair each text with each feature it has; few
+    texts have more than a handful, so a step costs little.
+    """
+    w, m, v = (np.zeros(most + 1) for _ in range(3))
     w[-1] = np.log(prior / (1 - prior))
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -50, 50)))
+    share = np.where(toxic, prior / max(1, toxic.sum()), 1 / max(1, (~toxic).sum()))
+    slope = lambda each: np.append(np.bincount(found, each[texts], most), each.sum())
     for step in range(1, steps + 1):
-        zp, zu = positive @ w, unlabelled @ w
-        harmless = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
-        as_harmless = unlabelled.T @ sigmoid(zu) / len(zu) - prior * (positive.T @ sigmoid(zp)) / len(zp)
+        z = np.bincount(texts, w[found], len(toxic)) + w[-1]
+        as_toxic, signed = sigmoid(z), np.where(toxic, -share, share)
+        harmless = signed @ np.logaddexp(0, z)
+        gradient = slope(signed * as_toxic)
         if harmless >= 0:
-            gradient = as_harmless - prior * (positive.T @ sigmoid(-zp)) / len(zp)
+            gradient -= slope(np.where(toxic, share * (1 - as_toxic), 0))
         else:  # step back from the overfitted part
-            gradient = -as_harmless
+            gradient = -gradient
         gradient += penalty * np.append(w[:-1], 0)
         m, v = 0.9 * m + 0.1 * gradient, 0.999 * v + 0.001 * gradient * gradient
         w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
@@ -163,10 +168,9 @@ def fit(docs: DataFrame, labels: DataFrame, most_toxic: int = 4000, most_unlabel
 
     rows = sample.select("text", "toxic").mapInArrow(vectors, "toxic boolean, found array<long>").collect()
     rows.sort(key=lambda row: (row["toxic"], row["found"]))  # any order of tasks trains alike
-    x = np.zeros((len(rows), len(features)), np.float32)
-    for i, row in enumerate(rows):
-        x[i, row["found"]] = 1
-    return Model(features, *train(x, np.array([row["toxic"] for row in rows]), prior))
+    texts = np.repeat(np.arange(len(rows)), [len(row["found"]) for row in rows])
+    found = np.fromiter((f for row in rows for f in row["found"]), np.int64, len(texts))
+    return Model(features, *train(texts, found, len(features), np.array([row["toxic"] for row in rows], bool), prior))
 
 
 def score(docs: DataFrame, model: Model | None, text: str = "text", keep: list[str] | None = None) -> DataFrame:
