@@ -17,7 +17,8 @@ import inspect
 MODULES = (
     "silverline.plans.staff", "silverline.plans.tickets", "silverline.plans.crm", "silverline.plans.hr",
     "silverline.plans.people", "silverline.plans.groups", "silverline.plans.reports", "silverline.plans.checks",
-    "silverline.plans.catalog", "silverline.plans.builds", "silverline.sources.pages",
+    "silverline.plans.catalog", "silverline.plans.builds", "silverline.plans.history", "silverline.plans.publish",
+    "silverline.sources.pages",
 )
 
 

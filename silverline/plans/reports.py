@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silverline.config import AS_OF
-from silverline.functions import percent, round_tenths
+from silverline.functions import long_from_text, ntz_from_iso, percent, round_tenths
 from silverline.functions.numbers import elapsed_micros, micros_to_hours, sum_micros
 from silverline.functions.times import date_literal
 from silverline.operators.joins import combine_rows
 from silverline.plans.common import materialize
+from silverline.sources.raw import read_raw
 
 
 def ordered_daily(daily: DataFrame) -> DataFrame:
@@ -171,37 +172,25 @@ def yesterday_metrics(daily: DataFrame, as_of: datetime) -> DataFrame:
         "open_ticket_backlog", "pct_resolved_same_day")
 
 
-def first_response_times(bronze: DataFrame) -> DataFrame:
-    """Per silver ticket: creation time and the first version that left the Open state.
+def first_response_times(silver: DataFrame, stats: DataFrame) -> DataFrame:
+    """Per silver ticket: creation time and the earliest agent response in any of its timing records.
 
-    The desk export carries no response timestamp, so the first agent
-    response is approximated by the earliest ``updated_at`` of a version
-    whose status is no longer Open (code 2) and not before its creation; a
-    ticket that never left Open has no response yet.  One aggregate per
-    ticket also picks the current version (latest emission, then record
-    ID), which decides membership in silver and the creation time.
+    Records without a readable response count for nothing, whatever their
+    order of arrival; a ticket without a response keeps NULL.
     """
-    from silverline.functions import long_from_text, ntz_from_iso
-    from silverline.plans.tickets import bad_fields
+    answered = stats.select(F.json_tuple("_airbyte_data", "ticket_id", "first_responded_at").alias("ticket_id", "at"))
+    answered = answered.select(long_from_text(F.col("ticket_id")).alias("ticket_id"), ntz_from_iso(F.col("at")).alias("at"))
+    first = answered.where("ticket_id is not null and at is not null").groupBy("ticket_id").agg(F.min("at").alias("first_response_at"))
+    return silver.select("ticket_id", "created_at").join(first, "ticket_id", "left")
 
-    created, updated = ntz_from_iso(F.col("created_at")), ntz_from_iso(F.col("updated_at"))
-    left_open = (long_from_text(F.col("status")) != 2) & (updated >= created)
-    per = bronze.where(F.col("ticket_id").isNotNull()).groupBy("ticket_id").agg(
-        F.max_by(F.struct((F.size(bad_fields(bronze, codes_fit=True)) == 0).alias("loads"), created.alias("created_at")),
-                 _newest_version()).alias("_cur"),
-        F.min(F.when(left_open, updated)).alias("first_response_at"),
-    )
-    return per.where(F.col("_cur.loads")).select(
-        "ticket_id", F.col("_cur.created_at").alias("created_at"), "first_response_at")
 
-
-def mean_time_to_first_response(bronze: DataFrame) -> DataFrame:
+def mean_time_to_first_response(silver: DataFrame, stats: DataFrame) -> DataFrame:
     """Mean hours from creation to the first response, per creation day plus an overall row.
 
     Only tickets that load into silver count; the overall row has a NULL
     day.  Built as one grouping-sets aggregate (per day, and the total).
     """
-    t = first_response_times(bronze).select(
+    t = first_response_times(silver, stats).select(
         F.to_date("created_at").alias("created_date"),
         elapsed_micros(F.col("first_response_at"), F.col("created_at")).alias("_us"),
         F.col("first_response_at").isNotNull().alias("_responded"))
@@ -309,7 +298,6 @@ def yesterday_metrics_job(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def mean_time_to_first_response_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean hours from creation to the first response, per creation day and overall."""
-    from silverline.plans.tickets import load_bronze
-    return mean_time_to_first_response(load_bronze(spark, data_dir))
+    return mean_time_to_first_response(_silver(spark, data_dir), read_raw(spark, data_dir, "desk_ticket_stats_raw"))
 
 

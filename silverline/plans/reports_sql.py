@@ -196,16 +196,14 @@ SELECT *, NOT bool_or(verdict = 'error') OVER () AS run_ok FROM g
 
 
 MEAN_TIME_TO_FIRST_RESPONSE_SQL = f"""
-WITH b AS ({BRONZE_TICKETS_SQL}),
-cur AS (SELECT ticket_id, {strip_zone_ts('created_at')} AS created FROM ({CURRENT_VERSIONS_SQL}) c WHERE NOT is_bad),
-v AS (SELECT ticket_id, {strip_zone_ts('created_at')} AS created, {strip_zone_ts('updated_at')} AS updated,
-             CASE WHEN regexp_full_match(status, '[+-]?[0-9]+') THEN TRY_CAST(status AS BIGINT) END AS status_code
-      FROM b WHERE ticket_id IS NOT NULL),
-fr AS (SELECT ticket_id, min(updated) FILTER (WHERE status_code <> 2 AND updated >= created) AS first_at
-       FROM v GROUP BY ticket_id),
+WITH cur AS (SELECT TRY_CAST(ticket_id AS BIGINT) AS ticket_id, {strip_zone_ts('created_at')} AS created
+             FROM ({CURRENT_VERSIONS_SQL}) c WHERE NOT is_bad),
+stats AS (SELECT TRY_CAST(_airbyte_data->>'ticket_id' AS BIGINT) AS ticket_id, _airbyte_data->>'first_responded_at' AS answered
+          FROM desk_ticket_stats_raw),
+fr AS (SELECT ticket_id, min({strip_zone_ts('answered')}) AS first_at FROM stats GROUP BY ticket_id),
 t AS (SELECT CAST(cur.created AS DATE) AS d, epoch_us(fr.first_at) - epoch_us(cur.created) AS us,
              fr.first_at IS NOT NULL AS responded
-      FROM cur JOIN fr ON cur.ticket_id = fr.ticket_id),
+      FROM cur LEFT JOIN fr ON cur.ticket_id = fr.ticket_id),
 g AS (SELECT 'day' AS scope, d AS created_date, count(*) AS tickets, count(*) FILTER (WHERE responded) AS responded,
              sum(us) AS us FROM t GROUP BY d
       UNION ALL

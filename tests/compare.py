@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-RAW_TABLES = ("dir_users_raw", "dir_groups_raw", "api_page_log", "desk_people", "desk_tickets_raw",
+RAW_TABLES = ("dir_users_raw", "dir_groups_raw", "api_page_log", "desk_people", "desk_tickets_raw", "desk_ticket_stats_raw",
               "crm_contacts_raw", "crm_owners", "crm_deals_raw", "hr_staff")
 
 
