@@ -42,11 +42,11 @@ def _report(results: list[tuple[str, str, Column]], sources: DataFrame) -> DataF
 
 def staff_build(spark: SparkSession, data_dir: str, root: str, as_of: datetime = AS_OF) -> DataFrame:
     """Build the staff layers under ``root`` and return the data-test report."""
-    from silverline.plans.staff import bronze_users, dim_staff, staff_golden_record, staff_xref
+    from silverline.plans.staff import bronze_users, dim_staff, staff_golden_record, staff_xref, written_batch
 
     use_utc(spark)
     bronze = save_view(bronze_users(read_raw(spark, data_dir, "dir_users_raw")), "bronze_entraid_users")
-    staff = _write(spark, staff_golden_record(bronze, as_of, stage=lambda d: d.checkpoint()), root, "silver_staff")
+    staff = _write(spark, staff_golden_record(bronze, as_of, stage=written_batch), root, "silver_staff")
     xref = _write(spark, staff_xref(staff, as_of), root, "silver_staff_source_xref")
     _write(spark, dim_staff(staff), root, "gold_dim_staff")
     s = staff.agg(

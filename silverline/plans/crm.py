@@ -15,10 +15,11 @@ from silverline.config import AS_OF, SYSTEM_CRM
 from silverline.functions import json_text_members, ntz_from_iso, surrogate_key
 from silverline.functions.times import ntz_timestamp, utc_timestamp
 from silverline.operators.dedupe import latest_per_key
-from silverline.operators.incremental import after_watermark, replace_by_key
+from silverline.operators.incremental import after_watermark, high_water_mark, replace_by_key
 from silverline.operators.joins import lookup
-from silverline.session import use_utc
+from silverline.session import run_folder, use_utc
 from silverline.sources.raw import read_raw
+from silverline.sources.store import append_rows, update_versioned
 
 CONTACT_FIELDS = ["Id", "Email", "FirstName", "LastName", "CreatedDate", "LastModifiedDate"]
 CONTACT_COLUMNS = ["contact_id", "email", "first_name", "last_name", "created_at", "updated_at", "_dbt_loaded_at"]
@@ -37,16 +38,15 @@ AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
 PERSON_FIELDS = ("first_name", "last_name", "email", "phone", "department", "job_title", "title")
 
 
-def silver_contacts(raw: DataFrame, as_of: datetime, existing: DataFrame | None = None,
-                    since=None) -> DataFrame:
-    """Latest typed row per contact from raw JSON envelopes.
+def silver_contacts(raw: DataFrame, as_of: datetime, existing: DataFrame | None = None) -> DataFrame:
+    """Latest typed row per contact from raw JSON envelopes, with its extraction time.
 
     Text is kept exactly as given; times drop their offset.  With
-    ``existing`` the batch replaces stored rows by key; ``since`` (the
-    stored extraction mark) limits the batch to newer raw rows.
+    ``existing``, only raw rows extracted after the newest stored one are
+    read, and they replace stored rows by key.
     """
-    if since is not None:
-        raw = after_watermark(raw, "_airbyte_extracted_at", since)
+    if existing is not None:
+        raw = after_watermark(raw, "_airbyte_extracted_at", high_water_mark(existing, "_source_updated_at"))
     parsed = raw.select(json_text_members("_airbyte_data", CONTACT_FIELDS), "_airbyte_extracted_at",
                         "_airbyte_raw_id")
     latest = latest_per_key(parsed, ["Id"], [F.col("_airbyte_extracted_at").desc_nulls_last(),
@@ -59,6 +59,7 @@ def silver_contacts(raw: DataFrame, as_of: datetime, existing: DataFrame | None
         ntz_from_iso(F.col("CreatedDate")).alias("created_at"),
         ntz_from_iso(F.col("LastModifiedDate")).alias("updated_at"),
         ntz_timestamp(as_of).alias("_dbt_loaded_at"),
+        F.col("_airbyte_extracted_at").alias("_source_updated_at"),
     )
     return replace_by_key(existing, batch, ["contact_id"])
 
@@ -135,12 +136,13 @@ def unmapped_deal_owners(deals: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def silver_contacts_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Latest typed row per CRM contact from raw contact envelopes, written as the silver table."""
-    from silverline.plans.common import publish
-
+def silver_contacts_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, target: str | None = None) -> DataFrame:
+    """Latest typed row per CRM contact, replaced by key in the stored table at ``target`` (a new one by default)."""
     use_utc(spark)
-    return publish(spark, silver_contacts(read_raw(spark, data_dir, "crm_contacts_raw"), as_of), "silver_contacts")
+    raw = read_raw(spark, data_dir, "crm_contacts_raw")
+    stored = update_versioned(spark, target or run_folder(spark, "silver_contacts"),
+                              lambda existing: silver_contacts(raw, as_of, existing))
+    return stored.select(*CONTACT_COLUMNS)
 
 
 def _staff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,14 +150,11 @@ def _staff(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff_full_load(spark, data_dir)
 
 
-def crm_owner_xref_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CRM owners mapped to staff records by normalized email."""
-    from silverline.operators.incremental import insert_missing
-    from silverline.plans.common import publish
-
+def crm_owner_xref_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """CRM owners mapped to staff by normalized email; unseen owners join the table at ``target`` (a new one by default)."""
     use_utc(spark)
     xref = crm_owner_xref(read_raw(spark, data_dir, "crm_owners"), _staff(spark, data_dir))
-    return publish(spark, insert_missing(None, xref, ["surrogate_key"]), "silver_crm_owner_xref")
+    return append_rows(spark, target or run_folder(spark, "silver_crm_owner_xref"), xref, new_by=["surrogate_key"])
 
 
 def silver_deals_full(spark: SparkSession, data_dir: str, staff: DataFrame | None = None,
@@ -190,7 +189,6 @@ def unmapped_deal_owners_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_deals_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append sync of deals: a stored bronze table, then the rows past its cursor."""
     from silverline.config import DEALS_SYNC_START, INCREMENTAL_CUTOVER
-    from silverline.session import run_folder
     from silverline.sources.landing import sync
 
     use_utc(spark)

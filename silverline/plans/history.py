@@ -166,7 +166,7 @@ def staff_load_replay_job(spark: SparkSession, data_dir: str, months: list[datet
         if mark is not None:
             batch = batch.where(F.col("_airbyte_extracted_at") > F.lit(mark).cast("timestamp"))
         stored = materialize(spark, staff.staff_golden_record(
-            batch, run_at, existing=stored, stage=lambda df: materialize(spark, df, "staff_batch"), use_watermark=False), "silver_staff")
+            batch, run_at, existing=stored, stage=staff.written_batch, use_watermark=False), "silver_staff")
         now = utc_timestamp(run_at)
         # Every row of the batch carries this run's time; only new rows were also first loaded by it.
         after = stored.agg(

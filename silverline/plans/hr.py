@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from silverline.functions import clean_text
 from silverline.operators.dedupe import latest_per_key
 from silverline.operators.incremental import incremental_entity
-from silverline.session import use_utc
+from silverline.session import run_folder, use_utc
 from silverline.sources.raw import read_raw
+from silverline.sources.store import update_versioned
 
 HR_COLUMNS = ["erp_employee_id", "email", "hire_date", "job_title", "department", "phone", "_source_updated_at"]
 ENRICHED_COLUMNS = ["ms_graph_id", "email", "erp_employee_id", "job_title", "department", "phone", "hire_date", "hr_matched"]
@@ -65,12 +66,12 @@ def enrich_staff(staff: DataFrame, hr: DataFrame) -> DataFrame:
     )
 
 
-def silver_hr_staff_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest typed row per HR employee."""
-    from silverline.plans.common import materialize
-
+def silver_hr_staff_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Latest typed row per HR employee, merged into the stored table at ``target`` (a new one by default)."""
     use_utc(spark)
-    return materialize(spark, silver_hr_staff(read_raw(spark, data_dir, "hr_staff")), "silver_hr_staff")
+    hr = read_raw(spark, data_dir, "hr_staff")
+    return update_versioned(spark, target or run_folder(spark, "silver_hr_staff"),
+                            lambda existing: silver_hr_staff(hr, existing))
 
 
 def enrich_staff_from_hr_job(spark: SparkSession, data_dir: str) -> DataFrame:

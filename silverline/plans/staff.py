@@ -33,8 +33,9 @@ from silverline.operators.incremental import after_watermark, high_water_mark, i
 from silverline.operators.joins import lookup
 from silverline.operators.quality import not_null, unique
 from silverline.plans.common import materialize, publish, require_empty
-from silverline.session import use_utc
+from silverline.session import run_folder, use_utc
 from silverline.sources.raw import read_raw
+from silverline.sources.store import append_rows
 
 # Raw directory field -> bronze column name (the view renames, never casts).
 USER_FIELD_NAMES = [
@@ -153,9 +154,19 @@ def clean_staff_fields(users: DataFrame) -> DataFrame:
     )
 
 
+def written_batch(df: DataFrame) -> DataFrame:
+    """The batch written to the shared folder and read back."""
+    return materialize(df.sparkSession, df, "staff_batch")
+
+
+def _stored_ids(existing: DataFrame, people: DataFrame) -> DataFrame:
+    """Stored staff IDs of the given ``ms_graph_id`` only."""
+    return existing.select("ms_graph_id", "staff_id").join(people, "ms_graph_id", "left_semi")
+
+
 def staff_golden_record(bronze: DataFrame, as_of: datetime, existing: DataFrame | None = None,
                         stage: Callable[[DataFrame], DataFrame] | None = None,
-                        use_watermark: bool = True, newer_only: bool = False) -> DataFrame:
+                        use_watermark: bool = True) -> DataFrame:
     """One golden staff row per internal person; incremental when ``existing`` is given.
 
     Incremental runs read only rows extracted after the stored high-water
@@ -163,37 +174,33 @@ def staff_golden_record(bronze: DataFrame, as_of: datetime, existing: DataFrame
     table, and merge on ``ms_graph_id`` keeping stored ``staff_id`` and
     ``_loaded_at``.  Nothing is deleted.
 
-    ``stage`` (for example ``DataFrame.checkpoint``) is applied to the
-    deduplicated batch, with its staff IDs, before it is joined to itself
-    for the manager, so that work runs once instead of once per side.
-    ``use_watermark=False`` skips the mark (file streams read each file
-    once); ``newer_only=True`` ignores batch rows older than the stored row
-    of the same person, so late replays never overwrite newer state.
+    ``stage`` writes a batch and reads it back (see :func:`written_batch`)
+    before it is joined, so its work runs once and Spark knows its size: the
+    keys of a small batch are then broadcast and the stored table is only
+    streamed, never shuffled.  ``use_watermark=False`` skips the mark.
     """
+    stage = stage or (lambda df: df)
     if existing is not None and use_watermark:
         mark = high_water_mark(existing, "_source_updated_at")
         bronze = after_watermark(bronze, "_airbyte_extracted_at", mark)
     batch = clean_staff_fields(internal_users(bronze))
-    if existing is not None and newer_only:
-        stored_times = existing.select("ms_graph_id", F.col("_source_updated_at").alias("_stored_at"))
-        batch = batch.join(stored_times, "ms_graph_id", "left").where(
-            F.col("_stored_at").isNull() | (F.col("_source_updated_at") > F.col("_stored_at"))).drop("_stored_at")
     minted = name_uuid("staff", F.col("ms_graph_id"))
     if existing is not None:
-        stored_ids = existing.select("ms_graph_id", F.col("staff_id").alias("_stored_id"))
-        batch = batch.join(stored_ids, "ms_graph_id", "left").withColumn(
+        batch = stage(batch)
+        known = _stored_ids(existing, batch.select("ms_graph_id")).withColumnRenamed("staff_id", "_stored_id")
+        batch = batch.join(known, "ms_graph_id", "left").withColumn(
             "staff_id", F.coalesce("_stored_id", minted)).drop("_stored_id")
     else:
         batch = batch.withColumn("staff_id", minted)
-    if stage is not None:
-        batch = stage(batch)
+    batch = stage(batch)
     # Most people share few managers and many have none: NULL manager keys
     # are spread over the shuffle, a very common manager is left to
     # adaptive skew-join splitting.
     resolved = lookup(batch, F.col("_manager_graph_id"), batch, "ms_graph_id", {"staff_id": "_m_batch"},
                       spread_by=F.col("ms_graph_id"))
     if existing is not None:
-        resolved = lookup(resolved, F.col("_manager_graph_id"), existing, "ms_graph_id", {"staff_id": "_m_stored"},
+        managers = _stored_ids(existing, batch.select(F.col("_manager_graph_id").alias("ms_graph_id")))
+        resolved = lookup(resolved, F.col("_manager_graph_id"), managers, "ms_graph_id", {"staff_id": "_m_stored"},
                           spread_by=F.col("ms_graph_id"))
         manager = F.coalesce("_m_batch", "_m_stored")
     else:
@@ -204,7 +211,7 @@ def staff_golden_record(bronze: DataFrame, as_of: datetime, existing: DataFrame
         "display_name", "job_title", "department", manager.alias("manager_staff_id"), "phone",
         "is_active", "_source_updated_at", ts.alias("_loaded_at"), ts.alias("_updated_at"),
     )
-    if existing is not None and stage is not None:
+    if existing is not None:
         out = stage(out)
     return merge_upsert(existing, out, ["ms_graph_id"], preserve=["staff_id", "_loaded_at"])
 
@@ -272,11 +279,6 @@ def staff_manager_orphans(staff: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the cluster's shared checkpoint folder."""
-    return df.checkpoint(eager=True)
-
-
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return bronze_users(read_raw(spark, data_dir, "dir_users_raw"))
@@ -290,7 +292,7 @@ def bronze_directory_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staff_full_load(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The staff golden record as a full load (no stored state)."""
-    return staff_golden_record(_bronze(spark, data_dir), as_of, stage=_checkpoint)
+    return staff_golden_record(_bronze(spark, data_dir), as_of, stage=written_batch)
 
 
 def staff_golden_record_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -309,10 +311,10 @@ def staff_incremental(spark: SparkSession, data_dir: str, cutover: datetime = IN
     stored = materialize(
         spark,
         staff_golden_record(bronze.where(F.col("_airbyte_extracted_at") < utc_timestamp(cutover)), cutover,
-                            stage=_checkpoint),
+                            stage=written_batch),
         "silver_staff_state",
     )
-    return materialize(spark, staff_golden_record(bronze, as_of, existing=stored, stage=_checkpoint),
+    return materialize(spark, staff_golden_record(bronze, as_of, existing=stored, stage=written_batch),
                        "silver_staff")
 
 
@@ -333,16 +335,17 @@ def staff_manager_orphans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff_manager_orphans(staff_incremental(spark, data_dir))
 
 
-def staff_source_xref_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Directory cross-reference over the full-load staff record, written insert-only and key-tested."""
-    def key_not_null(t):
-        return not_null(t, "surrogate_key")
+def staff_source_xref_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, target: str | None = None) -> DataFrame:
+    """Directory cross-reference of the staff record.
 
-    def key_unique(t):
-        return unique(t, "surrogate_key")
-
-    return publish(spark, staff_xref(staff_full_load(spark, data_dir, as_of), as_of), "silver_staff_source_xref",
-                   [key_not_null, key_unique])
+    Unseen keys join the stored table at ``target`` (a new one by default),
+    whose key is then tested.
+    """
+    rows = staff_xref(staff_full_load(spark, data_dir, as_of), as_of)
+    xref = append_rows(spark, target or run_folder(spark, "silver_staff_source_xref"), rows, new_by=["surrogate_key"])
+    require_empty(not_null(xref, "surrogate_key"), "staff cross-reference: key not null")
+    require_empty(unique(xref, "surrogate_key"), "staff cross-reference: key unique")
+    return xref
 
 
 def dim_staff_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -9,10 +9,14 @@ same version idempotent.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverline.operators.incremental import new_keys
+
 
 def save_view(df: DataFrame, name: str) -> DataFrame:
     """Bronze materialization: a lazy temporary view."""
@@ -61,16 +65,30 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     return path
 
 
-def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    """Newest committed version (optionally strictly below ``below``), as one aggregate."""
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """Newest committed version, as one aggregate."""
     log = read_if_exists(spark, f"{root.rstrip('/')}/_commits")
-    if log is None:
-        return None
-    if below is not None:
-        log = log.where(F.col("version") < below)
-    return log.agg(F.max("version").alias("v")).first()["v"]
+    return None if log is None else log.agg(F.max("version").alias("v")).first()["v"]
 
 
-def read_latest(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
-    v = latest_version(spark, root, below)
+def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
+    v = latest_version(spark, root)
     return None if v is None else spark.read.parquet(version_path(root, v))
+
+
+def update_versioned(spark: SparkSession, root: str, change: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+    """Write ``change(stored table)`` as the next version; ``change`` gets None where nothing is stored yet."""
+    version = latest_version(spark, root)
+    stored = None if version is None else read_table(spark, version_path(root, version))
+    return read_table(spark, write_version(change(stored), root, (version or 0) + 1))
+
+
+def append_rows(spark: SparkSession, path: str, rows: DataFrame, new_by: Sequence[str] = ()) -> DataFrame:
+    """Append to the table at ``path``, creating it if need be, and return the whole table.
+
+    With ``new_by``, only rows whose key is not stored yet are added.
+    Stored files are never rewritten.
+    """
+    stored = read_if_exists(spark, path) if new_by else None
+    save_table(rows if stored is None else new_keys(rows, stored, new_by), path, mode="append")
+    return read_table(spark, path)

@@ -1,117 +1,82 @@
-"""Incremental file-stream loads into silver tables.
-
-Each load reads newly landed Parquet files with ``readStream`` and a
-fixed schema, and merges every micro-batch with ``foreachBatch``:
-
-* The checkpoint records which files are done, so a restart reads only
-  new files and a rerun with no new files changes nothing.
-* Micro-batch ``b`` writes table version ``b + 1`` computed from the last
-  committed version below it, and only then records the version in the
-  table's commit log; a retried batch overwrites the same version from
-  the same inputs, so at-least-once delivery gives exactly-once results.
-* The merge keeps, per key, the version with the latest extraction time
-  (tie by the greater record ID), so arrival order does not matter and a
-  late, older version never replaces a newer row.  The ticket state also
-  remembers versions that could not be cast, so a ticket whose current
-  version is bad stays quarantined even when an older good version
-  arrived first.
-
-Rewriting the table per micro-batch is the cost of plain Parquet (no
-MERGE); size micro-batches with ``maxFilesPerTrigger`` accordingly.
+"""File-stream loads of raw tables, read back by the ordinary full loads.
+
+A load follows newly landed Parquet files.  Of every micro-batch it keeps
+the newest raw row per key and writes those rows, and nothing else, to a
+folder of their own:
+
+* The folder is named by the stream's own id and the number of the
+  micro-batch, so a retried micro-batch replaces what its first attempt
+  wrote, and a stream with a new checkpoint adds to the table.
+* Rows stay raw: guests, bad values and unreadable payloads are kept, and
+  the full load over the table decides what becomes of them.  It picks the
+  newest row per key over all micro-batches, so arrival order cannot matter.
+* :func:`compact` rewrites a table that has gathered many small folders.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from silverline.functions.times import ntz_timestamp
+from silverline.functions import json_text_members
 from silverline.operators.dedupe import latest_per_key
-from silverline.plans.staff import STAFF_COLUMNS, bronze_users, staff_golden_record
-from silverline.plans.tickets import SILVER_TICKET_COLUMNS, bronze_tickets, current_versions, typed_tickets
-from silverline.sources.store import read_latest, write_version
+from silverline.sources.store import read_table
 
-
-def _source(spark: SparkSession, landing: str, raw_schema, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(raw_schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(landing)
+STREAM, BATCH = "stream_id", "batch_id"
 
 
-def _start(source: DataFrame, handler, checkpoint: str, available_now: bool,
-           processing_time: str | None) -> StreamingQuery:
-    writer = source.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start()
+def newest_users(raw: DataFrame) -> DataFrame:
+    """The newest raw row per directory ID; rows without an ID can never become staff and go."""
+    keyed = raw.withColumn("_key", F.trim("id")).where(F.col("_key").isNotNull())
+    return latest_per_key(keyed, ["_key"], [F.col("_airbyte_extracted_at").desc_nulls_last(),
+                                            F.col("_airbyte_raw_id").desc_nulls_last()]).drop("_key")
 
 
-def ticket_state(batch: DataFrame, loaded_at: datetime) -> DataFrame:
-    """State rows for a micro-batch: silver columns plus key, record ID and quarantine flag."""
-    current = current_versions(bronze_tickets(batch))
-    return typed_tickets(current, ntz_timestamp(loaded_at), keep=[
-        F.col("ticket_id").alias("_key"), "_airbyte_ab_id", (F.size("_bad") > 0).alias("_quarantined")])
+def newest_tickets(raw: DataFrame) -> DataFrame:
+    """The newest raw row per ticket; payloads without a readable ID are kept by their record ID."""
+    keyed = raw.select("*", json_text_members("_airbyte_data", ["id"])).withColumn(
+        "_no_id", F.when(F.col("id").isNull(), F.col("_airbyte_ab_id")))
+    return latest_per_key(keyed, ["id", "_no_id"], [F.col("_airbyte_emitted_at").desc_nulls_last(),
+                                                    F.col("_airbyte_ab_id").desc_nulls_last()]).drop("id", "_no_id")
 
 
-def merge_newest(stored: DataFrame | None, batch: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
-    """Union stored and batch rows and keep the newest row per key."""
-    rows = batch if stored is None else stored.unionByName(batch)
-    return latest_per_key(rows, [key], [F.col(c).desc_nulls_last() for c in order_cols])
+def write_batch(rows: DataFrame, target: str, stream: str, batch: int) -> None:
+    """Write one micro-batch, replacing an earlier attempt at it."""
+    rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{STREAM}={stream}/{BATCH}={batch}")
 
 
-def silver_view(state: DataFrame) -> DataFrame:
-    """The silver ticket table published from a stored ticket state."""
-    return state.where(~F.col("_quarantined")).select(*SILVER_TICKET_COLUMNS)
+def streamed_rows(spark: SparkSession, target: str) -> DataFrame:
+    """The raw rows of all micro-batches, for the full loads."""
+    return read_table(spark, target).drop(STREAM, BATCH)
 
 
-def apply_ticket_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: int,
-                       loaded_at: datetime) -> None:
-    """Merge one micro-batch of raw ticket rows into version ``batch_id + 1`` of ``target``.
+def compact(spark: SparkSession, target: str, newest: Callable[[DataFrame], DataFrame], into: str) -> None:
+    """Write the newest rows of the table at ``target`` to the new folder ``into``.
 
-    The new version is computed from the last committed version below it,
-    so applying the same batch again rewrites the same version.
+    Stop the stream first and restart it on ``into`` with its old checkpoint.
     """
-    version = batch_id + 1
-    stored = read_latest(spark, target, below=version)
-    rows = ticket_state(batch, loaded_at)
-    write_version(merge_newest(stored, rows, "_key", ["_airbyte_emitted_at", "_airbyte_ab_id"]), target, version)
+    write_batch(newest(streamed_rows(spark, target)), into, "compacted", 0)
 
 
-def stream_tickets_to_silver(spark: SparkSession, landing: str, target: str, checkpoint: str, raw_schema,
-                             available_now: bool = True, max_files: int | None = None,
-                             processing_time: str | None = None) -> StreamingQuery:
-    """Start the ticket load from ``landing`` into the versioned state table at ``target``."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_ticket_batch(spark, target, batch, batch_id, datetime.now(timezone.utc).replace(tzinfo=None))
-
-    return _start(_source(spark, landing, raw_schema, max_files), handle, checkpoint, available_now,
-                  processing_time)
+def stream_newest(spark: SparkSession, landing: str, target: str, checkpoint: str, raw_schema,
+                  newest: Callable[[DataFrame], DataFrame], max_files: int | None = None,
+                  processing_time: str | None = None) -> StreamingQuery:
+    """Start a load from ``landing`` into ``target``.
 
-
-def stream_users_to_staff(spark: SparkSession, landing: str, target: str, checkpoint: str, raw_schema,
-                          as_of: datetime, available_now: bool = True, max_files: int | None = None,
-                          processing_time: str | None = None) -> StreamingQuery:
-    """Start the directory-user load from ``landing`` into the versioned staff table at ``target``.
-
-    Each micro-batch is an incremental staff merge without the high-water
-    mark (the checkpoint already guarantees each file is read once); a
-    batch row older than the stored row for its person is ignored.
+    It ends once all landed files are read, or polls every ``processing_time``.
     """
+    reader = spark.readStream.schema(raw_schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        stored = read_latest(spark, target, below=version)
-        merged = staff_golden_record(bronze_users(batch), as_of, existing=stored, use_watermark=False,
-                                     newer_only=True)
-        write_version(merged.select(*STAFF_COLUMNS), target, version)
-
-    return _start(_source(spark, landing, raw_schema, max_files), handle, checkpoint, available_now,
-                  processing_time)
+        # Spark names every stream in its checkpoint; restarts keep the name.
+        stream = spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
+        write_batch(newest(batch), target, stream, batch_id)
 
+    writer = reader.parquet(landing).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    return writer.trigger(**trigger).start()
