@@ -1,12 +1,13 @@
 """Scheduled daily builds: each layer written once, then its data tests.
 
 The staff build runs bronze view -> staff record -> cross-reference ->
-staff dimension; the service-desk build runs bronze -> silver (+ rejects)
--> summary, daily metrics and SLA marts -> reconciliation and checks.
-Every table is written to the run folder and later steps read the written
-table, so each layer is computed once and lineage stays short.  Both
-return one row per data test; a caller stops dependants when ``run_ok``
-is false.
+tests -> staff dimension; the service-desk build runs bronze -> silver
+(+ rejects) -> tests -> summary, daily metrics and SLA marts ->
+reconciliation and checks.  Every table is written to the run folder and
+later steps read the written table, so each layer is computed once and
+lineage stays short.  Both return one row per data test.  A silver table
+with a failed test (``run_ok`` is false) stops the build before gold;
+warnings do not.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.config import AS_OF
+from silverline.config import AS_OF, SYSTEM_DIRECTORY
 from silverline.operators.joins import combine_rows
 from silverline.operators.quality import with_run_ok
 from silverline.plans.common import CheckFailed
@@ -31,13 +32,18 @@ def _write(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFram
     return spark.read.parquet(path)
 
 
-def _report(results: list[tuple[str, str, Column]], sources: DataFrame) -> DataFrame:
+def _results(results: list[tuple[str, str, Column]], sources: DataFrame) -> DataFrame:
     rows = F.array(*[
         F.struct(F.lit(n).alias("check_name"), F.lit(sev).alias("severity"), c.cast("bigint").alias("failures"))
         for n, sev, c in results])
-    out = sources.select(F.inline(rows)).withColumn(
-        "verdict", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))
-    return with_run_ok(out).select("check_name", "severity", "failures", "verdict", "run_ok")
+    return sources.select(F.inline(rows))
+
+
+def _graded(spark: SparkSession, results: DataFrame, root: str, name: str) -> tuple[DataFrame, bool]:
+    """The written test report of a layer, and whether no test ended in an error."""
+    graded = results.withColumn("verdict", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))
+    report = _write(spark, with_run_ok(graded).select("check_name", "severity", "failures", "verdict", "run_ok"), root, name)
+    return report, report.where("not run_ok").isEmpty()
 
 
 def staff_build(spark: SparkSession, data_dir: str, root: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -48,22 +54,34 @@ def staff_build(spark: SparkSession, data_dir: str, root: str, as_of: datetime =
     bronze = save_view(bronze_users(read_raw(spark, data_dir, "dir_users_raw")), "bronze_entraid_users")
     staff = _write(spark, staff_golden_record(bronze, as_of, stage=written_batch), root, "silver_staff")
     xref = _write(spark, staff_xref(staff, as_of), root, "silver_staff_source_xref")
-    _write(spark, dim_staff(staff), root, "gold_dim_staff")
+    required = ("staff_id", "ms_graph_id", "email", "is_active", "display_name", "_source_updated_at", "_updated_at")
+    source_keys = ("user_id", "user_principal_name")
+    b = bronze.agg(*[F.count_if(F.col(c).isNull()).alias(f"b_{c}") for c in source_keys])
     s = staff.agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in ("staff_id", "ms_graph_id", "email", "is_active")],
+        *[F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in required],
         *[(F.count(c) - F.count_distinct(c)).alias(f"uq_{c}") for c in ("staff_id", "ms_graph_id", "email")],
     )
     orphans = staff.where(F.col("manager_staff_id").isNotNull()).join(
         staff.select(F.col("staff_id").alias("manager_staff_id")), "manager_staff_id", "left_anti").agg(
         F.count("*").alias("orphans"))
+    strangers = xref.where(F.col("staff_id").isNotNull()).join(staff.select("staff_id"), "staff_id", "left_anti").agg(
+        F.count("*").alias("strangers"))
     x = xref.agg(F.count_if(F.col("surrogate_key").isNull()).alias("x_nn"),
+                 F.count_if(F.col("source_system") != SYSTEM_DIRECTORY).alias("x_system"),
                  (F.count("surrogate_key") - F.count_distinct("surrogate_key")).alias("x_uq"))
-    checks = [(f"not_null_staff_{c}", "error", F.col(f"nn_{c}")) for c in ("staff_id", "ms_graph_id", "email", "is_active")]
+    # Bronze rows without a key never reach the staff record, so they are worth a warning only.
+    checks = [(f"not_null_bronze_{c}", "warn", F.col(f"b_{c}")) for c in source_keys]
+    checks += [(f"not_null_staff_{c}", "error", F.col(f"nn_{c}")) for c in required]
     checks += [(f"unique_staff_{c}", "error", F.col(f"uq_{c}")) for c in ("staff_id", "ms_graph_id", "email")]
     checks += [("relationships_staff_manager", "error", F.col("orphans")),
+               ("relationships_xref_staff", "error", F.col("strangers")),
+               ("accepted_values_xref_source_system", "warn", F.col("x_system")),
                ("not_null_xref_surrogate_key", "error", F.col("x_nn")),
                ("unique_xref_surrogate_key", "error", F.col("x_uq"))]
-    return _report(checks, combine_rows(s, orphans, x))
+    report, passed = _graded(spark, _results(checks, combine_rows(b, s, orphans, strangers, x)), root, "staff_tests")
+    if passed:
+        _write(spark, dim_staff(staff), root, "gold_dim_staff")
+    return report
 
 
 def service_desk_build(spark: SparkSession, data_dir: str, root: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -79,10 +97,13 @@ def service_desk_build(spark: SparkSession, data_dir: str, root: str, as_of: dat
     current = _write(spark, current_versions(bronze), root, "ticket_current_versions")
     _write(spark, quarantine_from_current(current), root, "silver_ticket_quarantine")
     silver = _write(spark, silver_from_current(current, as_of), root, "silver_freshservice_tickets")
+    silver_checks = run_checks(silver, as_of).select("check_name", "severity", "failures")
+    report, passed = _graded(spark, silver_checks, root, "silver_tests")
+    if not passed:
+        return report
     summary = _write(spark, ticket_summary(silver, as_of), root, "gold_ticket_summary")
     daily = _write(spark, daily_metrics(silver, as_of), root, "gold_daily_ticket_metrics")
     sla = _write(spark, sla_performance(silver, as_of), root, "gold_sla_performance")
-    silver_checks = run_checks(silver, as_of).select("check_name", "severity", "failures")
     gold = gold_expression_checks(summary, daily, sla).select(
         "check_name", F.lit("error").alias("severity"), "failures")
     counts = combine_rows(
@@ -95,9 +116,8 @@ def service_desk_build(spark: SparkSession, data_dir: str, root: str, as_of: dat
         F.lit("layer_reconciliation").alias("check_name"), F.lit("error").alias("severity"),
         (F.abs(F.col("s") + F.col("q") - F.col("keys")) + F.abs(F.col("m") - F.col("s"))
          + F.abs(F.col("d") - F.col("s"))).cast("bigint").alias("failures"))
-    out = silver_checks.unionByName(gold).unionByName(recon).withColumn(
-        "verdict", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))
-    return with_run_ok(out).select("check_name", "severity", "failures", "verdict", "run_ok")
+    silver_results = report.select("check_name", "severity", "failures")
+    return _graded(spark, silver_results.unionByName(gold).unionByName(recon), root, "service_desk_tests")[0]
 
 
 def stop_on_error(report: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from silverline.config import RAW_TABLES
+from silverline.plans.common import materialize
 from silverline.session import run_folder, use_utc
 from silverline.sources.catalog import column_catalog, export_sample, table_inventory, write_report_csv
 from silverline.sources.raw import read_raw
@@ -22,7 +23,7 @@ def table_inventory_job(spark: SparkSession, data_dir: str, prefix: str = "") ->
 
 def column_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column report, also written as one CSV file with a header."""
-    report = column_catalog(landed_tables(spark, data_dir))
+    report = materialize(spark, column_catalog(landed_tables(spark, data_dir)), "column_report")
     out = run_folder(spark, "column_catalog")
     write_report_csv(report.orderBy("table_name", "ordinal_position"), out)
     return report

@@ -94,13 +94,14 @@ def export_sample(tables: Mapping[str, DataFrame], out_dir: str | None,
                   n: int = 10) -> DataFrame:
     """Sample each non-empty table; optionally write one CSV (with header) per table.
 
+    The few sampled rows are checkpointed, so that each table is read once.
     Returns (table_name, row_no, first_value, row_json) for all samples.
     """
     frames = []
     for name in sorted(tables):
         df = tables[name]
-        sample = first_rows(df, n)
-        if out_dir is not None and sample.limit(1).count() > 0:
+        sample = first_rows(df, n).checkpoint()
+        if out_dir is not None and not sample.isEmpty():
             as_csv_safe(sample.drop("_row_json")).coalesce(1).write.mode("overwrite").option(
                 "header", "true").csv(f"{out_dir.rstrip('/')}/{name}")
         first = df.columns[0]
