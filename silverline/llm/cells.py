@@ -55,17 +55,18 @@ def connect(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
         np.minimum.at(labels, b, least)
 
 
-def links_in_cells(rows: DataFrame, matcher: Matcher) -> DataFrame:
+def links_in_cells(rows: DataFrame, matcher: Matcher, block_rows: int | None = None) -> DataFrame:
     """Matches within cells: ``id``, ``links`` (weights of its matches) and ``label`` (smallest connected id).
 
     ``rows`` has long ``cell``, ``id`` and ``weight``, boolean ``guest``
     and binary ``payload``.  An id may come several times; add its links.
+    A row is sent to every task of its block, so larger blocks shuffle less.
     """
     residents = F.when(~F.col("guest"), 1)
     sizes = rows.groupBy(F.col("cell").alias("of_cell")).agg(
         F.count(residents).alias("residents"), F.count(F.when(F.col("guest"), 1)).alias("guests"),
         F.sum(F.octet_length("payload")).alias("bytes")).where("residents > 0 and residents + guests > 1")
-    each = F.greatest(F.lit(1), F.least(F.lit(BLOCK_ROWS), F.floor(
+    each = F.greatest(F.lit(1), F.least(F.lit(block_rows or BLOCK_ROWS), F.floor(
         F.lit(BLOCK_BYTES) * (F.col("residents") + F.col("guests")) / F.greatest("bytes", F.lit(1)))))
     sizes = sizes.select("of_cell", F.ceil(F.col("residents") / each).cast("int").alias("own"),
                          F.ceil(F.col("guests") / each).cast("int").alias("more"))
@@ -89,15 +90,20 @@ def links_in_cells(rows: DataFrame, matcher: Matcher) -> DataFrame:
                 payloads = group.column(6).to_pylist()
                 one, two = np.flatnonzero(~second), np.flatnonzero(second)
                 within = group.column(1)[0] == group.column(2)[0]
-                links, labels = np.zeros(len(ids), np.int64), ids.copy()
+                links = np.zeros(len(ids), np.int64)
+                by_id = np.argsort(ids, kind="stable")
+                # The place of each row's smallest connected id among the sorted ids.
+                least = np.argsort(by_id, kind="stable")
                 right = one if within else two
                 for i, j in matcher([payloads[k] for k in one], None if within else [payloads[k] for k in two]):
                     a, b = one[i], right[j]
                     links += np.bincount(a, weights[b], len(ids)).astype(np.int64) + np.bincount(b, weights[a], len(ids)).astype(np.int64)
-                    connect(labels, a, b)
+                    merged = np.arange(len(ids))
+                    connect(merged, least[a], least[b])
+                    least = merged[least]  # rows joined by earlier matches move together
                 found = links > 0
                 if found.any():
-                    done.append((ids[found], links[found], labels[found]))
+                    done.append((ids[found], links[found], ids[by_id[least[found]]]))
             if sum(len(x[0]) for x in done[-1:]) > 5000 or len(done) > 500:
                 yield joined(done)
                 done = []

@@ -32,6 +32,8 @@ from silverline.plans.common import materialize
 
 #: Vectors per pivot that are aimed at, and the most pivots that are sent to all tasks.
 CELL, MOST_PIVOTS = 8000, 1000
+#: Vectors in a block of a cell, and how many of them are multiplied with another block at once.
+BLOCK, SLICE = 4000, 500
 
 
 def unit_vectors(lists: pa.Array, width: int) -> np.ndarray:
@@ -47,8 +49,10 @@ def cosine_matches(least: float):
     def matches(one: list[bytes], two: list[bytes] | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         a = np.frombuffer(b"".join(one)).reshape(len(one), -1)
         b = a if two is None else np.frombuffer(b"".join(two)).reshape(len(two), -1)
-        found = a @ b.T >= least
-        yield np.nonzero(np.triu(found, 1) if two is None else found)
+        for at in range(0, len(a), SLICE):
+            found = a[at:at + SLICE] @ b.T >= least
+            i, j = np.nonzero(np.triu(found, at + 1) if two is None else found)
+            yield i + at, j
 
     return matches
 
@@ -99,7 +103,7 @@ def vector_links(rows: DataFrame, key: str, vector: str, least: float = 0.9) ->
     if n:
         pivots = classes.orderBy(F.xxhash64("id"), "id").limit(min(MOST_PIVOTS, -(-n // CELL))).select("vector").toArrow()
         pivots = unit_vectors(pivots.column("vector").combine_chunks(), width)
-        found = materialize(spark, links_in_cells(in_cells(classes, pivots, least), cosine_matches(least)), "vector_links")
+        found = materialize(spark, links_in_cells(in_cells(classes, pivots, least), cosine_matches(least), BLOCK), "vector_links")
     links = found.groupBy(F.col("id").alias("of_id")).agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("label").alias("b")))
     classes = classes.join(links, F.col("id") == F.col("of_id"), "left").join(components, "id", "left").select(

@@ -70,8 +70,8 @@ def test_odd_and_missing_documents(odd_documents, no_documents):
 
 
 def test_vector_links_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(vectors, "CELL", 40)
-    monkeypatch.setattr("silverline.llm.cells.BLOCK_ROWS", 16)
+    for name, size in {"CELL": 40, "BLOCK": 16, "SLICE": 5}.items():
+        monkeypatch.setattr(vectors, name, size)
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(12, 8))
     x = centres[rng.integers(0, 12, 300)] + rng.normal(size=(300, 8)) * 0.25
