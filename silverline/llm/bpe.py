@@ -39,8 +39,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 NONE = np.int32(2**31 - 1)
 #: Longer rows merge all pairs of one rank in a round where that gives the same result.
 LONG = 256
-#: Pieces and cuttings that a worker remembers.
-REMEMBERED = 300_000
+#: Bytes of pieces and cuttings that a task remembers, and what Python adds to each.
+REMEMBERED, ENTRY = 32_000_000, 250
+#: Bytes of text, and token ids, worked on at once.
+TEXT_BYTES, IDS = 1_000_000, 500_000
 #: First bytes of characters that are certainly not white space.
 VISIBLE = np.array([32 < b < 127 or b > 0xC2 and b not in (0xE1, 0xE2, 0xE3) for b in range(256)])
 
@@ -103,12 +105,17 @@ class Vocabulary:
                  for k in range(1, len(token)) if token[:k] in self.ranks and token[k:] in self.ranks]
         self.pairs = PairTable(*np.array(pairs or [(0, 0, NONE)], np.int32).T)
         self.split = regex.compile(PATTERN)
-        self.known: dict[str, bytes] = {}  # pieces
-        self.cuttings: dict[bytes, bytes] = {}
+        self.forget()
         listed = [self.tokens.get(i, b"") for i in range(max(self.tokens) + 1)]
         self.token_sizes = np.array([len(t) for t in listed])
         self.token_bytes = np.frombuffer(b"".join(listed), np.uint8)
 
+    def forget(self) -> None:
+        """Drop what was encoded so far."""
+        self.known: dict[str, bytes] = {}  # pieces
+        self.cuttings: dict[bytes, bytes] = {}
+        self.remembered = 0
+
     def merge(self, rows: np.ndarray) -> np.ndarray:
         """The merged rows, padded with -1."""
         done = np.full_like(rows, -1)
@@ -163,12 +170,13 @@ class Vocabulary:
         """Encode pieces that are not known yet, in matrices of similar row length."""
         texts = sorted(pieces, key=len)
         codes = [p.encode("utf-8", "replace") for p in texts]
+        self.remembered += sum(map(len, codes)) * 2 + ENTRY * len(codes)
         lengths = np.fromiter(map(len, codes), np.int64, len(codes))
         order, at = np.argsort(lengths, kind="stable"), 0
         while at < len(order):
             width = int(lengths[order[at]])
             widest = max(width + 1, width * 5 // 4)
-            to = min(int(np.searchsorted(lengths[order], widest, "right")), at + max(1, 1_000_000 // widest))
+            to = min(int(np.searchsorted(lengths[order], widest, "right")), at + max(1, 250_000 // widest))
             rows = order[at:to] if width <= LONG else order[at:at + 1]
             initial = self.first[np.frombuffer(b"".join([codes[i] for i in rows]), np.uint8)]
             if width > LONG:
@@ -211,9 +219,10 @@ class Vocabulary:
         _, first, which = np.unique(Ranges(data).hashes(starts, ends), return_index=True, return_inverse=True)
         raw = data.tobytes()
         cuttings = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-        if len(self.known) + len(self.cuttings) > REMEMBERED:
-            self.known, self.cuttings = {}, {}
+        if self.remembered > REMEMBERED:
+            self.forget()
         new = [c for c in cuttings if c not in self.cuttings]
+        self.remembered += sum(map(len, new)) * 2 + ENTRY * len(new)
         self.cuttings.update(zip(new, self.encode_strings([c.decode("utf-8", "replace") for c in new])))
         ids = [self.cuttings[c] for c in cuttings]
         counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
@@ -232,25 +241,42 @@ def gather(flat: np.ndarray, counts: np.ndarray, which: np.ndarray) -> np.ndarra
     return flat[np.repeat(shift, sizes) + np.arange(sizes.sum())]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def vocabulary(rank_file: bytes) -> Vocabulary:
     """Built once per worker."""
     return Vocabulary(rank_file)
 
 
-def encode(docs: DataFrame, rank_file: bytes, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """The input rows in ``doc`` with their token ids in ``ids``."""
-    rows = nested(docs, keep, text=F.col(f"`{text}`"), ids=F.array().cast("array<int>"))
+def texts_from(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Byte strings that lie one after the other in ``data``."""
+    buffers = [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, buffers).cast(pa.binary())
+
+
+def encode(docs: DataFrame, rank_file: bytes, text: str = "text", keep: list[str] | None = None,
+           decoded: bool = False) -> DataFrame:
+    """The input rows in ``doc`` with their token ids in ``ids``.
+
+    With ``decoded``, the same worker turns the ids back into bytes, in a
+    column of that name.
+    """
+    rows = nested(docs, keep, text=F.col(f"`{text}`"), ids=F.array().cast("array<int>"), decoded=F.lit(b"").cast("binary"))
+    names = ["doc", "ids", "decoded"] if decoded else ["doc", "ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(rank_file)
-        for batch in batches:
-            for part, data, bounds in text_chunks(batch.column(1), 4_000_000):
-                ids, ends = words.encode(data, bounds)
-                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[part], lists], names=["doc", "ids"])
+        try:
+            for batch in batches:
+                for part, data, bounds in text_chunks(batch.column(1), TEXT_BYTES):
+                    ids, ends = words.encode(data, bounds)
+                    found = [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))]
+                    if decoded:
+                        found.append(texts_from(*words.decode(ids, ends)))
+                    yield pa.RecordBatch.from_arrays([batch.column(0)[part], *found], names=names)
+        finally:
+            words.forget()  # the worker lives on and serves other queries
 
-    return rows.select("doc", "text").mapInArrow(run, rows.select("doc", "ids").schema)
+    return rows.select("doc", "text").mapInArrow(run, rows.select(*names).schema)
 
 
 def decode(encoded: DataFrame, rank_file: bytes, ids: str = "ids") -> DataFrame:
@@ -261,13 +287,11 @@ def decode(encoded: DataFrame, rank_file: bytes, ids: str = "ids") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(rank_file)
         for batch in batches:
-            for part in slices(np.asarray(pc.list_value_length(batch.column(at))), 2_000_000):
+            for part in slices(np.asarray(pc.list_value_length(batch.column(at))), IDS):
                 rows = batch.slice(part.start, part.stop - part.start)
                 lists = rows.column(at)
                 bounds = np.asarray(lists.offsets)
-                data, ends = words.decode(np.asarray(lists.values)[bounds[0]:bounds[-1]], bounds - bounds[0])
-                buffers = [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)]
-                texts = pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
+                texts = texts_from(*words.decode(np.asarray(lists.values)[bounds[0]:bounds[-1]], bounds - bounds[0]))
                 yield pa.RecordBatch.from_arrays([*rows.columns, texts], names=[*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, schema)
@@ -286,7 +310,6 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the bytes they decode to, for every document."""
     ranks = read_rank_file()
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    rows = encode(docs, ranks, keep=["doc_id"]).select("doc.doc_id", "ids")
-    return decode(rows, ranks).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), digest(F.col("ids")).alias("ids_sha256"),
+    return encode(docs, ranks, keep=["doc_id"], decoded=True).select(
+        "doc.doc_id", F.size("ids").cast("long").alias("n_tokens"), digest(F.col("ids")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -96,16 +96,34 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train(x: np.ndarray, y: np.ndarray, rows: np.ndarray, classes: int, l1: float = 1e-4, l2: float = 1e-4,
+class SparseRows:
+    """Texts as the n-grams that they hold; only the rows asked for are spread out."""
+
+    def __init__(self, grams: list[np.ndarray], shares: list[np.ndarray], idf: np.ndarray):
+        self.grams, self.values, self.width = grams, [s * idf[g] for g, s in zip(grams, shares)], len(idf) + 1
+
+    def __getitem__(self, rows: np.ndarray) -> np.ndarray:
+        x = np.zeros((len(rows), self.width), np.float32)
+        for i, row in enumerate(rows):
+            x[i, self.grams[row]] = self.values[row]
+        x[:, -1] = 1
+        return x
+
+    def times(self, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return np.array([self.values[r] @ weights[self.grams[r]] + weights[-1] for r in rows]).reshape(-1, weights.shape[1])
+
+
+def train(x: SparseRows, y: np.ndarray, rows: np.ndarray, classes: int, l1: float = 1e-4, l2: float = 1e-4,
           rate: float = 0.5, epochs: int = 10, batch: int = 32, seed: int = 7) -> np.ndarray:
     """Weights by follow-the-regularised-leader on mini-batches of the given rows."""
-    z, n = (np.zeros((x.shape[1], classes)) for _ in range(2))
-    target, w, order = np.eye(classes)[y], np.zeros((x.shape[1], classes)), np.random.default_rng(seed)
+    z, n = (np.zeros((x.width, classes)) for _ in range(2))
+    target, w, order = np.eye(classes)[y], np.zeros((x.width, classes)), np.random.default_rng(seed)
     for _ in range(epochs):
         rows = order.permutation(rows)
         for at in range(0, len(rows), batch):
             part = rows[at:at + batch]
-            gradient = x[part].T @ (softmax(x[part] @ w) - target[part]) / len(part)
+            some = x[part]
+            gradient = some.T @ (softmax(some @ w) - target[part]) / len(part)
             grown = n + gradient * gradient
             z += gradient - (np.sqrt(grown) - np.sqrt(n)) / rate * w
             n = grown
@@ -126,8 +144,13 @@ def fit(docs: DataFrame, per_language: int = 400) -> Model | None:
     if not n:
         return None
     idf = np.log((1 + n) / (1 + frequency)).astype(np.float32) + 1
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
-    chosen = known.select("key", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    # Thinned to a few times the sample first, a common language sends few keys to the task that ranks them.
+    sizes = known.groupBy(F.col("lang").alias("of_lang")).agg(F.count("*").alias("texts"))
+    draw = F.shiftrightunsigned(F.xxhash64("key"), 11) / float(1 << 53)
+    likely = known.select("key", "lang").join(F.broadcast(sizes), F.col("lang") == F.col("of_lang")).where(  # one row per language
+        draw * F.col("texts") < 3 * per_language + 30)
+    order = Window.partitionBy("lang").orderBy(draw, "key")
+    chosen = likely.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
     chosen = chosen.select(F.col("key").alias("chosen")).distinct()
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,26 +171,24 @@ def fit(docs: DataFrame, per_language: int = 400) -> Model | None:
     languages = sorted({row["lang"] for row in sample})
     if not sample:
         return None
-    x = np.zeros((len(sample), (1 << BITS) + 1), np.float32)
-    for i, row in enumerate(sample):
-        x[i, np.frombuffer(row["grams"], np.uint16)] = np.frombuffer(row["shares"], np.float32)
     idf *= 10  # shares are small; the factor brings steps and penalties to a common scale
-    x[:, :-1] *= idf
-    x[:, -1] = 1
+    x = SparseRows([np.frombuffer(row["grams"], np.uint16) for row in sample],
+                   [np.frombuffer(row["shares"], np.float32) for row in sample], idf)
     y, every = np.array([languages.index(row["lang"]) for row in sample]), np.arange(len(sample))
     weights = train(x, y, every[every % 5 < 4], len(languages))
     held_back = every[every % 5 == 4]
-    temperature = best_temperature(x[held_back] @ weights, y[held_back])
+    temperature = best_temperature(x.times(weights, held_back), y[held_back])
     return Model(languages, (weights[:-1] * idf[:, None]).astype(np.float32), weights[-1], temperature)
 
 
 def identify(docs: DataFrame, model: Model | None, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """The input rows in ``doc`` with ``lang_pred`` and its probability ``score``."""
     rows = nested(docs, keep, text=F.col(f"`{text}`"), lang_pred=F.lit("").cast("string"), score=F.lit(0.0))
+    within = keep is None or text in keep  # then every text is sent once, among the row's own columns
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, part in text_parts(batch.column(1)):
+            for rows, part in text_parts(batch.column(0).field(text) if within else batch.column(1)):
                 names, scores = [UNKNOWN] * len(part), np.zeros(len(part))
                 if model:
                     chances = softmax(model.logits(part))
@@ -177,7 +198,7 @@ def identify(docs: DataFrame, model: Model | None, text: str = "text", keep: lis
                 yield pa.RecordBatch.from_arrays([batch.column(0)[rows], pa.array(names, pa.string()), pa.array(scores)],
                                                  names=["doc", "lang_pred", "score"])
 
-    return rows.select("doc", "text").mapInArrow(predict, rows.select("doc", "lang_pred", "score").schema)
+    return rows.select("doc", *[] if within else ["text"]).mapInArrow(predict, rows.select("doc", "lang_pred", "score").schema)
 
 
 def held_out(key: Column) -> Column:

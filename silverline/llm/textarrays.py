@@ -8,6 +8,7 @@ alone, never on its neighbours in a batch or on the worker.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,7 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes that part words: white space, or all ASCII signs but letters and digits.
 WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
-_base = 0x100000001B3
-_powers = np.ones(1, np.uint64)
-_inverses = np.ones(1, np.uint64)
+BASE = 0x100000001B3
 
 
 def slices(lengths: np.ndarray, most: int) -> Iterator[slice]:
@@ -51,23 +50,27 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    global _powers, _inverses
-    if len(_powers) < n:
-        inverse = np.uint64(pow(_base, -1, 1 << 64))
-        size = max(n, CHUNK_BYTES + 1)
-        _powers, _inverses = (np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(size, b, np.uint64)]))
-                              for b in (np.uint64(_base), inverse))
-    return _powers, _inverses
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """``BASE`` and its inverse to the powers from 0 to ``size``."""
+    each = (np.full(size + 1, b, np.uint64) for b in (BASE, pow(BASE, -1, 1 << 64)))
+    found = []
+    for factors in each:
+        factors[0] = 1
+        found.append(np.multiply.accumulate(factors, out=factors))
+    return tuple(found)
+
+
+#: Kept by a worker for chunks of the usual size; a longer text has powers of its own, freed with it.
+usual_powers = lru_cache(maxsize=1)(powers)
 
 
 class Ranges:
     """Hashes of any byte ranges of a chunk, equal for equal bytes wherever they stand."""
 
     def __init__(self, data: np.ndarray):
-        powers, self._inverses = _powers_to(len(data) + 1)
+        upward, self._inverses = usual_powers(CHUNK_BYTES) if len(data) <= CHUNK_BYTES else powers(len(data))
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)], out=self._sums[1:])
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * upward[:len(data)], out=self._sums[1:])
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
