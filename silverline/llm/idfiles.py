@@ -22,6 +22,7 @@ folder, and that an empty table.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -30,7 +31,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -45,10 +45,12 @@ MAGIC = b"TKEF"
 #: Count, smallest number, low bits, bytes of the high part.
 NUMBERS = struct.Struct("<QqIQ")
 SAMPLE = 256
-#: Token ids of a file (a longer document has a file of its own), and characters encoded at once.
+#: Token ids of a file (a longer document has a file of its own), and characters cut into words at once.
 FILE_IDS, PART_CHARS = 1_000_000, 200_000
-#: A space between two visible characters always starts a new piece for the tokenizer.
-SAFE_CUT = regex.compile(r"(?<=\S) (?=\S)")
+#: Bytes of encoded words that a task remembers.
+REMEMBERED = 32_000_000
+#: The tokenizer never joins a space before a visible character to what stands before it.
+WORD_START = re.compile(r"(?= \S)")
 
 
 class Ascending:
@@ -126,44 +128,56 @@ def pack(names: list[int | None], ids: list[np.ndarray], id_bytes: int) -> tuple
                                 np.concatenate(ids).astype(f"<u{id_bytes}").tobytes()])
 
 
+class Encoder:
+    """Encodes texts word by word, so that the tokenizer sees each word of a task once."""
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share out the cores
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, bytes] = {}
+        self.remembered = 0
+
+    def encode(self, text: str, end_id: int) -> np.ndarray:
+        """Token ids of a text, followed by the end id."""
+        found = []
+        for at in text_parts(text):
+            words = WORD_START.split(at)
+            new = [w for w in set(words) if w not in self.known]
+            for word, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else []):
+                self.known[word] = np.array(ids.ids, "<u4").tobytes()
+                self.remembered += 200 + 5 * len(word)
+            found += map(self.known.__getitem__, words)
+            if self.remembered > REMEMBERED:
+                self.forget()
+        return np.frombuffer(b"".join([*found, end_id.to_bytes(4, "little")]), "<u4")
+
+
 @lru_cache(maxsize=1)
-def tokenizer(definition: str) -> Tokenizer:
-    """Built once per worker; Spark's tasks share out the cores, so it takes one."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    found = Tokenizer.from_str(definition)
-    found.encode_special_tokens = True
-    return found
+def encoder(definition: str) -> Encoder:
+    """Built once per worker."""
+    return Encoder(definition)
 
 
 def text_parts(text: str) -> Iterator[str]:
-    """A text in parts that encode on their own to the same ids."""
+    """A long text in parts, each of which starts with a word."""
     at = 0
-    while len(text) - at > PART_CHARS:
-        cut = SAFE_CUT.search(text, at + PART_CHARS)
-        if cut is None:
-            break
+    while len(text) - at > PART_CHARS and (cut := WORD_START.search(text, at + PART_CHARS)):
         yield text[at:cut.start()]
         at = cut.start()
     yield text[at:]
 
 
-def encode_texts(words: Tokenizer, texts: list[str], end_id: int) -> list[np.ndarray]:
-    """Token ids of each text, followed by the end id."""
-    parts = [list(text_parts(t)) for t in texts]
-    flat, found = [p for ps in parts for p in ps], []
-    for rows in slices(np.array([len(p) + 1 for p in flat]), PART_CHARS):
-        found += [np.array(e.ids, np.uint32) for e in words.encode_batch_fast(flat[rows], add_special_tokens=False)]
-    each = iter(found)
-    return [np.concatenate([*[next(each) for _ in ps], np.array([end_id], np.uint32)]) for ps in parts]
-
-
 def write_ids(docs: DataFrame, path: str, definition: str, key: str = "doc_id", text: str = "text", end_id: int = 0) -> None:
     """Encode all texts in the order of ``key`` and write their files to the new folder ``path``."""
     id_bytes = 2 if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else 4
     rows = docs.select(F.col(f"`{key}`").cast("long").alias("key"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = tokenizer(definition)
+        words = encoder(definition)
         names, ids, held, before = [], [], 0, 0
 
         def packed() -> pa.RecordBatch:
@@ -173,8 +187,8 @@ def write_ids(docs: DataFrame, path: str, definition: str, key: str = "doc_id",
         for batch in batches:
             column = batch.column(1)
             for part in slices(np.asarray(pa.compute.binary_length(column)), PART_CHARS):
-                new = encode_texts(words, column[part].to_pylist(), end_id)
-                for name, own in zip(batch.column(0)[part].to_pylist(), new):
+                for name, text in zip(batch.column(0)[part].to_pylist(), column[part].to_pylist()):
+                    own = words.encode(text, end_id)
                     if ids and held + len(own) > FILE_IDS:
                         yield packed()
                         names, ids, held, before = [], [], 0, before + held
@@ -183,6 +197,7 @@ def write_ids(docs: DataFrame, path: str, definition: str, key: str = "doc_id",
                     held += len(own)
         if ids:
             yield packed()
+        words.forget()  # the worker lives on and serves other queries
 
     # Sorted texts are encoded and packed in one go; only packed files are stored before the earlier ids are known.
     order = "key", F.xxhash64("text")

@@ -19,6 +19,7 @@ table, give no rows; a deviation beyond 64 bits is NULL.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import Matrices
@@ -51,7 +52,8 @@ def fixed_point(vector: Column, width: int) -> Column:
 def row_blocks(rows: DataFrame, n: int, width: int) -> BlockMatrix:
     """Blocks of a matrix from ``index`` and ``row``, an array of doubles."""
     vectors = MLUtils.convertVectorColumnsFromML(rows.select("index", array_to_vector("row").alias("row")), "row")
-    return IndexedRowMatrix(vectors, n, width).toBlockMatrix(BLOCK_ROWS, width)
+    return IndexedRowMatrix(vectors, n, width).toBlockMatrix(BLOCK_ROWS, width).persist(
+        StorageLevel.MEMORY_AND_DISK)  # read several times; lost blocks are built again
 
 
 def covariance(centred: BlockMatrix, n: int) -> np.ndarray:
@@ -87,10 +89,9 @@ def whiten(rows: DataFrame, key: str, vector: str, most: int = 32) -> DataFrame:
     rows = marked(rows.select("key", fixed_point(F.col("vector"), width or 0).alias("x")), "whitening_rows")
     sums = [s for _, s in sorted(rows.select(F.posexplode("x")).groupBy("pos").agg(F.sum("col")).collect())]  # one per dimension
     apart = F.zip_with("x", F.lit(sums) if sums else F.array().cast("array<long>"), lambda x, s: x * n - s)
-    squares = F.aggregate("apart", F.lit(0).cast("decimal(38,0)"),
-                          lambda total, d: (total + (d.cast("decimal(19,0)") * d).cast("decimal(38,0)")).cast("decimal(38,0)"))
+    squares = F.aggregate("apart", F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
     rows = with_place(rows, "index").select("key", "index", apart.alias("apart")).select(
-        "key", "index", squares.try_cast("long").alias("deviation"),
+        "key", "index", squares.alias("deviation"),
         F.transform("apart", lambda d: d / F.lit(float(max(n, 1)))).alias("row"))
     variance = np.zeros((0, 0))
     if n and width:
