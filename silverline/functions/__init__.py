@@ -28,7 +28,7 @@ from silverline.functions.casting import (
     ntz_from_iso,
     iso_text_ok,
 )
-from silverline.functions.json import json_has_key, json_text_members
+from silverline.functions.json import is_json_object, json_has_key, json_text_members
 
 __all__ = [
     "active_flag", "clean_text", "first_json_array_item", "json_field_id",
@@ -36,5 +36,5 @@ __all__ = [
     "STATUS_LABELS", "decode", "name_uuid", "surrogate_key", "hours_between",
     "percent", "round_tenths", "bool_from_text", "bool_text_ok",
     "long_from_text", "long_text_ok", "ntz_from_iso", "iso_text_ok",
-    "json_text_members", "json_has_key",
+    "json_text_members", "json_has_key", "is_json_object",
 ]

@@ -34,6 +34,7 @@ from silverline.operators.joins import lookup
 from silverline.operators.quality import not_null, unique
 from silverline.plans.common import materialize, publish, require_empty
 from silverline.session import run_folder, use_utc
+from silverline.sources.keyed import KeyedTable
 from silverline.sources.raw import read_raw
 from silverline.sources.store import append_rows
 
@@ -167,6 +168,17 @@ def _stored_ids(existing: DataFrame, people: DataFrame) -> DataFrame:
 def staff_golden_record(bronze: DataFrame, as_of: datetime, existing: DataFrame | None = None,
                         stage: Callable[[DataFrame], DataFrame] | None = None,
                         use_watermark: bool = True) -> DataFrame:
+    """The staff table after a load: see :func:`staff_batch`."""
+    return merge_staff(existing, staff_batch(bronze, as_of, existing, stage, use_watermark))
+
+
+def merge_staff(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Batch rows replace stored rows of the same person, whose staff ID and first load time stay."""
+    return merge_upsert(existing, batch, ["ms_graph_id"], preserve=["staff_id", "_loaded_at"])
+
+
+def staff_batch(bronze: DataFrame, as_of: datetime, existing: DataFrame | None = None,
+                stage: Callable[[DataFrame], DataFrame] | None = None, use_watermark: bool = True) -> DataFrame:
     """One golden staff row per internal person; incremental when ``existing`` is given.
 
     Incremental runs read only rows extracted after the stored high-water
@@ -211,9 +223,7 @@ def staff_golden_record(bronze: DataFrame, as_of: datetime, existing: DataFrame
         "display_name", "job_title", "department", manager.alias("manager_staff_id"), "phone",
         "is_active", "_source_updated_at", ts.alias("_loaded_at"), ts.alias("_updated_at"),
     )
-    if existing is not None:
-        out = stage(out)
-    return merge_upsert(existing, out, ["ms_graph_id"], preserve=["staff_id", "_loaded_at"])
+    return out if existing is None else stage(out)
 
 
 def staff_xref(staff: DataFrame, as_of: datetime, existing: DataFrame | None = None) -> DataFrame:
@@ -308,14 +318,10 @@ def staff_incremental(spark: SparkSession, data_dir: str, cutover: datetime = IN
                       as_of: datetime = AS_OF) -> DataFrame:
     """Stored state from rows extracted before ``cutover``, then one incremental merge."""
     bronze = _bronze(spark, data_dir)
-    stored = materialize(
-        spark,
-        staff_golden_record(bronze.where(F.col("_airbyte_extracted_at") < utc_timestamp(cutover)), cutover,
-                            stage=written_batch),
-        "silver_staff_state",
-    )
-    return materialize(spark, staff_golden_record(bronze, as_of, existing=stored, stage=written_batch),
-                       "silver_staff")
+    table = KeyedTable(spark, run_folder(spark, "silver_staff"), ["ms_graph_id"])
+    early = bronze.where(F.col("_airbyte_extracted_at") < utc_timestamp(cutover))
+    stored = table.merge(written_batch(staff_batch(early, cutover, stage=written_batch)))
+    return table.merge(staff_batch(bronze, as_of, existing=stored, stage=written_batch), merge_staff)
 
 
 def staff_golden_record_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,14 +39,15 @@ from silverline.functions import (
     round_tenths,
 )
 from silverline.functions.codes import FINISHED_LABELS, KNOWN_STATUS_LABELS, OPEN_LABELS
-from silverline.functions.numbers import elapsed_micros, hours_between, micros_to_hours, sum_micros
+from silverline.functions.numbers import hours_between, micros_to_hours
 from silverline.functions.times import date_literal, ntz_timestamp
 from silverline.operators.dedupe import latest_per_key
 from silverline.operators.incremental import after_watermark, high_water_mark, merge_upsert
 from silverline.operators.quality import accepted_values, not_null, unique
 from silverline.operators.timeseries import fill_calendar, running_total
 from silverline.plans.common import materialize, publish, require_empty
-from silverline.session import use_utc
+from silverline.session import run_folder, use_utc
+from silverline.sources.keyed import KeyedTable
 from silverline.sources.raw import read_raw
 
 # The twenty JSON members of a ticket version, in bronze column order.
@@ -99,6 +100,10 @@ DAILY_COLUMNS = [
     "high_urgent_tickets_created", "pct_resolved_same_day", "_gold_built_at",
 ]
 
+# Counts by day that add up over tickets; those with an underscore only serve to derive others.
+DAY_MEASURES = ["tickets_created", "escalated_tickets_created", "high_urgent_tickets_created", "_same_day",
+                "_opened", "tickets_resolved", "_res_us", "tickets_closed", "_released"]
+
 SLA_COLUMNS = [
     "period_start", "period_type", "group_id", "category", "total_tickets",
     "resolution_sla_met", "resolution_sla_breached", "resolution_sla_pct",
@@ -146,13 +151,18 @@ def bad_fields(bronze: DataFrame, codes_fit: bool = False) -> Column:
     return F.filter(F.array(*items), lambda s: s["_bad"])
 
 
+def ticket_key(ticket_id: Column) -> Column:
+    """One text per ticket however its number is written (7, "007"); an unreadable id stands for itself."""
+    return F.coalesce(long_from_text(ticket_id).cast("string"), ticket_id)
+
+
 def current_versions(bronze: DataFrame) -> DataFrame:
     """Each ticket's current version (latest emission, tie by greater record ID).
 
     Adds ``_bad`` (the uncastable fields of that version).
     """
     keyed = bronze.where(F.col("ticket_id").isNotNull()).drop("_raw_json")  # not carried through the shuffle
-    current = latest_per_key(keyed, ["ticket_id"], [F.col("_airbyte_emitted_at").desc_nulls_last(),
+    current = latest_per_key(keyed, [ticket_key(F.col("ticket_id"))], [F.col("_airbyte_emitted_at").desc_nulls_last(),
                                                     F.col("_airbyte_ab_id").desc_nulls_last()])
     return current.withColumn("_bad", bad_fields(current, codes_fit=True))
 
@@ -273,43 +283,43 @@ def daily_metrics(silver: DataFrame, as_of: datetime, backlog: str = "current")
     creation date until its ``greatest(created, updated)`` date unless it
     is still open.  Both are running sums of per-day deltas.
 
-    One pass: each ticket emits up to three dated events (created,
-    updated, released) and a single aggregate by day computes every
-    measure; the calendar spine and the running sum then work on one row
-    per day.
+    One pass over the tickets gives counts by day; the calendar spine and
+    the running sum then work on one row per day.
+    """
+    return metrics_by_day(day_measures(silver), as_of, backlog)
+
+
+def day_measures(silver: DataFrame) -> DataFrame:
+    """Counts by ``day`` from which the daily KPIs follow, as one row per day with any event.
+
+    Each ticket emits up to three dated events (created, updated,
+    released).  The counts of two sets of tickets add up to those of both;
+    a column ``sign`` of -1 takes a ticket's share back.
     """
+    created, updated = "to_date(created_at)", "to_date(updated_at)"
+    events = silver.selectExpr(
+        f"""inline(array(struct({created} as day, 'created' as event), struct({updated} as day, 'updated' as event),
+            struct(if(status_label not in {OPEN_LABELS} and created_at is not null, if({created} > {updated}, {created}, {updated}), null) as day,
+                   'released' as event)))""",
+        "status_label", "priority_label", "is_escalated", f"status_label in {FINISHED_LABELS} and {created} = {updated} as same_day",
+        "timestampdiff(microsecond, created_at, updated_at) as micros", "sign" if "sign" in silver.columns else "1 as sign")
+    conditions = {
+        "tickets_created": "event = 'created'", "escalated_tickets_created": "event = 'created' and is_escalated",
+        "high_urgent_tickets_created": "event = 'created' and priority_label in ('High', 'Urgent')",
+        "_same_day": "event = 'created' and same_day", "_opened": f"event = 'created' and status_label in {OPEN_LABELS}",
+        "tickets_resolved": "event = 'updated' and status_label = 'Resolved'",
+        "tickets_closed": "event = 'updated' and status_label = 'Closed'", "_released": "event = 'released'",
+    }
+    counts = {name: F.expr(f"sum(if({condition}, sign, 0))") for name, condition in conditions.items()}
+    counts["_res_us"] = F.expr(f"sum(if({conditions['tickets_resolved']}, cast(sign * micros as decimal(20,0)), null))")
+    return events.where("day is not null").groupBy("day").agg(*[counts[m].alias(m) for m in DAY_MEASURES])
+
+
+def metrics_by_day(per_day: DataFrame, as_of: datetime, backlog: str = "current") -> DataFrame:
+    """The KPIs of :func:`daily_metrics` from the counts of :func:`day_measures`."""
     if backlog not in ("current", "historical"):
         raise ValueError("backlog must be 'current' or 'historical'")
-    label = F.col("status_label")
-    c, u = F.to_date("created_at"), F.to_date("updated_at")
-    finished, resolved, closed = label.isin(*FINISHED_LABELS), label == "Resolved", label == "Closed"
-    released = ~_is_open(label) & u.isNotNull()
-    events = silver.select(
-        F.inline(F.array(
-            F.struct(c.alias("day"), F.lit("c").alias("kind")),
-            F.struct(u.alias("day"), F.lit("u").alias("kind")),
-            F.struct(F.when(released, F.greatest(c, u)).alias("day"), F.lit("g").alias("kind")),
-        )),
-        label.alias("status_label"), F.col("is_escalated"), F.col("priority_label"),
-        (finished & (u == c)).alias("_same_day"),
-        elapsed_micros(F.col("updated_at"), F.col("created_at")).alias("_us"),
-    ).where(F.col("day").isNotNull())
-    kind = F.col("kind")
-    is_c, is_u = kind == "c", kind == "u"
-    per_day = events.groupBy("day").agg(
-        F.count_if(is_c).alias("tickets_created"),
-        F.count_if(is_c & F.col("is_escalated")).alias("escalated_tickets_created"),
-        F.count_if(is_c & F.col("priority_label").isin("High", "Urgent")).alias("high_urgent_tickets_created"),
-        F.count_if(is_c & F.col("_same_day")).alias("_same_day"),
-        F.count_if(is_c & _is_open(F.col("status_label"))).alias("_opened"),
-        F.count_if(is_u & (F.col("status_label") == "Resolved")).alias("tickets_resolved"),
-        sum_micros(F.when(is_u & (F.col("status_label") == "Resolved"), F.col("_us"))).alias("_res_us"),
-        F.count_if(is_u & (F.col("status_label") == "Closed")).alias("tickets_closed"),
-        F.count_if(kind == "g").alias("_released"),
-    )
-    measures = ["tickets_created", "escalated_tickets_created", "high_urgent_tickets_created", "_same_day",
-                "_opened", "tickets_resolved", "_res_us", "tickets_closed", "_released"]
-    daily = fill_calendar(per_day, "day", date_literal(as_of), measures, name="metric_date",
+    daily = fill_calendar(per_day, "day", date_literal(as_of), DAY_MEASURES, name="metric_date",
                           starts=F.col("tickets_created") > 0)
     delta = F.col("_opened") if backlog == "current" else F.col("tickets_created") - F.col("_released")
     daily = running_total(daily.withColumn("_delta", delta), "metric_date", "_delta", "open_ticket_backlog")
@@ -345,7 +355,7 @@ def open_backlog_by_group(silver: DataFrame, as_of: datetime, backlog: str = "cu
         raise ValueError("backlog must be 'current' or 'historical'")
     label = F.col("status_label")
     c, u = F.to_date("created_at"), F.to_date("updated_at")
-    released = ~_is_open(label) & u.isNotNull()
+    released = ~_is_open(label) & u.isNotNull() & c.isNotNull()
     events = silver.where(F.col("group_id").isNotNull()).select(
         "group_id", _is_open(label).alias("_open"),
         F.inline(F.array(
@@ -441,28 +451,33 @@ def silver_tickets_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
     The current versions are written once; the silver table (castable
     versions) and the quarantine (the rest, with their bad fields) both
-    read that table, so the raw JSON is parsed once.  Labels outside the
-    mapped set are a warning only (see the checks module).
+    read that table, so the raw JSON is parsed once.  Tickets with labels
+    outside the mapped set are listed in a table of warnings.
     """
     current = materialize(spark, current_versions(load_bronze(spark, data_dir)), "ticket_current_versions")
     materialize(spark, quarantine_from_current(current), "ticket_quarantine")
     silver = materialize(spark, silver_from_current(current, as_of), "silver_tickets")
     require_empty(not_null(silver, "ticket_id"), "silver_tickets.ticket_id not null")
     require_empty(unique(silver, "ticket_id"), "silver_tickets.ticket_id unique")
+    materialize(spark, label_warnings(silver), "ticket_label_warnings")
     return silver
 
 
 def silver_tickets_incremental_job(spark: SparkSession, data_dir: str, cutover: datetime = INCREMENTAL_CUTOVER,
                                    as_of: datetime = AS_OF) -> DataFrame:
-    """Stored silver from versions emitted before ``cutover``, then one incremental merge."""
+    """Stored silver from versions emitted before ``cutover``, then one incremental merge.
+
+    The merge rewrites only the parts of the stored table that hold tickets of the batch.
+    """
     bronze = load_bronze(spark, data_dir)
     early = bronze.where(F.col("_airbyte_emitted_at") < ntz_timestamp(cutover))
-    stored = materialize(spark, silver_tickets(early, cutover), "silver_tickets_state")
+    table = KeyedTable(spark, run_folder(spark, "silver_tickets"), ["ticket_id"])
+    stored = table.merge(materialize(spark, silver_tickets(early, cutover), "silver_tickets_state"))
     mark = high_water_mark(stored, "updated_at")
     late = after_watermark(bronze, ntz_from_iso(F.col("updated_at")), mark)
     current = materialize(spark, current_versions(late), "ticket_current_versions")
     materialize(spark, quarantine_from_current(current), "ticket_quarantine")
-    return materialize(spark, silver_from_current(current, as_of, existing=stored), "silver_tickets")
+    return table.merge(materialize(spark, silver_from_current(current, as_of), "silver_tickets_batch"))
 
 
 def quarantine_ticket_casts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -511,7 +526,7 @@ def open_backlog_by_group_historical_job(spark: SparkSession, data_dir: str, as_
 
 
 def label_warnings(silver: DataFrame) -> DataFrame:
-    """Silver tickets whose status label is outside the four known states (warning)."""
+    """Silver tickets whose status label is outside the four known states."""
     return accepted_values(silver, "status_label", KNOWN_STATUS_LABELS).select(
         "ticket_id", "status_code", "status_label")
 
@@ -545,7 +560,6 @@ def evolved_ticket_fields(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def bronze_tickets_evolved_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store old versions, append new versions with added columns, read with schema merging."""
-    from silverline.session import run_folder
     from silverline.sources.landing import evolve_schema
     from silverline.sources.store import read_table
 

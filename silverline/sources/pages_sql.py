@@ -7,7 +7,7 @@ def _chosen(stream_filter: str) -> str:
     return f"""
 SELECT * FROM (
     SELECT *, {_OK} AS ok,
-           row_number() OVER (PARTITION BY sync_id, page_no ORDER BY {_OK} DESC, fetched_at DESC, md5(body) DESC) AS rn
+           row_number() OVER (PARTITION BY sync_id, page_no ORDER BY {_OK} DESC, fetched_at DESC, body DESC) AS rn
     FROM api_page_log WHERE {stream_filter}
 ) WHERE rn = 1 AND ok
 """
@@ -52,7 +52,7 @@ AUDIT_SYNC_PAGES_SQL = f"""
 WITH p AS (SELECT *, {_OK} AS ok FROM api_page_log),
 landed AS (
     SELECT sync_id, max(stream) AS stream, count(DISTINCT page_no) AS pages, count(*) AS landed_rows,
-           count(DISTINCT CASE WHEN NOT ok THEN page_no END) AS bad_pages, max(page_no) AS max_page,
+           count(DISTINCT page_no) - count(DISTINCT CASE WHEN ok THEN page_no END) AS bad_pages, max(page_no) AS max_page,
            count(DISTINCT CASE WHEN page_no >= 1 THEN page_no END) AS present, min(fetched_at) AS first_fetched_at
     FROM p GROUP BY sync_id
 ),
