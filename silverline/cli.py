@@ -18,6 +18,8 @@ MODULES = (
     "silverline.plans.staff", "silverline.plans.tickets", "silverline.plans.crm", "silverline.plans.hr",
     "silverline.plans.people", "silverline.plans.groups", "silverline.plans.reports", "silverline.plans.checks",
     "silverline.plans.catalog", "silverline.plans.builds", "silverline.plans.history", "silverline.plans.publish",
+    "silverline.plans.ticket_loads", "silverline.plans.reconcile", "silverline.plans.accounts", "silverline.plans.payloads",
+    "silverline.plans.support_profiles", "silverline.plans.organization", "silverline.plans.demand", "silverline.plans.resumable",
     "silverline.sources.pages",
 )
 

@@ -73,3 +73,24 @@ def running_total(daily: DataFrame, order_col: str, value_col: str, out: str, by
     """Cumulative sum of ``value_col`` in ``order_col`` order (one row per day, per ``by`` value)."""
     w = Window.partitionBy(*by).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.withColumn(out, F.sum(value_col).over(w))
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def sums_before(events: DataFrame, probes: DataFrame, key: str, at: str, measures: Sequence[str]) -> DataFrame:
+    """Every probe with the sums of ``measures`` over the events of its key strictly before it.
+
+    ``at`` holds microseconds.  Whole days are summed first and added up over
+    one row per key and day; only events of the probe's own day are then
+    ordered one by one, so a key that holds most events is split by day.
+    """
+    rows = events.select(key, at, *measures, F.lit(False).alias("_asks")).unionByName(
+        probes.withColumn("_asks", F.lit(True)), allowMissingColumns=True).withColumn("_day", F.floor(F.col(at) / DAY_MICROS))
+    days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = rows.groupBy(key, "_day").agg(*[F.sum(m).alias(m) for m in measures]).select(
+        key, "_day", *[F.sum(m).over(days).alias(f"_{m}") for m in measures])
+    same_day = Window.partitionBy(key, "_day").orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    found = rows.withColumns({m: F.sum(m).over(same_day) for m in measures}).where("_asks").join(earlier_days, [key, "_day"])
+    total = {m: F.coalesce(m, F.lit(0)) + F.coalesce(f"_{m}", F.lit(0)) for m in measures}
+    return found.select(*probes.columns, *[value.alias(m) for m, value in total.items()])

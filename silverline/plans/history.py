@@ -51,16 +51,20 @@ def ticket_status_history(bronze: DataFrame, as_of: datetime) -> DataFrame:
         hours_between(F.coalesce("ended_at", ntz_timestamp(as_of)), F.col("started_at"))))
 
 
+def staff_states(bronze: DataFrame) -> DataFrame:
+    """The cleaned fields of every person at each directory sync that saw them."""
+    users = staff.internal_only(bronze.withColumn("ms_graph_id", F.trim("user_id")))
+    states = latest_per_key(users, ["ms_graph_id", "_airbyte_extracted_at"], [F.col("_airbyte_raw_id").desc_nulls_last()])
+    return staff.clean_staff_fields(states.withColumn("email", normalize_email("mail", "user_principal_name")))
+
+
 def staff_changes(bronze: DataFrame) -> DataFrame:
     """One row per person, directory sync and field whose cleaned value differs from the sync before.
 
     Guests, external principals and rows without an ID or principal name
     are ignored.  A person's first state is no change.
     """
-    users = staff.internal_only(bronze.withColumn("ms_graph_id", F.trim("user_id")))
-    states = latest_per_key(users, ["ms_graph_id", "_airbyte_extracted_at"], [F.col("_airbyte_raw_id").desc_nulls_last()])
-    fields = staff.clean_staff_fields(states.withColumn("email", normalize_email("mail", "user_principal_name")))
-    fields = fields.withColumnRenamed("_manager_graph_id", "manager_ms_graph_id")
+    fields = staff_states(bronze).withColumnRenamed("_manager_graph_id", "manager_ms_graph_id")
     values = F.struct(*[F.col(c).cast("string").alias(c) for c in CHANGE_FIELDS])
     states = fields.select("ms_graph_id", F.col("_source_updated_at").alias("changed_at"), values.alias("new"))
     before = F.lag(F.struct("changed_at", "new")).over(Window.partitionBy("ms_graph_id").orderBy("changed_at"))

@@ -8,7 +8,7 @@ their own names, so tests can compare the Spark jobs with it.
 
 from __future__ import annotations
 
-from silverline.plans import crm_sql, reports_sql, staff_sql, tickets_sql
+from silverline.plans import crm_sql, organization_sql, reports_sql, staff_sql, tickets_sql
 from silverline.sources import catalog_sql, pages_sql
 
 
@@ -86,5 +86,9 @@ def reference_sql() -> dict[str, str]:
         "xref_system_names": reports_sql.XREF_SYSTEM_NAMES_SQL,
         "layer_reconciliation": reports_sql.LAYER_RECONCILIATION_SQL,
         "run_checks": reports_sql.RUN_CHECKS_SQL,
+        "org_chart": organization_sql.ORG_CHART_SQL,
+        "merge_duplicate_staff": organization_sql.MERGE_DUPLICATE_STAFF_SQL,
+        "department_support_demand": organization_sql.DEPARTMENT_SUPPORT_DEMAND_SQL,
+        "ticket_features": organization_sql.TICKET_FEATURES_SQL,
         "mean_time_to_first_response": reports_sql.MEAN_TIME_TO_FIRST_RESPONSE_SQL,
     }

@@ -50,16 +50,19 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version}"
 
 
-def write_version(df: DataFrame, root: str, version: int) -> str:
+def write_version(df: DataFrame, root: str, version: int, accept: Callable[[DataFrame], None] | None = None) -> str:
     """Write ``df`` as version ``version`` of the table at ``root``.
 
     The data folder is overwritten (a retried write of the same version
     gives the same result) and only then is the version appended to the
-    commit log, so readers never see a half-written version.
+    commit log, so readers never see a half-written version.  ``accept``
+    gets the written rows first; if it raises, the version stays invisible.
     """
     path = version_path(root, version)
     df.write.mode("overwrite").parquet(path)
     spark = df.sparkSession
+    if accept is not None:
+        accept(read_table(spark, path))
     spark.range(1).select(F.lit(version).cast("long").alias("version")).write.mode("append").parquet(
         f"{root.rstrip('/')}/_commits")
     return path
@@ -76,11 +79,15 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     return None if v is None else spark.read.parquet(version_path(root, v))
 
 
-def update_versioned(spark: SparkSession, root: str, change: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
-    """Write ``change(stored table)`` as the next version; ``change`` gets None where nothing is stored yet."""
+def update_versioned(spark: SparkSession, root: str, change: Callable[[DataFrame | None], DataFrame],
+                     accept: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Write ``change(stored table)`` as the next version; ``change`` gets None where nothing is stored yet.
+
+    ``accept`` may refuse the new version by raising, see :func:`write_version`.
+    """
     version = latest_version(spark, root)
     stored = None if version is None else read_table(spark, version_path(root, version))
-    return read_table(spark, write_version(change(stored), root, (version or 0) + 1))
+    return read_table(spark, write_version(change(stored), root, (version or 0) + 1, accept))
 
 
 def append_rows(spark: SparkSession, path: str, rows: DataFrame, new_by: Sequence[str] = ()) -> DataFrame:
