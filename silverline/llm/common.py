@@ -19,6 +19,17 @@ def hash_part(key: Column, parts: int) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % parts
 
 
+def drawn(rows: DataFrame, most: int, *ties: str) -> DataFrame:
+    """The ``most`` rows with the least hash of their ``key`` (all, if there are fewer), for a bounded sample.
+
+    The rows are counted and thinned by their hash first, so few more than
+    ``most`` reach the task that ranks them, however many partitions there are.
+    """
+    place = F.xxhash64("key")
+    share = (most + 10 * most**0.5 + 30) / max(1, rows.count())
+    return rows.where(place / float(1 << 64) + 0.5 < share).orderBy(place, "key", *ties).limit(most)
+
+
 #: Rows of a key table that every executor can hold in memory beside its tasks.
 BROADCAST_ROWS = 500_000
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.llm.common import hash_part, nested
+from silverline.llm.common import drawn, hash_part, nested
 from silverline.llm.textarrays import Words, sums_by_text, text_chunks
 from silverline.plans.common import materialize
 
@@ -180,7 +180,7 @@ def measured(docs: DataFrame, text: str = "text", keep: list[str] | None = None)
 def fit(rows: DataFrame, labels: DataFrame, most_labelled: int = 20000) -> AdditiveModel | None:
     """A model from ``key`` and ``measures`` of documents and ``key`` and ``good`` of labels."""
     labels = labels.groupBy("key").agg(F.max("good").alias("good")).where("good is not null")
-    known = rows.join(labels, "key").orderBy(F.xxhash64("key"), "key", "measures").limit(most_labelled).select("measures", "good").collect()
+    known = drawn(rows.join(labels, "key"), most_labelled, "measures").select("measures", "good").collect()
     if not known:
         return None
     return train(np.array([r["measures"] for r in known]), np.array([float(r["good"]) for r in known]))

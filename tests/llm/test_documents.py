@@ -10,6 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from silverline.llm import bpe, hosts, language, mixing, quality, toxicity
+from silverline.llm.common import drawn
 from silverline.llm.textarrays import text_chunks
 from tests.llm.conftest import WORDS
 
@@ -148,3 +149,10 @@ def test_odd_and_missing_rows_keep_their_columns(spark, odd_documents, no_docume
         for stage in (hosts.keep_good_documents, language.with_known_language, mixing.mixed_documents):
             assert stage(docs).columns == docs.columns
             stage(docs).collect()
+
+
+def test_samples_hold_the_rows_of_least_hash(spark):
+    rows = spark.range(20000).select(F.col("id").alias("key"))
+    for most in (0, 7, 500, 30000):
+        assert drawn(rows, most).collect() == rows.orderBy(F.xxhash64("key"), "key").limit(most).collect()
+    assert drawn(rows.where("key < 0"), 5).isEmpty()
