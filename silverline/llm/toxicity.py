@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.llm.common import hash_part, nested
+from silverline.llm.common import drawn, hash_part, nested
 from silverline.llm.textarrays import SIGNS, Words, text_chunks
 from silverline.plans.common import materialize
 
@@ -140,10 +140,9 @@ def fit(docs: DataFrame, labels: DataFrame, most_toxic: int = 4000, most_unlabel
     if not toxic:
         return None
     prior = min(0.9, toxic / known)
-    draw = lambda keys, n: keys.orderBy(F.xxhash64("key"), "key").limit(n)
     confirmed = labels.where("toxic > 0").select("key")
-    positives = draw(confirmed, most_toxic).withColumn("toxic", F.lit(True))
-    others = draw(docs.select("key").join(confirmed, "key", "left_anti"), most_unlabelled).withColumn("toxic", F.lit(False))
+    positives = drawn(confirmed, most_toxic).withColumn("toxic", F.lit(True))
+    others = drawn(docs.select("key").join(confirmed, "key", "left_anti"), most_unlabelled).withColumn("toxic", F.lit(False))
     chosen = materialize(spark, positives.unionByName(others).withColumnRenamed("key", "chosen"), "toxicity_keys")
     # At most most_toxic + most_unlabelled short rows, so they may be broadcast.
     sample = docs.join(F.broadcast(chosen), F.col("key") == F.col("chosen")).select("key", "text", "toxic")
