@@ -1,11 +1,13 @@
 """Command line: run one job over a folder of landed tables.
 
     python -m silverline list
-    python -m silverline run <job> <data_dir> [--out PATH] [--show N]
+    python -m silverline run <job> <data_dir> [--out PATH] [--show N] [--built PATH] [--target PATH]
 
 Jobs are the ``*_job`` functions of the plan and source modules; their
 names drop the suffix (``daily_ticket_metrics``, ``staff_golden_record``).
 With ``--out`` the result is written as Parquet, otherwise rows are shown.
+``--target`` names the folder that a job keeps its stored tables in, and
+``--built`` the folder of a daily build that a dashboard report reads.
 """
 
 from __future__ import annotations
@@ -44,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir")
     run.add_argument("--out", help="write the result as Parquet to this path")
     run.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    run.add_argument("--target", help="folder of the job's stored tables")
+    run.add_argument("--built", help="folder of a daily build to report on")
     run.add_argument("--master", default=None, help="Spark master (default: from the environment)")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -54,10 +58,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'list'")
+    folders = {name: path for name, path in (("target", args.target), ("built", args.built)) if path}
+    unknown = sorted(set(folders) - set(inspect.signature(jobs[args.job]).parameters))
+    if unknown:
+        parser.error(f"{args.job} takes no --{unknown[0]}")
     from silverline.session import build_session
 
     spark = build_session(f"silverline-{args.job}", master=args.master)
-    result = jobs[args.job](spark, args.data_dir)
+    result = jobs[args.job](spark, args.data_dir, **folders)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

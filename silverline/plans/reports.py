@@ -19,6 +19,7 @@ from silverline.functions.times import date_literal
 from silverline.operators.joins import combine_rows
 from silverline.plans.common import materialize
 from silverline.sources.raw import read_raw
+from silverline.sources.store import read_stored
 
 
 def ordered_daily(daily: DataFrame) -> DataFrame:
@@ -208,81 +209,84 @@ def mean_time_to_first_response(silver: DataFrame, stats: DataFrame) -> DataFram
 
 # ---------------------------------------------------------------- jobs
 
-def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
+# Dashboards give ``built``, the folder of a daily build, and read its stored tables instead of the landed rows.
+def _silver(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
     from silverline.plans.tickets import silver_full_load
-    return silver_full_load(spark, data_dir)
+    return read_stored(spark, f"{built}/silver_tickets") if built else silver_full_load(spark, data_dir)
 
 
-def _summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def _summary(spark: SparkSession, data_dir: str, built: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
     from silverline.plans.tickets import ticket_summary
-    return ticket_summary(_silver(spark, data_dir), as_of)
+    return read_stored(spark, f"{built}/ticket_summary") if built else ticket_summary(_silver(spark, data_dir), as_of)
 
 
-def _daily(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def _daily(spark: SparkSession, data_dir: str, built: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
     from silverline.plans.tickets import daily_metrics
-    return daily_metrics(_silver(spark, data_dir), as_of)
+    return read_stored(spark, f"{built}/daily_ticket_metrics") if built else daily_metrics(_silver(spark, data_dir), as_of)
 
 
-def _sla(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def _sla(spark: SparkSession, data_dir: str, built: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
     from silverline.plans.tickets import sla_performance
-    return sla_performance(_silver(spark, data_dir), as_of)
+    return read_stored(spark, f"{built}/sla_performance") if built else sla_performance(_silver(spark, data_dir), as_of)
 
 
-def open_by_priority_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_by_priority_job(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
     """Open tickets per priority label with breach counts, largest first."""
-    return open_by_priority(_summary(spark, data_dir))
+    return open_by_priority(_summary(spark, data_dir, built))
 
 
-def volume_trend_weekly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_trend_weekly_job(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
     """Tickets created, resolved and closed per week for the latest twelve weeks."""
-    return volume_trend(_daily(spark, data_dir), "week", 12)
+    return volume_trend(_daily(spark, data_dir, built), "week", 12)
 
 
-def volume_trend_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_trend_monthly_job(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
     """Tickets created, resolved and closed per month with the mean open backlog."""
-    return volume_trend_monthly(_daily(spark, data_dir))
+    return volume_trend_monthly(_daily(spark, data_dir, built))
 
 
-def sla_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def sla_trend_job(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
     """Overall SLA compliance for the latest twelve months and ten weeks."""
-    return sla_trend(_sla(spark, data_dir))
+    return sla_trend(_sla(spark, data_dir, built))
 
 
-def breached_tickets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def breached_tickets_job(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
     """The first ten open tickets past their resolution deadline, by ticket ID."""
-    return breached_tickets(_summary(spark, data_dir))
+    return breached_tickets(_summary(spark, data_dir, built))
 
 
-def kpi_cards_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def kpi_cards_job(spark: SparkSession, data_dir: str, built: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
     """Dashboard headline numbers: open tickets, mean resolution hours, latest-month SLA, last-day volume."""
     from silverline.plans.tickets import sla_performance, ticket_summary
+    if built:
+        return kpi_cards(_summary(spark, data_dir, built), _silver(spark, data_dir, built), _sla(spark, data_dir, built), as_of)
     silver = materialize(spark, _silver(spark, data_dir), "silver_tickets")
     return kpi_cards(ticket_summary(silver, as_of), silver, sla_performance(silver, as_of), as_of)
 
 
-def open_breakdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_breakdown_job(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
     """Open tickets by priority and category, and by priority and group."""
-    return open_breakdown(_summary(spark, data_dir))
+    return open_breakdown(_summary(spark, data_dir, built))
 
 
-def top_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_categories_job(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
     """The ten categories with the most tickets."""
-    return top_by_volume(_summary(spark, data_dir), "category")
+    return top_by_volume(_summary(spark, data_dir, built), "category")
 
 
-def top_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_groups_job(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
     """The ten groups with the most tickets."""
-    return top_by_volume(_summary(spark, data_dir), "group_id")
+    return top_by_volume(_summary(spark, data_dir, built), "group_id")
 
 
-def agent_workload_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def agent_workload_job(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
     """Assigned, backlog and breached tickets per responder agent and per group."""
-    return workload(_summary(spark, data_dir))
+    return workload(_summary(spark, data_dir, built))
 
 
-def worst_sla_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_sla_groups_job(spark: SparkSession, data_dir: str, built: str | None = None) -> DataFrame:
     """The ten groups with the lowest monthly resolution SLA compliance."""
-    return worst_sla(_sla(spark, data_dir), "group_id", "month", 10)
+    return worst_sla(_sla(spark, data_dir, built), "group_id", "month", 10)
 
 
 def ticket_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,9 +295,9 @@ def ticket_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticket_lookup(load_bronze(spark, data_dir))
 
 
-def yesterday_metrics_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def yesterday_metrics_job(spark: SparkSession, data_dir: str, built: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
     """The daily metrics row for the day before the reporting instant."""
-    return yesterday_metrics(_daily(spark, data_dir, as_of), as_of)
+    return yesterday_metrics(_daily(spark, data_dir, built, as_of), as_of)
 
 
 def mean_time_to_first_response_job(spark: SparkSession, data_dir: str) -> DataFrame:

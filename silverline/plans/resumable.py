@@ -21,7 +21,7 @@ from silverline.plans import checks, crm, history, people, publish, staff, ticke
 from silverline.plans.common import CheckFailed
 from silverline.session import run_folder, use_utc
 from silverline.sources.raw import read_raw
-from silverline.sources.store import read_if_exists, read_latest, save_table, update_versioned
+from silverline.sources.store import read_if_exists, read_stored, save_table, update_versioned
 
 ATTEMPTS = 3
 LOG = "run string, table_name string, attempt int, problem string"
@@ -45,7 +45,7 @@ class Build:
 
     def read(self, name: str) -> DataFrame:
         """The last good content of a table."""
-        return read_latest(self.spark, f"{self.root}/{name}")
+        return read_stored(self.spark, f"{self.root}/{name}")
 
     def log(self) -> DataFrame:
         """One row per built table (``problem`` is NULL) and per failed test or error of each attempt."""

@@ -79,6 +79,14 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     return None if v is None else spark.read.parquet(version_path(root, v))
 
 
+def read_stored(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of a table that must be there; :class:`LookupError` otherwise."""
+    table = read_latest(spark, root)
+    if table is None:
+        raise LookupError(f"no table is stored at {root}")
+    return table
+
+
 def update_versioned(spark: SparkSession, root: str, change: Callable[[DataFrame | None], DataFrame],
                      accept: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Write ``change(stored table)`` as the next version; ``change`` gets None where nothing is stored yet.

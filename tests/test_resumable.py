@@ -1,5 +1,8 @@
 """A build goes on past a failed table, keeps former content, and resumes where it failed."""
 
+import pytest
+
+from silverline.plans import reports
 from silverline.plans.resumable import Build, Step, resumable_daily_build_job
 from silverline.session import run_folder
 
@@ -41,3 +44,11 @@ def test_daily_build_reports_every_table(spark, sf001):
         assert bool(row.failed_upstream) == (row.status == "stale")
         if row.status == "built":
             assert Build(spark, target).read(row.table_name).count() == row.table_rows
+
+    # Dashboards read the stored marts, give the same rows, and never touch the landed tables.
+    for job in (reports.open_by_priority_job, reports.volume_trend_weekly_job, reports.worst_sla_groups_job, reports.kpi_cards_job):
+        stored = job(spark, "/nowhere", built=target)
+        assert stored.collect() == job(spark, sf001).collect()
+        assert all(target in file for file in stored.inputFiles())
+    with pytest.raises(LookupError):
+        reports.open_by_priority_job(spark, sf001, built=target + "/nothing")
