@@ -33,21 +33,23 @@ READ_SCHEMA = ("id string, uri string, record_type string, refers_to string, dig
                "payload string, payload_bytes long")
 
 
-def resolve_revisits(pages: DataFrame, key: str, payload: str, min_bytes: int = 1000) -> DataFrame:
-    """The rows with their payload's digest and length and, for revisits, the id of the original."""
-    rows = pages.withColumns({"payload": F.coalesce(F.col(f"`{payload}`"), F.lit(""))})
+def resolve_revisits(pages: DataFrame, key: str, payload: str, uri: str, min_bytes: int = 1000) -> DataFrame:
+    """``id``, ``uri`` and ``payload`` of every page with the payload's digest and length and, for revisits, the original's id.
+
+    Other columns have no place in an archive and are left out.
+    """
+    rows = pages.select(F.col(f"`{key}`").alias("id"), F.col(f"`{uri}`").alias("uri"), F.coalesce(F.col(f"`{payload}`"), F.lit("")).alias("payload"))
     rows = rows.withColumns({"digest": F.sha1("payload"), "payload_bytes": F.octet_length("payload").cast("long")})
-    headers = rows.where(F.col("payload_bytes") >= min_bytes).select("digest", F.col(f"`{key}`").alias("id"))
+    headers = rows.where(F.col("payload_bytes") >= min_bytes).select("digest", "id")
     originals = headers.groupBy(F.col("digest").alias("of_digest")).agg(
         F.max("id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
     # Written first, so that its true size decides how it is joined to the payloads.
     originals = materialize(pages.sparkSession, originals, "repeated_payloads")
     joined = rows.join(originals, F.col("digest") == F.col("of_digest"), "left").drop("of_digest")
-    return joined.withColumn("refers_to", F.when(
-        ~F.col(f"`{key}`").eqNullSafe(F.col("original")), F.col("original"))).drop("original")
+    return joined.withColumn("refers_to", F.when(~F.col("id").eqNullSafe(F.col("original")), F.col("original"))).drop("original")
 
 
-def write_archives(records: DataFrame, path: str, key: str, uri: str, written_at: datetime | None = None) -> None:
+def write_archives(records: DataFrame, path: str, written_at: datetime | None = None) -> None:
     """Write rows of :func:`resolve_revisits` as gzipped WARC files with fresh headers."""
     stamp = (written_at or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     archive = f"<urn:uuid:{uuid.uuid4()}>"
@@ -57,11 +59,11 @@ def write_archives(records: DataFrame, path: str, key: str, uri: str, written_at
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.col("payload_bytes").cast("string"), F.lit(END))
     block = F.concat(http, F.when(revisit, F.lit("")).otherwise(F.col("payload")))
-    url = F.regexp_replace(F.coalesce(F.col(f"`{uri}`"), F.lit("urn:x-unknown")), r"[\x00-\x20\x7F]", "%20")
+    url = F.regexp_replace(F.coalesce("uri", F.lit("urn:x-unknown")), r"[\x00-\x20\x7F]", "%20")
     head = F.concat(
         F.lit(f"WARC/1.1\r\nWARC-Warcinfo-ID: {archive}\r\n"),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", F.coalesce(name(F.col(f"`{key}`")), F.lit(f"<{ID_PREFIX}>"))),
+        line("WARC-Record-ID", F.coalesce(name(F.col("id")), F.lit(f"<{ID_PREFIX}>"))),
         line("WARC-Target-URI", url), line("WARC-Date", F.lit(stamp)),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.when(revisit, F.concat(
@@ -102,7 +104,7 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back and report each record."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
     path = run_folder(spark, "page_archives")
-    write_archives(resolve_revisits(pages, "page_id", "html"), path, "page_id", "url")
+    write_archives(resolve_revisits(pages, "page_id", "html", "url"), path)
     records = read_archives(spark, path).select(
         F.col("id").cast("long").alias("page_id"), "record_type", F.col("refers_to").cast("long").alias("refers_to"),
         "digest", "payload_bytes", F.sha1("payload").alias("own_digest"))

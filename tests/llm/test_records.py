@@ -34,9 +34,10 @@ def test_archives_hold_every_page_once(spark):
     long = "é<p>" * 500
     rows = [(1, "http://a/ b\r\nX: y", long), (2, None, long), (3, "http://c", "short"), (4, "http://d", "short"), (5, "http://e", None),
             (6, "http://f", "WARC/1.1\r\nWARC-Type: response\r\n\r\n" + "x" * 2000 + "\r\n\r\n"), (None, "http://g", long), (7, "http://h", "")]
-    pages = spark.createDataFrame([(*r, "z") for r in rows], "page_id long, url string, html string, digest string")
+    pages = spark.createDataFrame([(*r, *"zzzzz") for r in rows], "page_id long, url string, html string, digest string, "
+                                  "original string, payload string, id string, refers_to string")
     path = run_folder(spark, "archives")
-    warc.write_archives(warc.resolve_revisits(pages.drop("digest"), "page_id", "html"), path, "page_id", "url")
+    warc.write_archives(warc.resolve_revisits(pages, "page_id", "html", "url"), path)
     found = {r.id: r for r in warc.read_archives(spark, path).collect()}
     assert len(found) == len(rows)
     for page, _, html in rows:
@@ -47,6 +48,6 @@ def test_archives_hold_every_page_once(spark):
         assert row.payload == ("" if revisit else html or "")
     assert "\n" not in found["1"].uri
     empty = run_folder(spark, "archives")
-    warc.write_archives(warc.resolve_revisits(pages.drop("digest").limit(0), "page_id", "html"), empty, "page_id", "url")
+    warc.write_archives(warc.resolve_revisits(pages.limit(0), "page_id", "html", "url"), empty)
     assert warc.read_archives(spark, empty).count() == 0
     assert warc.read_archives(spark, path).where(F.octet_length("payload") != F.col("payload_bytes")).count() == 0
