@@ -199,7 +199,7 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
     """One document of each class, with its own columns; texts without words stay."""
     surplus = near_duplicates(docs, key, text).where("key != class_id").select(F.col("key").alias("of_key")).distinct()
     surplus = materialize(docs.sparkSession, surplus, "surplus_documents")
-    return docs.join(small_side(surplus), row_key(docs[key], docs[text]) == F.col("of_key"), "left_anti")
+    return docs.join(small_side(surplus), row_key(docs[key], docs[text]) == surplus["of_key"], "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

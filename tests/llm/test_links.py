@@ -63,8 +63,9 @@ def test_near_duplicate_texts_equal_brute_force(spark, monkeypatch):
 
 
 def test_odd_and_missing_documents(odd_documents, no_documents):
+    odd_documents = odd_documents.withColumns({name: F.lit("own") for name in ("of_key", "key", "class_id")})
     kept = jaccard.without_near_duplicates(odd_documents)
-    assert kept.columns == odd_documents.columns
+    assert kept.columns == odd_documents.columns and kept.where("of_key != 'own'").isEmpty()
     assert {r.doc_id for r in kept.collect()} == {1, 4, 5, 6, 7, 8, 9, 10, 11, None}
     assert jaccard.without_near_duplicates(no_documents).count() == 0
 
