@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Yields index pairs of matching payloads; the second list is None to compare the first with itself.
-Matcher = Callable[[list[bytes], list[bytes] | None], Iterator[tuple[np.ndarray, np.ndarray]]]
+#: Yields index pairs of matching payloads; the second array is None to compare the first with itself.
+Matcher = Callable[[pa.Array, pa.Array | None], Iterator[tuple[np.ndarray, np.ndarray]]]
 BLOCK_ROWS, BLOCK_BYTES = 1000, 16_000_000
 
 
@@ -55,12 +55,13 @@ def connect(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
         np.minimum.at(labels, b, least)
 
 
-def links_in_cells(rows: DataFrame, matcher: Matcher, block_rows: int | None = None) -> DataFrame:
+def links_in_cells(rows: DataFrame, matcher: Matcher, block_rows: int | None = None, few_cells: bool = False) -> DataFrame:
     """Matches within cells: ``id``, ``links`` (weights of its matches) and ``label`` (smallest connected id).
 
     ``rows`` has long ``cell``, ``id`` and ``weight``, boolean ``guest``
     and binary ``payload``.  An id may come several times; add its links.
     A row is sent to every task of its block, so larger blocks shuffle less.
+    With ``few_cells`` their sizes go to every task, and rows aren't shuffled to learn them.
     """
     residents = F.when(~F.col("guest"), 1)
     sizes = rows.groupBy(F.col("cell").alias("of_cell")).agg(
@@ -70,7 +71,7 @@ def links_in_cells(rows: DataFrame, matcher: Matcher, block_rows: int | None = N
         F.lit(BLOCK_BYTES) * (F.col("residents") + F.col("guests")) / F.greatest("bytes", F.lit(1)))))
     sizes = sizes.select("of_cell", F.ceil(F.col("residents") / each).cast("int").alias("own"),
                          F.ceil(F.col("guests") / each).cast("int").alias("more"))
-    rows = rows.join(sizes, F.col("cell") == F.col("of_cell"))
+    rows = rows.join(F.broadcast(sizes) if few_cells else sizes, F.col("cell") == F.col("of_cell"))
     dealt = lambda parts: F.pmod(F.xxhash64("id"), F.greatest(parts, F.lit(1))).cast("int")
     rows = rows.withColumn("block", F.when(F.col("guest"), F.col("own") + dealt(F.col("more"))).otherwise(dealt(F.col("own"))))
     task = lambda a, b, second: F.struct(a.alias("a"), b.alias("b"), F.lit(second).alias("second"))
@@ -86,16 +87,16 @@ def links_in_cells(rows: DataFrame, matcher: Matcher, block_rows: int | None = N
         done: list[tuple] = []
         for group in in_groups(batches, 3):
             second, ids, weights = (group.column(i).to_numpy() for i in (3, 4, 5))
-            if len(ids) > 1:
-                payloads = group.column(6).to_pylist()
-                one, two = np.flatnonzero(~second), np.flatnonzero(second)
-                within = group.column(1)[0] == group.column(2)[0]
+            one, two = np.flatnonzero(~second), np.flatnonzero(second)
+            within = group.column(1)[0] == group.column(2)[0]
+            if len(ids) > 1 and (within or len(one) and len(two)):
+                payloads = group.column(6).combine_chunks()
                 links = np.zeros(len(ids), np.int64)
                 by_id = np.argsort(ids, kind="stable")
                 # The place of each row's smallest connected id among the sorted ids.
                 least = np.argsort(by_id, kind="stable")
                 right = one if within else two
-                for i, j in matcher([payloads[k] for k in one], None if within else [payloads[k] for k in two]):
+                for i, j in matcher(payloads.take(pa.array(one)), None if within else payloads.take(pa.array(two))):
                     a, b = one[i], right[j]
                     links += np.bincount(a, weights[b], len(ids)).astype(np.int64) + np.bincount(b, weights[a], len(ids)).astype(np.int64)
                     merged = np.arange(len(ids))

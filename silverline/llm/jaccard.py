@@ -124,13 +124,13 @@ def candidates(sets: DataFrame) -> DataFrame:
     return out
 
 
-def jaccard_matches(one: list[bytes], two: list[bytes] | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def jaccard_matches(one: pa.Array, two: pa.Array | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs of sets (sorted 64-bit hashes) with a similarity of at least 0.8.
 
     Common members are counted by multiplying membership matrices, a few
     thousand shared shingles at a time.
     """
-    sets = [np.frombuffer(s, np.uint64) for s in [*one, *(two or [])]]
+    sets = [np.frombuffer(s, np.uint64) for payloads in (one, two) if payloads is not None for s in payloads.to_pylist()]
     sizes = np.array([len(s) for s in sets])
     owner, members = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
     order = np.argsort(members, kind="stable")

@@ -9,7 +9,9 @@ the other cell as guests, in one direction only, and every cell is compared
 on its own, so each pair within the range is found exactly once.
 
 Where the vectors form no groups, nearly all of them lie near every
-boundary; an exact join then has to compare nearly all pairs, in blocks.
+boundary; an exact join then has to compare nearly all pairs.  They are
+taken as one cell then, dealt into few large blocks: a vector is sent to as
+many tasks as there are blocks, in the form in which it is stored.
 
 Defined results: vectors that are NULL, zero, or hold NULL or non-finite
 components link with nothing; equal vectors are compared once and linked
@@ -32,57 +34,93 @@ from silverline.plans.common import materialize
 
 #: Vectors per pivot that are aimed at, and the most pivots that are sent to all tasks.
 CELL, MOST_PIVOTS = 8000, 1000
-#: Vectors in a block of a cell, and how many of them are multiplied with another block at once.
+#: Fewest vectors in a block of a cell, and how many of them are multiplied with as many as a small block holds at once.
 BLOCK, SLICE = 4000, 500
+#: Blocks that the whole table is dealt into while they fit a task; a vector is sent to about as many tasks.
+BLOCKS = 10
 
 
-def unit_vectors(lists: pa.Array, width: int) -> np.ndarray:
+def padded(lists: pa.Array, width: int, kind: str) -> np.ndarray:
+    """The lists as rows of a matrix, filled up with zeros."""
+    x = np.zeros((len(lists), width), kind)
+    x[np.arange(width) < np.asarray(lists.value_lengths())[:, None]] = np.asarray(lists.flatten())
+    return x
+
+
+def unit_vectors(x: np.ndarray) -> np.ndarray:
     """Rows of unit length in double precision; a first division keeps squares in range."""
-    flat, bounds = np.asarray(lists.flatten(), np.float64), np.asarray(lists.value_lengths())
-    x = np.zeros((len(bounds), width))
-    x[np.arange(width) < bounds[:, None]] = flat
+    x = x.astype(np.float64)
     x /= np.abs(x).max(axis=1, keepdims=True)
-    return x / np.linalg.norm(x, axis=1, keepdims=True)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    return x
+
 
+def cosine_matches(least: float, width: int, kind: str):
+    """Compare in single precision, and in double precision where that could decide otherwise."""
+    slack = (width + 10) * 2.0**-23
 
-def cosine_matches(least: float):
-    def matches(one: list[bytes], two: list[bytes] | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        a = np.frombuffer(b"".join(one)).reshape(len(one), -1)
-        b = a if two is None else np.frombuffer(b"".join(two)).reshape(len(two), -1)
+    def vectors(payloads: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        raw = np.frombuffer(payloads.buffers()[2], kind, len(payloads) * width).reshape(-1, width)
+        rough = np.empty(raw.shape, np.float32)
+        for at in range(0, len(raw), BLOCK):
+            rough[at:at + BLOCK] = unit_vectors(raw[at:at + BLOCK])
+        return raw, rough
+
+    def matches(one: pa.Array, two: pa.Array | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        (a, near_a), (b, near_b) = (first := vectors(one)), first if two is None else vectors(two)
         for at in range(0, len(a), SLICE):
-            found = a[at:at + SLICE] @ b.T >= least
-            i, j = np.nonzero(np.triu(found, at + 1) if two is None else found)
-            yield i + at, j
+            for to in range(at if two is None else 0, len(b), BLOCK):
+                cosines = near_a[at:at + SLICE] @ near_b[to:to + BLOCK].T
+                i, j = np.nonzero(cosines >= least - slack)
+                found = cosines[i, j] >= least + slack
+                i, j = i + at, j + to
+                open_ = np.flatnonzero(~found)
+                for some in np.split(open_, range(BLOCK, len(open_), BLOCK)):
+                    found[some] = np.einsum("ij,ij->i", unit_vectors(a[i[some]]), unit_vectors(b[j[some]])) >= least
+                if two is None:
+                    found &= i < j
+                if found.any():
+                    yield i[found], j[found]
 
     return matches
 
 
-def in_cells(vectors: DataFrame, pivots: np.ndarray, least: float) -> DataFrame:
-    """Each vector in its own cell, and as a guest in later cells that may hold a neighbour."""
+def visits(x: np.ndarray, pivots: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest pivot of each unit vector, and the later ones whose cells may hold a neighbour."""
     reach = np.sqrt(2 - 2 * least) + 1e-9
-    width = pivots.shape[1]
     between = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 1e-30))
+    near = x @ pivots.T
+    own = near.argmax(axis=1)
+    nearest = near[np.arange(len(x)), own][:, None]
+    apart = np.sqrt(np.maximum(2 - 2 * near, 0))
+    return own, (nearest - near <= reach * between[own]) & (
+        apart <= np.sqrt(np.maximum(2 - 2 * nearest, 0)) + 2 * reach) & (np.arange(len(pivots)) > own[:, None])
+
+
+def useful_pivots(drawn: np.ndarray, least: float) -> np.ndarray:
+    """Half of the drawn vectors, or one if the others would visit so many cells that comparing all pairs sends fewer copies."""
+    pivots, others = np.split(drawn, [-(-len(drawn) // 2)])
+    return pivots[:1] if visits(others, pivots, least)[1].sum() >= BLOCKS * max(1, len(others)) else pivots
+
+
+def in_cells(vectors: DataFrame, pivots: np.ndarray, least: float, kind: str) -> DataFrame:
+    """Each vector, as it is stored, in its own cell, and as a guest in later cells that may hold a neighbour."""
+    width = pivots.shape[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
-                x = unit_vectors(part.column(2), width)
-                near = x @ pivots.T
-                own = near.argmax(axis=1)
-                every = np.arange(len(x))
-                apart = np.sqrt(np.maximum(2 - 2 * near, 0))
-                visit = (near[every, own][:, None] - near <= reach * between[own]) & (
-                    apart <= apart[every, own][:, None] + 2 * reach) & (np.arange(len(pivots)) > own[:, None])
+                raw = padded(part.column(2), width, kind)
+                own, visit = visits(unit_vectors(raw), pivots, least)
                 rows, cells = np.nonzero(visit)
-                rows, cells, guest = np.append(every, rows), np.append(own, cells), np.repeat([False, True], [len(x), len(rows)])
-                raw = [v.tobytes() for v in x]
+                rows, cells, guest = np.append(np.arange(len(raw)), rows), np.append(own, cells), np.repeat([False, True], [len(raw), len(rows)])
+                stored = pa.array([v.tobytes() for v in raw], pa.binary())
                 for a in range(0, len(rows), 20000):
-                    some = rows[a:a + 20000]
+                    some = pa.array(rows[a:a + 20000])
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(cells[a:a + 20000]), part.column(0).take(pa.array(some)), part.column(1).take(pa.array(some)),
-                        pa.array(guest[a:a + 20000]), pa.array([raw[i] for i in some], pa.binary())],
-                        names=["cell", "id", "weight", "guest", "payload"])
+                        pa.array(cells[a:a + 20000]), part.column(0).take(some), part.column(1).take(some),
+                        pa.array(guest[a:a + 20000]), stored.take(some)], names=["cell", "id", "weight", "guest", "payload"])
 
     return vectors.select("id", "copies", "vector").mapInArrow(
         run, "cell long, id long, weight long, guest boolean, payload binary")
@@ -101,9 +139,11 @@ def vector_links(rows: DataFrame, key: str, vector: str, least: float = 0.9) ->
     n, width = classes.agg(F.count("*"), F.max(F.size("vector"))).first()
     found = classes.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("label")).limit(0)
     if n:
-        pivots = classes.orderBy(F.xxhash64("id"), "id").limit(min(MOST_PIVOTS, -(-n // CELL))).select("vector").toArrow()
-        pivots = unit_vectors(pivots.column("vector").combine_chunks(), width)
-        found = materialize(spark, links_in_cells(in_cells(classes, pivots, least), cosine_matches(least), BLOCK), "vector_links")
+        kind = "float32" if dict(classes.dtypes)["vector"] == "array<float>" else "float64"
+        drawn = classes.orderBy(F.xxhash64("id"), "id").limit(2 * min(MOST_PIVOTS, -(-n // CELL))).select("vector").toArrow()
+        pivots = useful_pivots(unit_vectors(padded(drawn.column("vector").combine_chunks(), width, kind)), least)
+        found = materialize(spark, links_in_cells(
+            in_cells(classes, pivots, least, kind), cosine_matches(least, width, kind), max(BLOCK, -(-n // BLOCKS)), few_cells=True), "vector_links")
     links = found.groupBy(F.col("id").alias("of_id")).agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("label").alias("b")))
     classes = classes.join(links, F.col("id") == F.col("of_id"), "left").join(components, "id", "left").select(

@@ -90,6 +90,19 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in range(400, 406))
 
 
+def test_vectors_without_groups_are_sent_to_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL", 10)
+    x = np.random.default_rng(7).normal(size=(600, 64)).astype(np.float32)
+    x[1::50] = x[::50] + np.float32(0.01)
+    sent, links = [], vectors.links_in_cells
+    monkeypatch.setattr(vectors, "links_in_cells", lambda rows, *more, **options: sent.append(
+        rows.agg(F.sum(F.octet_length("payload"))).first()[0]) or links(rows, *more, **options))
+    found = vectors.vector_links(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, v array<float>"), "id", "v")
+    assert {r.key: r.component_id for r in found.where("n_links > 0").collect()} == {
+        i + k: i for i in range(0, 600, 50) for k in (0, 1)}
+    assert sent == [x.nbytes]
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([], "id long, v array<float>")
     assert vectors.vector_links(none, "id", "v").count() == 0
