@@ -1,10 +1,11 @@
 """Silver tickets kept up to date from newly landed versions alone.
 
-The stored table holds the current version of every ticket ever seen, by the
+The stored table gives the current version of every ticket ever seen, by the
 same rule as the full load: the latest emission, tie by the greater record ID.
-A version never replaces a later one, so batches may come in any order and any
-number of times.  Versions that cannot be cast stay in the table, marked with
-their bad fields; they keep older versions out.  :func:`silver_of` and
+Loads only add versions and the current one is chosen on reading, so batches
+may come in any order and any number of times, and no load writes the table
+again.  Versions that cannot be cast stay in the table, marked with their bad
+fields; they keep older versions out.  :func:`silver_of` and
 :func:`quarantine_of` read the two sides.
 
 Three loads feed it: a stream of landed files, monthly loads that also bring
@@ -17,7 +18,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,7 +33,7 @@ from silverline.plans.tickets import (
     typed_tickets,
 )
 from silverline.session import run_folder, use_utc
-from silverline.sources.keyed import KeyedTable
+from silverline.sources.keyed import KeyedTable, VersionTable
 from silverline.sources.raw import read_raw
 
 #: The first of each month from January 2024 to January 2025.
@@ -41,8 +42,23 @@ MONTHLY_RUNS = [datetime(2024 + m // 12, m % 12 + 1, 1) for m in range(13)]
 
 # ---------------------------------------------------------------- the stored table
 
-def ticket_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, ["ticket_key"])
+#: What the daily KPIs need to know of a version.
+COUNTED = ["ticket_key", "_airbyte_ab_id", "_airbyte_emitted_at", "_silver_loaded_at", "bad_fields", "status_label", "priority_label",
+           "is_escalated", "created_at", "updated_at"]
+
+
+def newest_first() -> list[Column]:
+    """The order of a ticket's versions; one that is stored twice stays as it was stored first."""
+    return [F.col("_airbyte_emitted_at").desc(), F.col("_airbyte_ab_id").desc(), F.col("_silver_loaded_at").asc()]
+
+
+def newest_version(versions: DataFrame) -> DataFrame:
+    """One row per ticket."""
+    return latest_per_key(versions.where("ticket_key is not null"), ["ticket_key"], newest_first())
+
+
+def ticket_table(spark: SparkSession, root: str) -> VersionTable:
+    return VersionTable(spark, root, ["ticket_key"], newest_version)
 
 
 def typed_versions(raw: DataFrame) -> DataFrame:
@@ -56,16 +72,8 @@ def typed_versions(raw: DataFrame) -> DataFrame:
 
 
 def version_rows(versions: DataFrame, loaded_at: datetime) -> DataFrame:
-    """The current version of each ticket among new ones, written so that a merge can read it twice."""
-    rows = newest_version(None, versions.where("ticket_key is not null")).withColumn("_silver_loaded_at", ntz_timestamp(loaded_at))
-    return materialize(versions.sparkSession, rows, "landed_ticket_versions")
-
-
-def newest_version(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """One row per ticket; a version that is stored already stays as it is."""
-    rows = batch if stored is None else stored.unionByName(batch)
-    return latest_per_key(rows, ["ticket_key"], [F.col("_airbyte_emitted_at").desc(), F.col("_airbyte_ab_id").desc(),
-                                                 F.col("_silver_loaded_at").asc()])
+    """The current version of each ticket among new ones."""
+    return newest_version(versions).withColumn("_silver_loaded_at", ntz_timestamp(loaded_at))
 
 
 def silver_of(table: DataFrame) -> DataFrame:
@@ -87,17 +95,17 @@ def utc_now() -> datetime:
 
 def stream_tickets(spark: SparkSession, landing: str, root: str, checkpoint: str, raw_schema, max_files: int | None = None,
                    processing_time: str | None = None, now: Callable[[], datetime] = utc_now) -> StreamingQuery:
-    """Merge newly landed files into the stored table at ``root``.
+    """Add newly landed files to the stored table at ``root``.
 
     Ends once all landed files are read, or polls every ``processing_time``.
-    A micro-batch that is tried again merges the same versions, which changes nothing.
+    A micro-batch that is tried again adds the same versions, which changes nothing that is read.
     """
     reader = spark.readStream.schema(raw_schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
 
     def merge(batch: DataFrame, _: int) -> None:
-        ticket_table(spark, root).merge(version_rows(typed_versions(batch), now()), newest_version)
+        ticket_table(spark, root).add(version_rows(typed_versions(batch), now()))
 
     trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
     return (reader.parquet(landing).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -130,14 +138,14 @@ def refresh_daily_metrics(spark: SparkSession, new: DataFrame, root: str, run_at
     log, counts = f"{root}/changes/{folder}", f"{root}/counts/{folder}"
     if metrics.has(load):
         return spark.read.parquet(log)
-    batch, stored = version_rows(new, run_at), table.read(before=load)
+    counted = lambda versions, sign: versions.where(F.size("bad_fields") == 0).withColumn("sign", F.lit(sign))
+    batch, stored = table.add(version_rows(new, run_at), load).select(*COUNTED), table.rows(before=load)
     if stored is None:
-        signed = silver_of(batch).withColumn("sign", F.lit(1))
+        signed = counted(batch, 1)
     else:
-        former = stored.join(batch.select("ticket_key"), "ticket_key", "left_semi")
+        former = newest_version(stored.select(*COUNTED).join(batch.select("ticket_key"), "ticket_key", "left_semi"))
         former = materialize(spark, former, "former_ticket_versions")
-        signed = silver_of(newest_version(former, batch)).withColumn("sign", F.lit(1)).unionByName(
-            silver_of(former).withColumn("sign", F.lit(-1)))
+        signed = counted(newest_version(former.unionByName(batch)), 1).unionByName(counted(former, -1))
     total, before = day_measures(signed), metrics.read()
     if before is not None:
         earlier = spark.read.parquet(f"{root}/counts/run={datetime.fromisoformat(metrics.loads()[-1]):%Y%m%dT%H%M%S}")
@@ -146,7 +154,6 @@ def refresh_daily_metrics(spark: SparkSession, new: DataFrame, root: str, run_at
     total.write.mode("overwrite").parquet(counts)
     now = materialize(spark, metrics_by_day(spark.read.parquet(counts), run_at), "daily_ticket_metrics")
     metric_changes(before, now, run_at).write.mode("overwrite").parquet(log)
-    table.merge(batch, newest_version, load)
     metrics.merge(now, lambda _, days: days, load)
     return spark.read.parquet(log)
 
@@ -183,33 +190,38 @@ def daily_ticket_metrics_incremental_job(spark: SparkSession, data_dir: str, run
 
 # ---------------------------------------------------------------- late versions
 
-def catch_up(spark: SparkSession, visible: DataFrame, root: str, run_at: datetime) -> DataFrame:
+def catch_up(spark: SparkSession, visible: DataFrame, root: str, run_at: datetime, since: datetime | None = None) -> DataFrame:
     """Load every visible version that no earlier run has loaded; returns the ledger rows of this run.
 
     A high-water mark on the time of update would skip versions at or below
-    it.  The ledger holds the record ID of each loaded version instead, in
-    folders by run, so late ones are found and loaded once.  ``is_late`` marks
-    them; ``mark`` is the latest update that earlier runs had seen.
+    it.  The ledger holds the record ID of each loaded version instead, so
+    late ones are found and loaded once.  ``is_late`` marks them; ``mark`` is
+    the latest update that earlier runs had seen.  Where only versions emitted
+    from ``since`` on are visible, older entries of the ledger aren't searched.
     """
-    load = run_at.isoformat()
-    table = ticket_table(spark, f"{root}/tickets")
-    ledger = KeyedTable(spark, f"{root}/ledger", ["run"], 1 << 20)  # a part of its own for each run
+    load, emitted = run_at.isoformat(), F.col("_airbyte_emitted_at")
+    table, ledger = ticket_table(spark, f"{root}/tickets"), VersionTable(spark, f"{root}/ledger", ["_airbyte_ab_id"], lambda rows: rows)
     seen = ledger.read()
     if ledger.has(load):
-        return seen.where(F.col("run") == load)
-    new = visible if seen is None else visible.join(seen.select("_airbyte_ab_id"), "_airbyte_ab_id", "left_anti")
-    new = materialize(spark, new.dropDuplicates(["_airbyte_ab_id"]), "unseen_ticket_versions")
+        return ledger.rows(load)
+    new = visible.repartition("_airbyte_ab_id")  # versions cross the network once, for both steps that follow
+    if seen is not None:
+        known = seen if since is None else seen.where(emitted >= ntz_timestamp(since))
+        new = new.join(known.select("_airbyte_ab_id"), "_airbyte_ab_id", "left_anti")
+    new = table.add(new.dropDuplicates(["_airbyte_ab_id"]).withColumn("_silver_loaded_at", ntz_timestamp(run_at)), load)
     mark = None if seen is None else seen.agg(F.max("updated_at")).first()[0]
-    stored = table.merge(version_rows(new, run_at), newest_version, load)
-    current = stored.select(F.col("_airbyte_ab_id").alias("current_id"))
     mark = F.lit(None).cast("timestamp_ntz") if mark is None else ntz_timestamp(mark)
-    rows = new.join(current, F.col("_airbyte_ab_id") == F.col("current_id"), "left").select(
-        F.lit(load).alias("run"), "_airbyte_ab_id", "ticket_id", "updated_at", ntz_timestamp(run_at).alias("run_at"), mark.alias("mark"),
+    # A new version can only be outdone by one that was emitted no earlier.
+    earliest = new.agg(F.min(emitted)).first()[0]
+    rivals = table.rows() if earliest is None else table.rows().where(emitted >= ntz_timestamp(earliest))
+    ticket = Window.partitionBy("ticket_key", F.when(F.col("ticket_key").isNull(), F.col("_airbyte_ab_id"))).orderBy(*newest_first())
+    placed = rivals.select("_airbyte_ab_id", "ticket_key", "ticket_id", "updated_at", emitted, "_silver_loaded_at").withColumn(
+        "place", F.row_number().over(ticket)).where(F.col("_silver_loaded_at") == ntz_timestamp(run_at))
+    return ledger.add(placed.select(
+        "_airbyte_ab_id", emitted, "ticket_id", "updated_at", ntz_timestamp(run_at).alias("run_at"), mark.alias("mark"),
         round_tenths(hours_between(mark, F.col("updated_at"))).alias("hours_behind"),
-        (F.col("current_id").isNotNull() & F.col("ticket_id").isNotNull()).alias("is_current"),
-        (mark.isNotNull() & F.coalesce(F.col("updated_at") <= mark, F.lit(True))).alias("is_late"))
-    rows = materialize(spark, rows, "loaded_ticket_versions")
-    return ledger.merge(rows, lambda stored, batch: batch if stored is None else stored.unionByName(batch), load).where(F.col("run") == load)
+        ((F.col("place") == 1) & F.col("ticket_id").isNotNull()).alias("is_current"),
+        (mark.isNotNull() & F.coalesce(F.col("updated_at") <= mark, F.lit(True))).alias("is_late")), load)
 
 
 def late_ticket_catchup_job(spark: SparkSession, data_dir: str, runs: Sequence[datetime] = MONTHLY_RUNS,
@@ -223,8 +235,9 @@ def late_ticket_catchup_job(spark: SparkSession, data_dir: str, runs: Sequence[d
     raw = read_raw(spark, data_dir, "desk_tickets_raw")
     versions = typed_versions(raw)
     root = target or run_folder(spark, "ticket_catchup")
-    loaded = [catch_up(spark, landed_between(versions, since and since - lookback, None if run_at == runs[-1] else run_at), root, run_at)
-              for since, run_at in zip([None, *runs], runs)]
+    starts = [None, *[run_at - lookback for run_at in runs]]
+    loaded = [catch_up(spark, landed_between(versions, start, None if run_at == runs[-1] else run_at), root, run_at, start)
+              for start, run_at in zip(starts, runs)]
     return reduce(DataFrame.unionByName, loaded).where("is_late").select(
         "_airbyte_ab_id", "ticket_id", "updated_at", "run_at", "mark", "hours_behind", "is_current")
 

@@ -18,15 +18,15 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from silverline.operators.incremental import merge_upsert
 from silverline.sources.store import read_if_exists
 
-PART = "key_part"
+PART, NEW = "key_part", "_in_batch"
 LOG = "number long, load string, part int, folder string, parts int, fields string"
 
 #: New content of the touched parts from what they hold (None for a new table) and the batch.
@@ -86,20 +86,73 @@ class KeyedTable:
         """Change the parts that hold keys of the batch, and return the whole table.
 
         By default batch rows replace stored rows of the same key.  The batch
-        is read twice; pass a stored one.
+        is read twice, but for the first merge; pass a stored one.
         """
         if load is not None and self.has(load):
             return self.read()
-        entries = self.log()
-        # No more numbers than parts reach the driver.
-        touched = [0] if self.parts == 1 else sorted(row[0] for row in batch.select(self.part_of()).distinct().collect())
-        change = change or (lambda stored, new: merge_upsert(stored, new, self.keys))
-        rows = change(self.read(touched), batch)
+        stored = None
+        if self.log():
+            # No more numbers than parts reach the driver.
+            touched = [0] if self.parts == 1 else sorted(row[0] for row in batch.select(self.part_of()).distinct().collect())
+            stored = self.read(touched)
+        if change is None and stored is not None:
+            rows = self.replaced(stored, batch)
+        else:
+            rows = (batch if change is None else change(stored, batch)).withColumn(PART, self.part_of()).repartition(PART)
         folder = uuid.uuid4().hex
-        rows.withColumn(PART, self.part_of()).repartition(PART).write.partitionBy(PART).parquet(f"{self.root}/rows/folder={folder}")
+        path = f"{self.root}/rows/folder={folder}"
+        rows.write.partitionBy(PART).parquet(path)
+        if stored is None:
+            touched = [row[0] for row in self.spark.read.schema(rows.schema).parquet(path).select(PART).distinct().collect()]
+        self.record(rows.drop(PART), folder, touched or [-1], load)
+        return self.read()
+
+    def replaced(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """Stored rows whose key is not in the batch, and the batch, by part.  Rows cross the network once, for the merge and its parts."""
+        rows = stored.select(*batch.columns).withColumn(NEW, F.lit(0)).unionByName(batch.withColumn(NEW, F.lit(1)))
+        rows = rows.withColumn(PART, self.part_of()).repartition(PART)
+        of_key = Window.partitionBy(PART, *self.keys).orderBy(F.col(NEW).desc())
+        unknown = reduce(Column.__or__, [F.col(key).isNull() for key in self.keys])
+        return rows.withColumn("_rank", F.rank().over(of_key)).where((F.col("_rank") == 1) | unknown).drop("_rank", NEW)
+
+    def record(self, rows: DataFrame, folder: str, parts: Sequence[int], load: str | None) -> None:
+        """Add a written folder to the log, which makes it visible."""
+        entries = self.log()
         number = entries[-1]["number"] + 1 if entries else 1
         fields = json.dumps(T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema]).jsonValue())
-        added = [(number, load, part, folder, self.parts, fields) for part in touched or [-1]]
+        added = [(number, load, part, folder, self.parts, fields) for part in parts]
         self.spark.createDataFrame(added, LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
         self._entries = None
-        return self.read()
+
+
+class VersionTable(KeyedTable):
+    """A table to which loads only add rows; ``newest`` picks the row of each key that readers see.
+
+    Rows of earlier loads aren't written again, so what a load writes doesn't
+    grow with the table.  A load can carry a name, as merges can.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], newest: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, root, keys, 1)
+        self.newest = newest
+
+    def rows(self, load: str | None = None, before: str | None = None) -> DataFrame | None:
+        """All rows that were added, or those of one load or of the loads before one; None where there was no such load."""
+        entries = [e for e in self.log() if load in (None, e["load"]) and (before is None or e["number"] < self.number_of(before))]
+        if not entries:
+            return None
+        paths = [f"{self.root}/rows/folder={folder}" for folder in dict.fromkeys(e["folder"] for e in entries)]
+        schema = T.StructType.fromJson(json.loads(entries[-1]["fields"]))
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/rows").parquet(*paths).drop("folder", PART)
+
+    def read(self, only: Sequence[int] | None = None, before: str | None = None) -> DataFrame | None:
+        rows = self.rows(before=before)
+        return None if rows is None else self.newest(rows)
+
+    def add(self, rows: DataFrame, load: str | None = None) -> DataFrame:
+        """Add rows, unless the load of this name is done; returns the rows of that load, or all without a name."""
+        if load is None or not self.has(load):
+            folder = uuid.uuid4().hex
+            rows.write.parquet(f"{self.root}/rows/folder={folder}")
+            self.record(rows, folder, [0], load)
+        return self.rows(load)

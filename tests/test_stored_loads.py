@@ -110,6 +110,7 @@ def test_late_versions_are_loaded_once(spark, tmp_path):
     assert comparable(again) == comparable(runs[1])
     assert comparable(silver_of(ticket_table(spark, f"{root}/tickets").read()), "_silver_loaded_at") == comparable(
         silver_tickets(bronze_tickets(raw), DAY(11)), "_silver_loaded_at")
+    assert spark.read.parquet(f"{root}/tickets/rows").count() == len(rows)  # and is written once
 
 
 def test_differences_name_records_and_columns(spark):
