@@ -97,6 +97,7 @@ def test_daily_metrics_from_changes_equal_a_full_rebuild(spark, tmp_path):
         assert {day: n for day, n in total.items() if n} == {r.metric_date: r.open_ticket_backlog for r in full.collect() if r.open_ticket_backlog}
         assert comparable(refresh_daily_metrics(spark, new, root, run_at)) == sorted(map(str, changes))
         since = run_at
+    assert spark.read.parquet(f"{root}/tickets/rows").count() <= raw.count()  # no load wrote the tickets of another again
 
 
 def test_late_versions_are_loaded_once(spark, tmp_path):
