@@ -1,8 +1,8 @@
 """Compare stored tables with full loads by content, down to the columns that differ.
 
-Both sides are first summed up by key range: a row count and a checksum that
-doesn't depend on the order of rows.  Only ranges that differ are joined row
-by row, so two large tables that are nearly equal cost one scan each.
+Both sides are first matched by key with a checksum of each row.  Only records
+whose checksums differ are then joined with all their columns, so two large
+tables that are nearly equal shuffle little more than their keys.
 """
 
 from __future__ import annotations
@@ -15,16 +15,13 @@ from pyspark.sql import functions as F
 from silverline.plans import staff, tickets
 from silverline.plans.common import materialize
 
-RANGES = 4096
 #: Columns that tell when or under which ID a row was stored, not what it says.
 LOAD_COLUMNS = ("staff_id", "manager_staff_id", "_loaded_at", "_updated_at", "_silver_loaded_at")
 
 
-def range_sums(rows: DataFrame, key: str, columns: Sequence[str], side: str) -> DataFrame:
-    """Rows and checksum of each key range; NULL and text are told apart."""
-    parts = [part for c in (key, *columns) for part in (F.col(c), F.col(c).isNull())]
-    return rows.groupBy(F.pmod(F.xxhash64(key), F.lit(RANGES)).alias("range")).agg(
-        F.struct(F.count("*").alias("rows"), F.sum(F.xxhash64(*parts).cast("decimal(38,0)")).alias("sum")).alias(side))
+def digests(rows: DataFrame, key: str, columns: Sequence[str], side: str) -> DataFrame:
+    """The key and a checksum of each row; NULL and text are told apart."""
+    return rows.select(key, F.xxhash64(*[part for c in columns for part in (F.col(c), F.col(c).isNull())]).alias(side))
 
 
 def differences(name: str, stored: DataFrame, expected: DataFrame, key: str, ignore: Sequence[str] = LOAD_COLUMNS) -> DataFrame:
@@ -33,18 +30,16 @@ def differences(name: str, stored: DataFrame, expected: DataFrame, key: str, ign
     Both tables are written ones, and ``key`` is unique in each.
     """
     columns = sorted(c for c in expected.columns if c != key and c not in ignore)
-    sums = range_sums(stored, key, columns, "a").join(range_sums(expected, key, columns, "b"), "range", "full")
-    suspect = materialize(stored.sparkSession, sums.where(~F.col("a").eqNullSafe(F.col("b"))).select("range"), "differing_ranges")
-    side = lambda rows, alias: rows.withColumn("range", F.pmod(F.xxhash64(key), F.lit(RANGES))).join(suspect, "range", "left_semi").select(
-        key, F.struct(*columns).alias(alias))
-    rows = side(stored, "a").join(side(expected, "b"), key, "full")
+    sums = digests(stored, key, columns, "a").join(digests(expected, key, columns, "b"), key, "full")
+    suspect = materialize(stored.sparkSession, sums.where(~F.col("a").eqNullSafe(F.col("b"))).select(
+        key, F.when(F.col("a").isNull(), "missing").when(F.col("b").isNull(), "extra").otherwise("different").alias("problem")), "differing_records")
+    both = suspect.where("problem = 'different'").select(key)
+    side = lambda rows, alias: rows.join(both, key, "left_semi").select(key, F.struct(*columns).alias(alias))
     differing = F.array_compact(F.array(*[F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)) for c in columns]))
-    both = F.col("a").isNotNull() & F.col("b").isNotNull()
-    return rows.select(
-        F.lit(name).alias("table_name"), F.col(key).cast("string").alias("record_key"),
-        F.when(F.col("a").isNull(), "missing").when(F.col("b").isNull(), "extra").otherwise("different").alias("problem"),
-        F.when(both, differing).otherwise(F.array().cast("array<string>")).alias("differing_columns"),
-    ).where((F.col("problem") != "different") | (F.size("differing_columns") > 0))
+    found = side(stored, "a").join(side(expected, "b"), key).select(key, F.lit("different").alias("problem"), differing.alias("differing_columns"))
+    alone = suspect.where("problem != 'different'").withColumn("differing_columns", F.array().cast("array<string>"))
+    return found.unionByName(alone).select(
+        F.lit(name).alias("table_name"), F.col(key).cast("string").alias("record_key"), "problem", "differing_columns")
 
 
 def reconcile_stored_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:

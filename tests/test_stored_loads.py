@@ -124,3 +124,20 @@ def test_differences_name_records_and_columns(spark):
     found = differences("t", spark.read.parquet(f"{folder}/a"), spark.read.parquet(f"{folder}/b"), "k").collect()
     assert {(r.record_key, r.problem, tuple(r.differing_columns)) for r in found} == {
         ("1", "different", ("text",)), ("2", "different", ("n", "text")), ("5", "missing", ()), ("900", "extra", ())}
+
+
+def test_only_differing_records_are_compared_by_column(spark):
+    folder = run_folder(spark, "compared")
+    rows = spark.range(60_000).select(F.col("id").alias("k"), F.sha2(F.col("id").cast("string"), 512).alias("text"))
+    rows.write.parquet(f"{folder}/b")
+    rows.withColumn("text", F.when(F.col("k") % 20 != 7, F.col("text"))).write.parquet(f"{folder}/a")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    try:
+        spark.conf.set(limit, "2MB")  # less than the tables, more than the records that differ
+        found = differences("t", spark.read.parquet(f"{folder}/a"), spark.read.parquet(f"{folder}/b"), "k")
+        assert {tuple(r.differing_columns) for r in found.collect()} == {("text",)} and found.count() == 3000
+        final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert "SortMergeJoin" not in final and "BroadcastHashJoin" in final
+    finally:
+        spark.conf.set(limit, before)
