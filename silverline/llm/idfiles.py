@@ -17,10 +17,15 @@ Defined results: NULL and empty texts hold the end id alone; documents are
 ordered by id, those without one first, and repeated ones by a hash of their texts;
 special tokens in a text are ordinary text; an empty table gives an empty
 folder, and that an empty table.
+
+Most words of a text are known from earlier ones.  Where the tokenizer's own
+rules part texts at white space and signs, each worker encodes a piece between
+two such places once and then looks up its ids; other tokenizers get whole texts.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import zlib
@@ -36,7 +41,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from silverline.llm.order import marked, with_earlier
-from silverline.llm.textarrays import slices
+from silverline.llm.textarrays import SIGNS, WHITE_SPACE, slices, text_chunks
 from silverline.session import run_folder
 
 #: Magic, bytes per token id, documents, documents without an id, token ids, token ids in earlier files.
@@ -49,6 +54,12 @@ SAMPLE = 256
 FILE_IDS, PART_CHARS = 1_000_000, 200_000
 #: A space between two visible characters always starts a new piece for the tokenizer.
 SAFE_CUT = regex.compile(r"(?<=\S) (?=\S)")
+#: Bytes of text cut into pieces at once; pieces that a worker keeps, and their greatest length in bytes.
+CUT_BYTES, KEPT_PIECES, KEPT_BYTES = 8_000_000, 1_000_000, 40
+VISIBLE_SIGNS = SIGNS & (np.arange(256) > 32) & (np.arange(256) < 127)
+LETTERS_DIGITS = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+#: Pieces that can be encoded in one text, a line each.
+PLAIN = regex.compile(r" ?[^\s\x1c-\x1f]+")
 
 
 class Ascending:
@@ -157,13 +168,103 @@ def encode_texts(words: Tokenizer, texts: list[str], end_id: int) -> list[np.nda
     return [np.concatenate([*[next(each) for _ in ps], np.array([end_id], np.uint32)]) for ps in parts]
 
 
+def parts_at_signs(definition: str) -> bool:
+    """Whether a tokenizer parts texts by the byte-level rules that :func:`piece_starts` relies on."""
+    rules = json.loads(definition)
+    own = rules["pre_tokenizer"] or {}
+    return (own.get("type") == "ByteLevel" and own.get("use_regex", True) and not own["add_prefix_space"] and not rules["normalizer"]
+            and rules["model"].get("type") == "BPE" and not rules["model"].get("dropout") and all(t["special"] for t in rules["added_tokens"]))
+
+
+def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where to cut UTF-8 texts so that every piece encodes on its own to the same ids.
+
+    That is before white space after any other character, and before an ASCII
+    sign after a letter or digit.  Characters that may be white space
+    themselves, by the first of their bytes, have no cut after them.
+    """
+    space, known = WHITE_SPACE[data], LETTERS_DIGITS[data]
+    unsure = space.copy()
+    unsure[1:] |= data[:-1] == 0xC2
+    unsure[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
+    known[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # À to ÿ, but × and ÷
+    cut = np.zeros(len(data), bool)
+    cut[1:] = space[1:] & ~unsure[:-1] | VISIBLE_SIGNS[data[1:]] & known[:-1]
+    cut[bounds[bounds < len(data)]] = True
+    return np.flatnonzero(cut)
+
+
+class PieceEncoder:
+    """Encodes texts piece by piece and remembers the pieces."""
+
+    def __init__(self, words: Tokenizer):
+        self.words, self.known = words, {}
+        self.line_end, = words.encode("\n", add_special_tokens=False).ids
+
+    def encode(self, pieces: list[str]) -> Iterator[bytes]:
+        for rows in slices(np.array([len(p) + 1 for p in pieces]), PART_CHARS):
+            for found in self.words.encode_batch_fast(pieces[rows], add_special_tokens=False):
+                yield np.array(found.ids, np.uint32).tobytes()
+
+    def encode_lines(self, pieces: list[str]) -> Iterator[bytes]:
+        """The same for plain pieces, which cost less as lines of one text."""
+        for rows in slices(np.array([len(p) + 1 for p in pieces]), PART_CHARS):
+            found, = self.words.encode_batch_fast(["\n".join(pieces[rows]) + "\n"], add_special_tokens=False)
+            ids, at = np.array(found.ids, np.uint32), 0
+            content = ids.tobytes()
+            for end in (np.flatnonzero(ids == self.line_end) * 4).tolist():
+                yield content[at:end]
+                at = end + 4
+
+    def ids_of(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of distinct pieces, four bytes each."""
+        new, plain, other = [p for p in pieces if p not in self.known], {}, {}
+        for piece in new:
+            text = piece.decode()
+            (plain if PLAIN.fullmatch(text) else other)[piece] = text
+        fresh = dict(zip(plain, self.encode_lines(list(plain.values())), strict=True))
+        fresh.update(zip(other, self.encode(list(other.values())), strict=True))
+        found = [self.known.get(p) or fresh[p] for p in pieces]
+        if len(self.known) + len(fresh) > KEPT_PIECES:
+            self.known.clear()
+        self.known.update((p, ids) for p, ids in fresh.items() if len(p) <= KEPT_BYTES)
+        return found
+
+    def texts(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
+        """Token ids of each text, followed by the end id."""
+        for _, data, bounds in text_chunks(texts, CUT_BYTES):
+            starts = piece_starts(data, bounds)
+            offsets = pa.py_buffer(np.append(starts, len(data)).astype(np.int64))
+            pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, offsets, pa.py_buffer(data)]).dictionary_encode()
+            ids = pa.array(self.ids_of(pieces.dictionary.to_pylist()), pa.large_binary()).take(pieces.indices)
+            ends = np.append(0, np.cumsum(np.asarray(pa.compute.binary_length(ids)))) // 4
+            content = np.frombuffer(ids.buffers()[2] or b"", np.uint32, ends[-1])
+            of_text = ends[np.searchsorted(starts, bounds)]
+            for start, end in zip(of_text, of_text[1:]):
+                yield np.append(content[start:end], np.uint32(end_id))
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(definition: str) -> PieceEncoder:
+    """Built once per worker, which keeps its pieces from task to task."""
+    return PieceEncoder(tokenizer(definition))
+
+
+def encoded(definition: str, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
+    """Token ids of each text, followed by the end id."""
+    if parts_at_signs(definition):
+        yield from piece_encoder(definition).texts(texts, end_id)
+    else:
+        for part in slices(np.asarray(pa.compute.binary_length(texts)), PART_CHARS):
+            yield from encode_texts(tokenizer(definition), texts[part].to_pylist(), end_id)
+
+
 def write_ids(docs: DataFrame, path: str, definition: str, key: str = "doc_id", text: str = "text", end_id: int = 0) -> None:
     """Encode all texts in the order of ``key`` and write their files to the new folder ``path``."""
     id_bytes = 2 if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else 4
     rows = docs.select(F.col(f"`{key}`").cast("long").alias("key"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = tokenizer(definition)
         names, ids, held, before = [], [], 0, 0
 
         def packed() -> pa.RecordBatch:
@@ -171,16 +272,13 @@ def write_ids(docs: DataFrame, path: str, definition: str, key: str = "doc_id",
                                               names=["before", "n_ids", "head", "body"])
 
         for batch in batches:
-            column = batch.column(1)
-            for part in slices(np.asarray(pa.compute.binary_length(column)), PART_CHARS):
-                new = encode_texts(words, column[part].to_pylist(), end_id)
-                for name, own in zip(batch.column(0)[part].to_pylist(), new):
-                    if ids and held + len(own) > FILE_IDS:
-                        yield packed()
-                        names, ids, held, before = [], [], 0, before + held
-                    names.append(name)
-                    ids.append(own)
-                    held += len(own)
+            for name, own in zip(batch.column(0).to_pylist(), encoded(definition, batch.column(1), end_id)):
+                if ids and held + len(own) > FILE_IDS:
+                    yield packed()
+                    names, ids, held, before = [], [], 0, before + held
+                names.append(name)
+                ids.append(own)
+                held += len(own)
         if ids:
             yield packed()
 

@@ -5,6 +5,7 @@ import zlib
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -130,3 +131,18 @@ def test_no_documents_give_no_ids(spark, no_documents):
     path = run_folder(spark, "id_files")
     idfiles.write_ids(no_documents, path, idfiles.read_definition())
     assert idfiles.read_ids(spark, path).count() == 0
+
+
+def test_pieces_encode_like_whole_texts_and_only_once():
+    definition = idfiles.read_definition()
+    words, encoder = idfiles.tokenizer(definition), idfiles.PieceEncoder(idfiles.tokenizer(definition))
+    # Made-up texts of characters that part words, look as if they did, or take several bytes.
+    signs = [*"aZé×÷ß1²'.,-_<|>\n\n\t\r\x0b\x1c\x00\x85\xa0\u1680\u2003\u200b\u2028\u3000漢かя😀\u0301", " ", "  ", " \n", "'s", "don't", "<|endoftext|>"]
+    random = np.random.default_rng(1)
+    texts = ["", " ", "\n", "x" * 500, *("".join(random.choice(signs, size)) for size in random.integers(1, 30, 3000))]
+    whole = [found.ids + [0] for found in words.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in encoder.texts(pa.array(texts), 0)] == whole
+    asked, ids_of = [], encoder.encode_lines
+    encoder.encode_lines = lambda pieces: asked.extend(pieces) or ids_of(pieces)
+    list(encoder.texts(pa.array(["One word, one more word", "and one word, once more"] * 50), 0))
+    assert len(asked) == len(set(asked)) < 10
