@@ -139,9 +139,11 @@ def refresh_daily_metrics(spark: SparkSession, new: DataFrame, root: str, run_at
     if metrics.has(load):
         return spark.read.parquet(log)
     counted = lambda versions, sign: versions.where(F.size("bad_fields") == 0).withColumn("sign", F.lit(sign))
-    batch, stored = table.add(version_rows(new, run_at), load).select(*COUNTED), table.rows(before=load)
+    # Versions are stored as they come; only the few columns that count cross the network to find the newest.
+    batch = table.add(new.withColumn("_silver_loaded_at", ntz_timestamp(run_at)), load).select(*COUNTED)
+    stored = table.rows(before=load)
     if stored is None:
-        signed = counted(batch, 1)
+        signed = counted(newest_version(batch), 1)
     else:
         former = newest_version(stored.select(*COUNTED).join(batch.select("ticket_key"), "ticket_key", "left_semi"))
         former = materialize(spark, former, "former_ticket_versions")

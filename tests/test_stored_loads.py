@@ -12,7 +12,7 @@ from silverline.plans.ticket_loads import (
 )
 from silverline.plans.tickets import bronze_tickets, daily_metrics, quarantined_tickets, silver_tickets
 from silverline.session import run_folder
-from silverline.sources.keyed import KeyedTable
+from silverline.sources.keyed import KeyedTable, VersionTable
 from tests.rows import TICKET_SCHEMA, ticket, tickets_df
 
 DAY = lambda n, hour=0: datetime(2024, 3, n, hour)
@@ -100,6 +100,20 @@ def test_daily_metrics_from_changes_equal_a_full_rebuild(spark, tmp_path):
     assert spark.read.parquet(f"{root}/tickets/rows").count() <= raw.count()  # no load wrote the tickets of another again
 
 
+def test_daily_loads_store_versions_without_a_shuffle(spark, tmp_path, monkeypatch):
+    plans, add = [], VersionTable.add
+
+    def planned(table, rows, load=None):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return add(table, rows, load)
+
+    monkeypatch.setattr(VersionTable, "add", planned)
+    raw = tickets_df(spark, versions())
+    for since, run_at in ((None, DAY(6)), (DAY(6), DAY(11))):
+        refresh_daily_metrics(spark, landed_between(typed_versions(raw), since, run_at), str(tmp_path), run_at)
+    assert len(plans) == 2 and not any("Exchange" in plan or "Sort" in plan for plan in plans)
+
+
 def test_late_versions_are_loaded_once(spark, tmp_path):
     raw, root = tickets_df(spark, versions()), str(tmp_path)
     runs = [catch_up(spark, landed_between(typed_versions(raw), None, at), root, at) for at in (DAY(5), DAY(11))]
